@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.jobs.evaluation import holdout_examples
+from ledgerhound.jobs.inputs import holdout_examples
 from ledgerhound.operators import sketches
 from ledgerhound.schemas import ACCOUNT_MONTH
 from ledgerhound.sources.sinks import Output

@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.jobs.features import feature_table
+from ledgerhound.jobs.inputs import feature_table, holdout_examples, read_watchlist
 from ledgerhound.operators import curves, diagnostics, evaluation, features
 from ledgerhound.operators.distribution import describe_scores
 from ledgerhound.operators.prepare import with_label
@@ -17,23 +17,14 @@ from ledgerhound.sources.sinks import Output
 from ledgerhound.sources.tables import read_table
 
 
-def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "watchlist", ["acct_nbr"])
-
-
 def _labelled_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_label(read_table(spark, data_dir, "saved_risk"), _watchlist(spark, data_dir))
-
-
-def holdout_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out transaction scores, each labelled by whether its account was reported."""
-    return with_label(read_table(spark, data_dir, "holdout_scores"), _watchlist(spark, data_dir), spread="tx_seq")
+    return with_label(read_table(spark, data_dir, "saved_risk"), read_watchlist(spark, data_dir))
 
 
 def account_outcomes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List in full the caught, missed, falsely flagged and cleared accounts of the saved risk table."""
     risk = read_table(spark, data_dir, "saved_risk")
-    return evaluation.outcomes(risk, _watchlist(spark, data_dir), load_threshold(spark, model_dir)).drop("is_fraud")
+    return evaluation.outcomes(risk, read_watchlist(spark, data_dir), load_threshold(spark, model_dir)).drop("is_fraud")
 
 
 def evaluation_report(
@@ -44,7 +35,7 @@ def evaluation_report(
     Reported accounts that were never scored count as missed, so the four cells can exceed ``total_accounts``.
     """
     risk = read_table(spark, data_dir, "saved_risk")
-    outcomes = evaluation.outcomes(risk, _watchlist(spark, data_dir), load_threshold(spark, model_dir))
+    outcomes = evaluation.outcomes(risk, read_watchlist(spark, data_dir), load_threshold(spark, model_dir))
     report = materialize(evaluation.report(outcomes))
     exports.write_evaluation_report(Output(spark, output_dir), report.first())
     return report
@@ -52,7 +43,7 @@ def evaluation_report(
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how workload, precision, recall and F1 over accounts change as the threshold goes from 0% to 100%."""
-    return evaluation.threshold_sweep(read_table(spark, data_dir, "saved_risk"), _watchlist(spark, data_dir))
+    return evaluation.threshold_sweep(read_table(spark, data_dir, "saved_risk"), read_watchlist(spark, data_dir))
 
 
 def segment_metrics(
@@ -80,7 +71,7 @@ def rule_score_backtest(spark: SparkSession, data_dir: str, train_month: int = T
         read_table(spark, data_dir, "bank_txns", [*ACCOUNT_MONTH, *features.SHARING_INPUTS]).where(in_month),
         read_table(spark, data_dir, "bank_accounts").where(in_month),
     )
-    return evaluation.rule_backtest(with_label(indicators, _watchlist(spark, data_dir)))
+    return evaluation.rule_backtest(with_label(indicators, read_watchlist(spark, data_dir)))
 
 
 def error_feature_profile(

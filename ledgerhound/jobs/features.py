@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.numeric import or_zero
+from ledgerhound.jobs.inputs import feature_table, read_watchlist
 from ledgerhound.operators import activity, decisions, encoding, features, history
-from ledgerhound.operators.features import FEATURE_INPUTS, FEATURE_NAMES
+from ledgerhound.operators.features import FEATURE_NAMES
 from ledgerhound.operators.history import HISTORY_INPUTS
 from ledgerhound.operators.incremental import FeatureStore
 from ledgerhound.operators.prepare import repeat_on_transactions, with_training_label
@@ -25,16 +26,6 @@ TEXT_ATTRIBUTES = ["branch_no", "emp_no", "own_trans_id", "day_of_week"]
 LATE_AND_ONLINE = FeatureSettings(night_hours=(22, 23, 0, 1, 2, 3, 4), risky_channels=(17, 18))
 
 
-def feature_table(
-    spark: SparkSession, data_dir: str, month: int | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The features of a data folder's accounts, in one month or in all."""
-    transactions = read_table(spark, data_dir, "bank_txns", FEATURE_INPUTS)
-    if month is not None:
-        transactions = transactions.where(F.col("data_month") == month)
-    return features.build_features(transactions, read_table(spark, data_dir, "bank_accounts"), settings)
-
-
 def account_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -132,7 +123,7 @@ def transaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_model_matrix(spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH) -> DataFrame:
     """Give every transaction its account's 32 features and its label, for tools that learn from rows."""
     accounts = feature_table(spark, data_dir).selectExpr(*ACCOUNT_MONTH, *FEATURE_NAMES)
-    labelled = with_training_label(accounts, read_table(spark, data_dir, "watchlist", ["acct_nbr"]), train_month)
+    labelled = with_training_label(accounts, read_watchlist(spark, data_dir), train_month)
     return repeat_on_transactions(read_table(spark, data_dir, "bank_txns", ["tx_seq", *ACCOUNT_MONTH]), labelled)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.jobs.inputs import read_watchlist
 from ledgerhound.operators import network
 from ledgerhound.operators.evaluation import with_truth
 from ledgerhound.operators.lists import reported_accounts
@@ -14,22 +15,18 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.links(read_table(spark, data_dir, "bank_txns", ["acct_nbr", "own_trans_acct"]))
 
 
-def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "watchlist", ["acct_nbr"])
-
-
 def suspect_rings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Group reported and high-risk accounts that pass money among themselves into rings, to investigate together."""
     high_risk = read_table(spark, data_dir, "saved_risk").where(F.col("fraud_prob") > load_threshold(spark, model_dir))
-    suspects = with_truth(high_risk, _watchlist(spark, data_dir)).selectExpr("acct_nbr", "is_fraud = 1 AS is_reported")
+    suspects = with_truth(high_risk, read_watchlist(spark, data_dir)).selectExpr("acct_nbr", "is_fraud = 1 AS is_reported")
     return network.rings(_links(spark, data_dir), suspects)
 
 
 def watchlist_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many transfers separate each account from the nearest reported one."""
-    return network.hop_distances(_links(spark, data_dir), reported_accounts(_watchlist(spark, data_dir)))
+    return network.hop_distances(_links(spark, data_dir), reported_accounts(read_watchlist(spark, data_dir)))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str, steps: int = network.PROPAGATION_STEPS) -> DataFrame:
     """Spread suspicion from reported accounts along transfers, to score accounts by their exposure to known fraud."""
-    return network.exposure(_links(spark, data_dir), reported_accounts(_watchlist(spark, data_dir)), steps)
+    return network.exposure(_links(spark, data_dir), reported_accounts(read_watchlist(spark, data_dir)), steps)

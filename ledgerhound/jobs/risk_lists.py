@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.jobs.inputs import read_watchlist
 from ledgerhound.operators import decisions
 from ledgerhound.plans.execution import run_together
 from ledgerhound.settings import load_threshold
@@ -64,7 +65,7 @@ def high_risk_case_list(spark: SparkSession, data_dir: str, model_dir: str | Non
         read_table(spark, data_dir, "bank_txns", ["acct_nbr", "tx_date", "tx_time", "tx_amt"]),
         read_table(spark, data_dir, "bank_accounts"),
         read_table(spark, data_dir, "bank_customers"),
-        read_table(spark, data_dir, "watchlist", ["acct_nbr"]),
+        read_watchlist(spark, data_dir),
     )
 
 
@@ -73,6 +74,6 @@ def customer_risk_rollup(spark: SparkSession, data_dir: str, model_dir: str | No
     return decisions.customer_rollup(
         read_table(spark, data_dir, "bank_accounts", ["cust_id", "acct_nbr"]),
         read_table(spark, data_dir, "saved_risk"),
-        read_table(spark, data_dir, "watchlist", ["acct_nbr"]),
+        read_watchlist(spark, data_dir),
         load_threshold(spark, model_dir),
     )

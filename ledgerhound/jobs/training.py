@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.jobs.features import feature_table
+from ledgerhound.jobs.inputs import feature_table, labelled_features, read_watchlist
 from ledgerhound.model import experiments
 from ledgerhound.model.bundle import save_bundle
 from ledgerhound.model.classifier import BoostingParams
@@ -34,14 +34,6 @@ STRONGEST_CORRELATIONS = 5
 TOP_FEATURES = 10
 
 
-def labelled_features(
-    spark: SparkSession, data_dir: str, month: int | None, settings: FeatureSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The features of one month, or of all, with ``is_fraud``; computed once, since training reads them often."""
-    watchlist = read_table(spark, data_dir, "watchlist", ["acct_nbr"])
-    return materialize(with_label(feature_table(spark, data_dir, month, settings), watchlist))
-
-
 def _split_examples(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
     return stratified_split(labelled_features(spark, data_dir, month), "acct_nbr")
 
@@ -120,7 +112,7 @@ def feature_drift(
 def stratified_account_split(spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH) -> DataFrame:
     """Split the training month's accounts 64/16/20 by label, so that no account is both learned and tested."""
     transactions = read_table(spark, data_dir, "bank_txns", ACCOUNT_MONTH).where(F.col("data_month") == train_month)
-    watchlist = read_table(spark, data_dir, "watchlist", ["acct_nbr"])
+    watchlist = read_watchlist(spark, data_dir)
     return stratified_split(materialize(with_label(transactions.select("acct_nbr").distinct(), watchlist)), "acct_nbr")
 
 
@@ -128,7 +120,7 @@ def stratified_row_split(spark: SparkSession, data_dir: str, train_month: int =
     """Split the training month's transactions 64/16/20 by label. An account's rows can fall in several splits."""
     transactions = read_table(spark, data_dir, "bank_txns", ["tx_seq", *ACCOUNT_MONTH])
     rows = transactions.where(F.col("data_month") == train_month).drop("data_month")
-    watchlist = read_table(spark, data_dir, "watchlist", ["acct_nbr"])
+    watchlist = read_watchlist(spark, data_dir)
     return stratified_split(materialize(with_label(rows, watchlist, spread="tx_seq")), "tx_seq")
 
 

@@ -8,27 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.numeric import money_total, or_zero
+from ledgerhound.jobs.inputs import account_flags
 from ledgerhound.operators.activity import join_bursts, single_day_bursts
 from ledgerhound.operators.features import SHARING_INPUTS
-from ledgerhound.operators.lists import resolve_list
 from ledgerhound.operators.prepare import with_account_flags
-from ledgerhound.plans.lineage import materialize, stage
+from ledgerhound.plans.lineage import materialize
 from ledgerhound.schemas import ACCOUNT_MONTH, MONEY_TOTAL, TRANSACTIONS, ddl
 from ledgerhound.settings import DEFAULT_SETTINGS
 from ledgerhound.sources.live_table import LiveTable
 from ledgerhound.sources.sinks import Output
-from ledgerhound.sources.tables import read_table
 from ledgerhound.streaming.runner import CATCH_UP, Pace, run_appends, run_updates, watch_table
 
 _BEHAVIOUR = ["tx_time", "tx_amt", "pb_bal", "own_trans_acct", "channel_code", *SHARING_INPUTS]
 
 
-def account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The markers of the account lists as they stand now, resolved once for all batches of a stream."""
-    resolved = resolve_list(read_table(spark, data_dir, "bank_accounts"), "acct_nbr")
-    return stage(resolved.select(*ACCOUNT_MONTH, "cancel_no_contact", "is_digital", "is_conflicting"))
-
-
 def stream_prepare_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
