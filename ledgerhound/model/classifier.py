@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.features import FEATURE_NAMES
+from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.plans.lineage import materialize
 from ledgerhound.schemas import SEED, require_columns
 from ledgerhound.sources import files
@@ -52,7 +53,9 @@ class FraudModel:
     def score(self, features: DataFrame, column: str = "fraud_prob") -> DataFrame:
         """Add each row's unrounded probability of fraud."""
         predicted = self.ensemble.transform(_with_vector(features))
-        scored = predicted.withColumn(column, vector_to_array("probability")[1])
+        # A generator keeps later filters on the score from being pushed below the 32 feature expressions,
+        # where the optimizer would derive a constraint for every subset of them and run out of memory.
+        scored = predicted.withColumn(column, F.explode(F.slice(vector_to_array("probability"), 2, 1)))
         return scored.drop("features", "rawPrediction", "probability", "prediction")
 
     def with_leaves(self, features: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def training_set(examples: DataFrame) -> DataFrame:
     accounts = examples.count()
     if accounts == 0:
         raise ValueError("there are no labelled accounts to train on")
-    usual = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = shuffle_partitions(examples.sparkSession)
     fewest, most = math.ceil(accounts / MAX_ACCOUNTS_PER_TASK), math.ceil(accounts / MIN_ACCOUNTS_PER_TASK)
     ordered = examples.repartition(max(fewest, min(usual, most)), "acct_nbr").sortWithinPartitions("acct_nbr")
     return materialize(_with_vector(ordered).select("features", "is_fraud", "tx_count"))

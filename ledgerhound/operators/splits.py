@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.schemas import SEED
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -22,7 +23,7 @@ BANDS_PER_PARTITION = 32
 
 def _part_number(examples: DataFrame, key: str, seed: int, sizes_for: Callable[[int], Sequence[int]]) -> Column:
     """Each example's 0-based part, where ``sizes_for(n)`` gives all parts but the last of a label with n examples."""
-    bands = BANDS_PER_PARTITION * int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = BANDS_PER_PARTITION * shuffle_partitions(examples.sparkSession)
     draw = F.xxhash64(F.lit(seed), key)
     position = F.struct(draw.alias("draw"), F.col(key).alias("key"))
     banded = examples.select("is_fraud", F.shiftright(draw, 64 - bands.bit_length()).alias("band"), position.alias("at"))

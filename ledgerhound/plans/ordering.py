@@ -1,7 +1,8 @@
-"""Ranks and running totals over a whole table, or over a few very large groups.
+"""Ranks and running totals over a whole table, or over a few very large groups such as months or features.
 
 A plain window would send each group through one task. Here the rows are cut into consecutive ranges of
 similar size; every range is totalled on its own and then shifted by the totals of the ranges before it.
+In both functions ``order`` must be unique within a group, and group columns must not be null.
 """
 
 from collections.abc import Sequence
@@ -9,38 +10,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.plans.lineage import materialize
 
 _RANGE = "_range"
 
 
-def running_totals(
-    frame: DataFrame, order: Sequence[Column | str], amounts: Sequence[str], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
+def _stored_ranges(ranges: DataFrame) -> DataFrame:
+    """Range bounds are sampled anew for each execution, so totals and rows must come from one stored copy."""
+    return materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
+
 
-    ``order`` must be unique within a group. Group columns and amounts must not be null.
+def _offsets(range_sums: DataFrame, amounts: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Turn each range's sums into ``<amount>_before`` and ``<amount>_total``.
+
+    The ranges are consecutive, so this has at most one row per partition plus one per group, and is broadcast.
     """
-    # Range bounds are sampled anew for each execution, so both readers below need the same stored copy.
-    ranged = materialize(frame.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
-    part = [*groups, _RANGE]
+    in_order = Window.partitionBy(*groups).orderBy(_RANGE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = {
+        **{f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts},
+        **{f"{name}_total": F.sum(name).over(whole) for name in amounts},
+    }
+    return F.broadcast(range_sums.withColumns(offsets).drop(*amounts))
 
-    all_ranges = Window.partitionBy(*groups).orderBy(_RANGE)
-    earlier = all_ranges.rowsBetween(Window.unboundedPreceding, -1)
-    whole = all_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    range_sums = ranged.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = range_sums.select(
-        *part,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-    )
 
+def running_totals(
+    frame: DataFrame, order: Sequence[Column | str], amounts: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group, for non-null amounts."""
+    rows = _stored_ranges(frame.repartitionByRange(*groups, *order))
+    part = [*groups, _RANGE]
+    range_sums = rows.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shifted = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts}
-    return ranged.join(offsets, part).withColumns(shifted).drop(_RANGE)
+    return (
+        rows.repartitionById(shuffle_partitions(frame.sparkSession), _RANGE)
+        .withColumns({f"{name}_within": F.sum(name).over(within) for name in amounts})
+        .join(_offsets(range_sums, amounts, groups), part)
+        .selectExpr(
+            *frame.columns,
+            *(f"{name}_before + {name}_within AS {name}_so_far" for name in amounts),
+            *(f"{name}_total" for name in amounts),
+        )
+    )
 
 
 def ranked(frame: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, from 1 and without gaps, and ``group_size``."""
-    counted = running_totals(frame.withColumn("_rows", F.lit(1)), order, ["_rows"], groups)
-    return counted.withColumnsRenamed({"_rows_so_far": "rank", "_rows_total": "group_size"}).drop("_rows")
+    """Add ``rank``, from 1 and without gaps, and ``group_size``, at the cost of one sort."""
+    ranges = frame.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    rows = _stored_ranges(ranges.withColumn("_place", F.monotonically_increasing_id()))
+    part = [*groups, _RANGE]
+    range_sizes = rows.groupBy(*part).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
+    return rows.join(_offsets(range_sizes, ["_rows"], groups), part).selectExpr(
+        *(f"`{name}`" for name in frame.columns),
+        "_rows_before + _place - _first_place + 1 AS rank",
+        "_rows_total AS group_size",
+    )

@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.schemas import SEED
 
 SALT = "_salt"
@@ -39,7 +40,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        all_pieces = PIECES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
         sample = frame.select(*keys).sample(SAMPLE_FRACTION, SEED).select(F.xxhash64(*keys).alias("key"))
         largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(all_pieces + 1)
         sampled_rows = dict(largest.collect())

@@ -58,25 +58,19 @@ def _legacy_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     return encodings
 
 
-def file_layouts(spark: SparkSession, path: str, names: Collection[str]) -> dict[FileLayout, list[str]]:
-    """The non-empty files under ``path`` by layout. A file's header is its first line that holds one of ``names``."""
-    line = F.col("value")
-    # Looking for an underscore first spares most records the pattern.
-    may_be_header = line.contains("_") & line.rlike("(?i)" + "|".join(map(re.escape, names)))
+def file_layouts(spark: SparkSession, path: str) -> dict[FileLayout, list[str]]:
+    """The non-empty files under ``path`` by layout."""
     found = (
         spark.read.text(path)
         .where("binary(value) NOT IN (X'', X'EFBBBF')")
-        .select(
-            "_metadata.file_path",
-            F.when((F.col("_metadata.file_block_start") == 0) & may_be_header, line.cast("binary")).alias("header"),
-            F.monotonically_increasing_id().alias("line"),
-            F.is_valid_utf8(line).alias("is_utf8"),
-            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_open_quote"""),
-        )
-        .groupBy("file_path", "header")
-        .agg(F.expr("min(line) AS line"), F.expr("every(is_utf8) AS is_utf8"), F.expr("any(has_open_quote) AS is_open"))
+        .select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
         .groupBy("file_path")
-        .agg(F.expr("min_by(header, line) FILTER (WHERE header IS NOT NULL)"), F.every("is_utf8"), F.some("is_open"))
+        .agg(
+            F.expr("min_by(binary(value), n) FILTER (WHERE file_block_start = 0)"),
+            # With a set among the aggregates, Spark keeps the header in a hash table instead of sorting all lines.
+            F.array_min(F.collect_set(F.is_valid_utf8("value"))),
+            F.expr("""any((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)"""),
+        )
         .collect()
     )
     others = [file for file, _, is_utf8, _ in found if not is_utf8]
@@ -138,7 +132,7 @@ def read_extract(spark: SparkSession, path: str, types: dict[str, str], optional
     Returns the declared columns in their types, any other columns as text, and ``FILE_ORDER``. Declared columns
     must be present unless they are ``optional``. A record with too many or too few fields fails the read.
     """
-    layouts = file_layouts(spark, path, types)
+    layouts = file_layouts(spark, path)
     parts = [_read_layout(spark, layout, paths, types, optional) for layout, paths in layouts.items()]
     if not parts:
         nothing = (F.lit(None).cast(kind).alias(name) for name, kind in types.items())

@@ -37,8 +37,14 @@ class Output:
         rows.write.parquet(self._result_path(name), mode="overwrite")
         return self._stored(name, rows)
 
-    def write_months(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table with one folder per month, keeping the months that ``rows`` lacks; return it."""
+    def write_months(self, name: str, rows: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+        """Write a Parquet table with one folder per month, keeping the months that ``rows`` lacks; return it.
+
+        If the rows are a selection ``drawn_from`` some input, that input's months are replaced even where it is empty.
+        """
+        if drawn_from is not None and files.has_data(self.spark, self.path(name)):
+            for (month,) in drawn_from.select("data_month").subtract(rows.select("data_month")).collect():
+                self.write_table(f"{name}/data_month={month}", rows.drop("data_month").limit(0))
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("data_month")
         writer.parquet(self._result_path(name), mode="overwrite")
         return self._stored(name, rows)

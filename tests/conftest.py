@@ -1,7 +1,9 @@
 import os
+from types import SimpleNamespace
 
 import pytest
 
+from ledgerhound.jobs.training import train_fraud_model
 from ledgerhound.session import build_session
 from tests import odd_tables
 from tests.support import session_settings, write_tables
@@ -46,3 +48,11 @@ def as_if_large(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def trained(spark, sample_dir, tmp_path_factory):
+    """One training on the sample tables: its output folder, its bundle's folder, and the accounts it returned."""
+    folder = tmp_path_factory.mktemp("trained")
+    accounts = train_fraud_model(spark, sample_dir, folder).collect()
+    return SimpleNamespace(folder=folder, model_dir=f"{folder}/model", accounts=accounts)

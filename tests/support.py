@@ -9,9 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerhound.plain_sql import plain_sql
 from ledgerhound.schemas import MONEY, TABLES
+from ledgerhound.sources import files
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -118,3 +120,18 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_commit(table, name):
+    """Expect the enclosed job to die after it has written the rows of a commit, but before the commit's marker."""
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        if f"/{table}/_commits/" in path and path.endswith(f".{name}"):
+            raise OSError("stopped for the test")
+        write_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(files, "write_text", write_or_stop)
+        yield
