@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from pathlib import Path
 from typing import get_args
 
@@ -22,13 +23,16 @@ from ledgerhound.jobs import (
     training,
 )
 from ledgerhound.session import build_session
-from ledgerhound.settings import FeatureSettings
+from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 from ledgerhound.sources.language_model import ChatEndpoint
 from ledgerhound.streaming import alerts, intake, transactions
 from ledgerhound.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+_DEFAULT = "default: %(default)s"
+
+# A job is a public function of these modules that takes a session.
 _BATCH = (runs, ingestion, preparation, features, training, scoring, risk_lists, evaluation, estimates, network)
 JOBS: dict[str, Callable] = {
     name: job
@@ -37,10 +41,14 @@ JOBS: dict[str, Callable] = {
     if inspect.isfunction(job)
     and job.__module__ == module.__name__
     and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    and "spark" in inspect.signature(job).parameters
 }
 
 
+def _flag(parameter_name: str) -> str:
+    return f"--{parameter_name.replace('_', '-')}"
+
+
 def _chat_endpoint(path: str) -> ChatEndpoint:
     return ChatEndpoint(**json.loads(Path(path).read_text("utf-8")))
 
@@ -55,18 +63,19 @@ def _or_none(convert: type) -> Callable[[str], object]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, default = parameter.annotation, parameter.default
     if kind is FeatureSettings:
-        command.add_argument("--night-hours", type=int, nargs="*", default=default.night_hours, help="%(default)s")
-        command.add_argument("--risky-channels", type=int, nargs="*", default=default.risky_channels, help="%(default)s")
+        for name, value in asdict(default).items():
+            shape = {"type": int, "nargs": "*"} if isinstance(value, tuple) else {"type": type(value)}
+            command.add_argument(_flag(name), default=value, help=_DEFAULT, **shape)
     elif kind is Pace:
-        command.add_argument("--files-per-batch", type=int, help="all new files at once by default")
+        command.add_argument("--files-per-batch", type=int, help="by default, batches are limited by size")
         command.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
     elif parameter.name == "ask":
         about = "JSON file with the model's url and, as needed, headers and request_fields"
         command.add_argument("--endpoint", dest="ask", type=_chat_endpoint, required=True, help=about)
     else:
         convert = _or_none(get_args(kind)[0]) if get_args(kind) else kind
-        presence = {"required": True} if default is parameter.empty else {"default": default, "help": "%(default)s"}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, **presence)
+        presence = {"required": True} if default is parameter.empty else {"default": default, "help": _DEFAULT}
+        command.add_argument(_flag(parameter.name), type=convert, **presence)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -86,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     name, result_path = options.pop("job"), options.pop("result")
     if "night_hours" in options:
-        options["settings"] = FeatureSettings(tuple(options.pop("night_hours")), tuple(options.pop("risky_channels")))
+        options["settings"] = FeatureSettings.of({name: options.pop(name) for name in asdict(DEFAULT_SETTINGS)})
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 

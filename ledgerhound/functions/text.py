@@ -13,7 +13,7 @@ NEGATIVE_KEYWORDS = ("問題", "缺點", "限制", "困難", "風險", "失敗",
 POSITIVE, NEGATIVE, NEUTRAL = "正面", "負面", "中性"
 
 # Estimated tokens per code point, for common CJK ideographs and for everything else.
-IDEOGRAPHS = r"一-鿿"
+IDEOGRAPHS = r"\x{4E00}-\x{9FFF}"
 TOKENS_PER_IDEOGRAPH = 1.5
 TOKENS_PER_OTHER = 0.5
 

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.jobs.inputs import feature_table, holdout_examples, read_watchlist
-from ledgerhound.operators import curves, diagnostics, evaluation, features
+from ledgerhound.operators import activity, curves, diagnostics, evaluation, features
 from ledgerhound.operators.distribution import describe_scores
 from ledgerhound.operators.prepare import with_label
 from ledgerhound.plans.lineage import materialize
@@ -41,6 +41,12 @@ def evaluation_report(
     return report
 
 
+def money_by_outcome(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Weigh the saved risk table's hits and errors in money: what moved through caught, missed and other accounts."""
+    transactions = read_table(spark, data_dir, "bank_txns", ["acct_nbr", "drcr", "tx_amt"])
+    return activity.money_by_outcome(account_outcomes(spark, data_dir, model_dir), transactions)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how workload, precision, recall and F1 over accounts change as the threshold goes from 0% to 100%."""
     return evaluation.threshold_sweep(read_table(spark, data_dir, "saved_risk"), read_watchlist(spark, data_dir))

@@ -149,3 +149,12 @@ def cross_bank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each account's monthly dealings with accounts at other banks."""
     transactions = read_table(spark, data_dir, "bank_txns", [*ACCOUNT_MONTH, "own_trans_acct", "drcr", "tx_amt"])
     return activity.cross_bank_dealings(transactions, read_table(spark, data_dir, "bank_accounts", ["acct_nbr"]))
+
+
+def pass_through_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much received money leaves each account on the same day, as it does from a money mule's.
+
+    The model's features cannot show this, because they do not tell money in from money out.
+    """
+    columns = [*ACCOUNT_MONTH, "tx_date", "drcr", "tx_amt"]
+    return activity.pass_through(read_table(spark, data_dir, "bank_txns", columns))

@@ -11,22 +11,22 @@ from ledgerhound.settings import load_threshold
 from ledgerhound.sources.tables import read_table
 
 
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.links(read_table(spark, data_dir, "bank_txns", ["acct_nbr", "own_trans_acct"]))
+def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.transfers(read_table(spark, data_dir, "bank_txns", ["acct_nbr", "own_trans_acct"]))
 
 
 def suspect_rings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Group reported and high-risk accounts that pass money among themselves into rings, to investigate together."""
     high_risk = read_table(spark, data_dir, "saved_risk").where(F.col("fraud_prob") > load_threshold(spark, model_dir))
-    suspects = with_truth(high_risk, read_watchlist(spark, data_dir)).selectExpr("acct_nbr", "is_fraud = 1 AS is_reported")
-    return network.rings(_links(spark, data_dir), suspects)
+    suspects = with_truth(high_risk, read_watchlist(spark, data_dir))
+    return network.rings(_transfers(spark, data_dir), suspects.selectExpr("acct_nbr", "is_fraud = 1 AS is_reported"))
 
 
 def watchlist_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many transfers separate each account from the nearest reported one."""
-    return network.hop_distances(_links(spark, data_dir), reported_accounts(read_watchlist(spark, data_dir)))
+    return network.hop_distances(_transfers(spark, data_dir), reported_accounts(read_watchlist(spark, data_dir)))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str, steps: int = network.PROPAGATION_STEPS) -> DataFrame:
     """Spread suspicion from reported accounts along transfers, to score accounts by their exposure to known fraud."""
-    return network.exposure(_links(spark, data_dir), reported_accounts(read_watchlist(spark, data_dir)), steps)
+    return network.exposure(_transfers(spark, data_dir), reported_accounts(read_watchlist(spark, data_dir)), steps)

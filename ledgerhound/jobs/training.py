@@ -20,7 +20,8 @@ from ledgerhound.operators.curves import area_under_roc
 from ledgerhound.operators.prepare import with_label
 from ledgerhound.operators.splits import TEST, stratified_split
 from ledgerhound.plans.execution import run_together
-from ledgerhound.plans.lineage import materialize
+from ledgerhound.plans.lineage import materialize, stage
+from ledgerhound.plans.skew import fits_broadcast
 from ledgerhound.schemas import ACCOUNT_MONTH, TEST_MONTH, TRAIN_MONTH
 from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 from ledgerhound.sources.sinks import Output
@@ -121,7 +122,9 @@ def stratified_row_split(spark: SparkSession, data_dir: str, train_month: int =
     transactions = read_table(spark, data_dir, "bank_txns", ["tx_seq", *ACCOUNT_MONTH])
     rows = transactions.where(F.col("data_month") == train_month).drop("data_month")
     watchlist = read_watchlist(spark, data_dir)
-    return stratified_split(materialize(with_label(rows, watchlist, spread="tx_seq")), "tx_seq")
+    labelled = with_label(rows, watchlist, spread="tx_seq")
+    # The split reads the rows three times, which is cheaper than storing them unless labelling shuffles.
+    return stratified_split(labelled if fits_broadcast(watchlist) else stage(labelled), "tx_seq")
 
 
 def early_stopping_curve(

@@ -22,7 +22,7 @@ from ledgerhound.schemas import DEFAULT_THRESHOLD
 log = logging.getLogger(__name__)
 
 MAX_TREES_BETWEEN_CHECKS = 25
-MIN_CHECKS = 4
+MIN_CHECKS = 3
 
 
 class Check(NamedTuple):

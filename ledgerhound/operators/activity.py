@@ -38,6 +38,24 @@ def daily_activity(transactions: DataFrame, settings: FeatureSettings = DEFAULT_
     )
 
 
+def pass_through(transactions: DataFrame) -> DataFrame:
+    """Per month and account: how much of the money it received left again on the same day.
+
+    Reversals, which have negative amounts, are no movement of their own. Undated money counts as received only.
+    """
+    moves = transactions.withColumn("tx_amt", F.when(F.col("tx_amt") > 0, F.col("tx_amt")))
+    days = moves.groupBy(*ACCOUNT_MONTH, "tx_date").agg(
+        _moved(MONEY_IN).alias("received"), _moved(MONEY_OUT).alias("paid")
+    )
+    passed_on = F.when(F.col("tx_date").isNotNull(), F.least("received", "paid"))
+    accounts = days.groupBy(*ACCOUNT_MONTH).agg(
+        money_total("received").alias("money_in"),
+        money_total(passed_on).alias("passed_on"),
+        F.count_if(passed_on > 0).alias("pass_through_days"),
+    )
+    return accounts.withColumn("pass_through_ratio", ratio(F.col("passed_on").cast("double"), "money_in"))
+
+
 def single_day_bursts(transactions: DataFrame) -> DataFrame:
     """Each active day of an account as a burst of its own, ready for ``join_bursts``."""
     return (
@@ -86,6 +104,21 @@ def new_counterparties(transactions: DataFrame) -> DataFrame:
     )
 
 
+def money_by_outcome(account_outcomes: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per ``outcome``: its accounts, those of them with transactions, and the money that went in and out of them."""
+    accounts = transactions.groupBy("acct_nbr").agg(_moved(MONEY_IN).alias("received"), _moved(MONEY_OUT).alias("paid"))
+    return (
+        account_outcomes.join(accounts, "acct_nbr", "left")
+        .groupBy("outcome")
+        .agg(
+            F.count("*").alias("account_count"),
+            F.count("paid").alias("active_accounts"),
+            money_total("received").alias("money_in"),
+            money_total("paid").alias("money_out"),
+        )
+    )
+
+
 def cross_bank_dealings(transactions: DataFrame, account_list: DataFrame) -> DataFrame:
     """Per month and account: its transfers with counterparties that the bank lists in no month."""
     own = account_list.selectExpr("acct_nbr AS own_trans_acct").distinct().withColumn("is_own", F.lit(True))

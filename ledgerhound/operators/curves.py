@@ -100,9 +100,8 @@ def calibrate(counts: DataFrame) -> DataFrame:
 
     Ranges of scores are pooled in parallel, and only the ends of the pooled steps make up the model.
     """
-    rates = materialize(
-        counts.selectExpr("fraud_prob", "fraud + other AS row_count", "fraud AS fraud_rows", "fraud / row_count AS rate")
-    )
+    scores = counts.selectExpr("fraud_prob", "fraud + other AS row_count", "fraud AS fraud_rows")
+    rates = materialize(scores.withColumn("rate", F.col("fraud_rows") / F.col("row_count")))
     if rates.isEmpty():
         return rates.withColumnRenamed("rate", "calibrated_prob")
     regression = IsotonicRegression(

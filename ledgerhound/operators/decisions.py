@@ -15,6 +15,7 @@ from ledgerhound.operators.lists import accepted_rows
 from ledgerhound.operators.prepare import with_label
 from ledgerhound.plans.ordering import ranked
 from ledgerhound.plans.skew import lookup
+from ledgerhound.schemas import quoted
 from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 
 MARK = "Y"
@@ -74,7 +75,7 @@ def mark_sheet(sheet: DataFrame, risk: DataFrame, threshold: float) -> DataFrame
     """Every sheet row with ``y`` set afresh and its account's ``fraud_prob``; the other columns pass through."""
     scored = lookup(sheet.drop("fraud_prob"), risk.select("acct_nbr", "fraud_prob"), ["acct_nbr"])
     columns = dict.fromkeys([*sheet.columns, "y", "fraud_prob"])
-    return scored.withColumn("y", mark(threshold)).selectExpr(*(f"`{name}`" for name in columns))
+    return scored.withColumn("y", mark(threshold)).selectExpr(*map(quoted, columns))
 
 
 def case_list(

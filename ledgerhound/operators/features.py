@@ -67,26 +67,9 @@ SHARING_INPUTS = ["same_number_ip", "same_number_uuid"]
 MARKER_INPUTS = ["cancel_no_contact", "is_digital"]
 FEATURE_INPUTS = [*HISTORY_INPUTS, "tx_time", "pb_bal", "own_trans_acct", *SHARING_INPUTS]
 
-# Weights of the rule score, in tenths so that equal scores compare equal, and the share that makes an account digital.
-SHARED_ADDRESS_TENTHS = 3
-SHARED_DEVICE_TENTHS = 3
-REVIVED_TENTHS = 2
-DIGITAL_TENTHS = 2
-DIGITAL_SHARE = 0.8
-
 Aggregates = dict[str, Column]
 
 
-def rule_tenths(shared_address: Column, shared_device: Column, revived: Column, digital_share: Column) -> Column:
-    """Ten times the rule score. An unknown signal adds nothing, but an unknown ``revived`` leaves no score."""
-    return (
-        F.when(shared_address, SHARED_ADDRESS_TENTHS).otherwise(0)
-        + F.when(shared_device, SHARED_DEVICE_TENTHS).otherwise(0)
-        + revived.cast("bigint") * REVIVED_TENTHS
-        + F.when(digital_share > DIGITAL_SHARE, DIGITAL_TENTHS).otherwise(0)
-    )
-
-
 def _per_account(rows: DataFrame, aggregates: Aggregates) -> DataFrame:
     return rows.groupBy(*ACCOUNT_MONTH).agg(*(value.alias(name) for name, value in aggregates.items()))
 
@@ -186,25 +169,20 @@ def _counterparty_mix(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_rule_score(accounts: DataFrame, account_list: DataFrame | None) -> DataFrame:
+def _with_rule_score(accounts: DataFrame, account_list: DataFrame | None, settings: FeatureSettings) -> DataFrame:
     if account_list is not None:
         # A listed marker is the same on all of an account's rows, so it is joined after they are summed up.
         markers = accepted_rows(account_list, "acct_nbr").selectExpr(
             *ACCOUNT_MONTH, "cancel_no_contact AS has_cancel_no_contact", "is_digital AS digital_service_ratio"
         )
         accounts = accounts.join(markers, ACCOUNT_MONTH, "left")
-    tenths = rule_tenths(
-        F.expr("total_ip_reuse > 0"),
-        F.expr("total_uuid_reuse > 0"),
-        F.col("has_cancel_no_contact"),
-        F.col("digital_service_ratio"),
-    )
-    return accounts.withColumn("risk_score", tenths / 10)
+    signals = ["total_ip_reuse > 0", "total_uuid_reuse > 0", "has_cancel_no_contact", "digital_service_ratio"]
+    return accounts.withColumn("risk_score", settings.rule_score(*map(F.expr, signals)))
 
 
-def amount_features(transactions: DataFrame) -> DataFrame:
+def amount_features(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Size and spread of amounts and balances. Money in and out are not told apart."""
-    return _finish(_with_balance_usage(_per_account(with_history(transactions), _amounts())), AMOUNT)
+    return _finish(_with_balance_usage(_per_account(with_history(transactions, settings), _amounts())), AMOUNT)
 
 
 def time_pattern_features(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -224,10 +202,12 @@ def counterparty_features(transactions: DataFrame) -> DataFrame:
     return _finish(accounts.join(_counterparty_mix(transactions), ACCOUNT_MONTH, "left"), COUNTERPARTY)
 
 
-def risk_indicator_features(transactions: DataFrame, account_list: DataFrame | None = None) -> DataFrame:
+def risk_indicator_features(
+    transactions: DataFrame, account_list: DataFrame | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Shared addresses and devices, the account's markers, and the rule score that combines them."""
     accounts = _per_account(transactions, _sharing(rows_carry_markers=account_list is None))
-    return _finish(_with_rule_score(accounts, account_list), RISK_INDICATOR)
+    return _finish(_with_rule_score(accounts, account_list, settings), RISK_INDICATOR)
 
 
 def build_features(
@@ -257,19 +237,20 @@ def build_features(
         **{name: F.max(name) for name in label},
     }
     accounts = (
-        _per_account(with_history(transactions), aggregates)
+        _per_account(with_history(transactions, settings), aggregates)
         .transform(_with_balance_usage)
         .join(_channel_mix(transactions), ACCOUNT_MONTH, "left")
         .join(_counterparty_mix(transactions), ACCOUNT_MONTH, "left")
     )
-    return _finish(_with_rule_score(accounts, account_list), FEATURES | ACTIVITY, *label)
+    return _finish(_with_rule_score(accounts, account_list, settings), FEATURES | ACTIVITY, *label)
 
 
 def compare_settings(transactions: DataFrame, settings_by_name: dict[str, FeatureSettings]) -> DataFrame:
     """The four features that depend on the settings, under each of the given settings, in one pass."""
     variants = []
     for name, settings in settings_by_name.items():
-        values = (value.alias(feature) for feature, value in (_night_use(settings) | _risky_channel_use(settings)).items())
+        aggregates = _night_use(settings) | _risky_channel_use(settings)
+        values = (value.alias(feature) for feature, value in aggregates.items())
         variants.append(F.struct(F.lit(name).alias("settings"), F.struct(*values).alias("values")))
     accounts = _per_account(transactions, {"variants": F.array(*variants)})
     return accounts.select(*ACCOUNT_MONTH, F.inline("variants")).select("settings", *ACCOUNT_MONTH, "values.*")

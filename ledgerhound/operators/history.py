@@ -15,17 +15,10 @@ from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 
 HISTORY_INPUTS = ["tx_seq", *ACCOUNT_MONTH, "tx_date", "tx_amt", "channel_code"]
 
-# An amount is large above this multiple of the account's mean.
-LARGE_AMOUNT_FACTOR = 2
-
 _UNDATED = 2**31
 _SLICE = [*ACCOUNT_MONTH, "_slice"]
 
 
-def _is_large(mean: Column) -> Column:
-    return F.coalesce(F.col("tx_amt") > mean * LARGE_AMOUNT_FACTOR, F.lit(False))
-
-
 def _slice_context(busy_rows: DataFrame) -> DataFrame:
     """For each slice of a busy account: how the slice before it ended, and the totals of its day and month."""
     slices = busy_rows.groupBy(*_SLICE, "tx_date").agg(
@@ -46,12 +39,20 @@ def _slice_context(busy_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_history(transactions: DataFrame) -> DataFrame:
+def _is_large_amount(settings: FeatureSettings) -> Column:
+    """Decimal division is slow, so it is kept for amounts too close to the limit for doubles to decide."""
+    excess = F.expr(f"double(tx_amt) - {settings.large_amount_factor} * try_divide(double(amount_sum), amount_count)")
+    is_clear = F.abs(excess) > F.expr(f"{settings.large_amount_factor} * 1e-2 + 1e-12 * abs(double(tx_amt))")
+    exactly = settings.is_large_amount(money_mean(F.col("amount_sum"), F.col("amount_count")))
+    return F.when(is_clear, excess > 0).otherwise(exactly)
+
+
+def with_history(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``gap_hours``, ``channel_changed``, ``day_tx_count`` and ``is_large_amount``.
 
     The rows are shuffled once. Columns that the caller does not use are not computed.
     """
-    hot = HotKeys.find(transactions, ACCOUNT_MONTH)
+    hot = HotKeys.find(transactions, ACCOUNT_MONTH, "tx_seq")
     day = F.expr(f"coalesce(bigint(tx_date), {_UNDATED})")
     slice_number = F.coalesce(F.shiftleft(day, 24) + F.col(STRETCH).cast("bigint"), F.lit(0))
     sliced = hot.stretches(transactions, "tx_seq").withColumn("_slice", slice_number).drop(STRETCH)
@@ -75,16 +76,13 @@ def with_history(transactions: DataFrame) -> DataFrame:
         }
     )
 
-    # Decimal division is slow, so it is kept for amounts too close to the limit for doubles to decide.
-    excess = F.expr(f"double(tx_amt) - {LARGE_AMOUNT_FACTOR} * try_divide(double(amount_sum), amount_count)")
-    is_clear = F.abs(excess) > F.expr(f"{LARGE_AMOUNT_FACTOR} * 1e-2 + 1e-12 * abs(double(tx_amt))")
-    exactly = _is_large(money_mean(F.col("amount_sum"), F.col("amount_count")))
+    same_day = Window.partitionBy("_hash", *_SLICE, "_day")
     return rows.select(
         *transactions.columns,
         F.expr("24 * (double(tx_date) - previous_date) AS gap_hours"),
         F.expr("coalesce(channel_code != previous_channel, true) AS channel_changed"),
-        F.coalesce("day_tx_count", F.count("*").over(Window.partitionBy("_hash", *_SLICE, "_day"))).alias("day_tx_count"),
-        F.when(is_clear, excess > 0).otherwise(exactly).alias("is_large_amount"),
+        F.coalesce("day_tx_count", F.count("*").over(same_day)).alias("day_tx_count"),
+        _is_large_amount(settings).alias("is_large_amount"),
     )
 
 
@@ -127,12 +125,12 @@ def _amount_profiles(transactions: DataFrame) -> DataFrame:
     )
 
 
-def amount_anomalies(transactions: DataFrame) -> DataFrame:
+def amount_anomalies(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each amount's z-score within its account's month (0 among equal amounts), and whether it is large."""
     return lookup(transactions, _amount_profiles(transactions), ACCOUNT_MONTH, spread="tx_seq").select(
         "tx_seq",
         *ACCOUNT_MONTH,
         "tx_amt",
         F.expr("(double(tx_amt - mean) - offset) / if(deviation = 0, 1, deviation) AS amount_zscore"),
-        _is_large(F.col("mean")).alias("is_large_amount"),
+        settings.is_large_amount(F.col("mean")).alias("is_large_amount"),
     )

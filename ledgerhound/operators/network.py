@@ -2,6 +2,7 @@
 
 Two different accounts are linked if either ever booked a transfer with the other. No step gathers an account's
 neighbours in one place, so a hub costs no more than the same number of links spread over many accounts.
+The ``pairs`` that the algorithms take are those of ``transfers``, and may repeat.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,19 +12,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.plans.lineage import new_folder, stage
+from ledgerhound.plans.lineage import materialize, new_folder, stage, staging_scope
 from ledgerhound.plans.skew import SALT, HotKeys, lookup
 
 DAMPING = 0.85
 PROPAGATION_STEPS = 10
+# A lost executor costs at most this many steps.
+STEPS_BETWEEN_CUTS = 3
 
 
-def links(transactions: DataFrame) -> DataFrame:
-    """Each linked pair once, as ``low`` and ``high`` in code point order."""
-    return (
-        transactions.where("own_trans_acct != '' AND own_trans_acct != acct_nbr")
-        .selectExpr("least(acct_nbr, own_trans_acct) AS low", "greatest(acct_nbr, own_trans_acct) AS high")
-        .distinct()
+def transfers(transactions: DataFrame) -> DataFrame:
+    """The two ends of every transfer between different accounts, as ``low`` and ``high`` in code point order."""
+    return transactions.where("own_trans_acct != '' AND own_trans_acct != acct_nbr").selectExpr(
+        "least(acct_nbr, own_trans_acct) AS low", "greatest(acct_nbr, own_trans_acct) AS high"
     )
 
 
@@ -60,7 +61,7 @@ def hop_distances(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     folder = new_folder(spark, "hop-levels")
     reader = spark.read.schema("acct_nbr string, nearest_reported string")
     level = sources.selectExpr("acct_nbr", "acct_nbr AS nearest_reported")
-    with _messenger(stage(pairs)) as send:
+    with staging_scope(spark), _messenger(stage(pairs.distinct())) as send:
         for hops in count():
             level.write.parquet(f"{folder}/hops={hops}")
             frontier = reader.parquet(f"{folder}/hops={hops}")
@@ -77,75 +78,72 @@ def hop_distances(pairs: DataFrame, sources: DataFrame) -> DataFrame:
 
 def exposure(pairs: DataFrame, reported: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
     """Personalised PageRank from the reported accounts, for every linked account. The total stays constant."""
-    pairs = stage(pairs)
-    accounts = stage(
-        _both_ways(pairs)
-        .groupBy("acct_nbr")
-        .agg(F.count("*").alias("degree"))
-        .join(reported.withColumn("base", F.lit(1.0)), "acct_nbr", "left")
-        .fillna(0.0, ["base"])
-    )
-    seeds = accounts.where("base > 0").selectExpr("acct_nbr", "0D AS share", "0 AS links", "base")
-    values = accounts.withColumn("exposure", F.col("base"))
-    with _messenger(pairs) as send:
-        for _ in range(steps):
-            shares = send(values.selectExpr("acct_nbr", "exposure / degree AS share"))
-            values = stage(
-                shares.selectExpr("acct_nbr", "share", "1 AS links", "0D AS base")
-                .union(seeds)
-                .groupBy("acct_nbr")
-                .agg(
-                    F.sum("links").alias("degree"),
-                    F.sum("base").alias("base"),
-                    (F.sum("base") * (1 - DAMPING) + F.sum("share") * DAMPING).alias("exposure"),
+    with staging_scope(pairs.sparkSession):
+        pairs = stage(pairs.distinct())
+        degrees = _both_ways(pairs).groupBy("acct_nbr").agg(F.count("*").alias("degree"))
+        accounts = stage(degrees.join(reported.withColumn("base", F.lit(1.0)), "acct_nbr", "left").fillna(0.0))
+        seeds = accounts.where("base > 0").selectExpr("acct_nbr", "0D AS share", "0 AS links", "base")
+        values = accounts.withColumn("exposure", F.col("base"))
+        with _messenger(pairs) as send:
+            for step in range(steps):
+                if step and step % STEPS_BETWEEN_CUTS == 0:
+                    values = stage(values)
+                # Every neighbour sends a share, so counting them gives the degree again without a join.
+                values = (
+                    send(values.selectExpr("acct_nbr", "exposure / degree AS share"))
+                    .selectExpr("acct_nbr", "share", "1 AS links", "0D AS base")
+                    .union(seeds)
+                    .groupBy("acct_nbr")
+                    .agg(
+                        F.sum("links").alias("degree"),
+                        F.sum("base").alias("base"),
+                        (F.sum("base") * (1 - DAMPING) + F.sum("share") * DAMPING).alias("exposure"),
+                    )
                 )
-            )
-    return values.selectExpr("acct_nbr", "degree", "base > 0 AS is_reported", "exposure")
-
+            return materialize(values.selectExpr("acct_nbr", "degree", "base > 0 AS is_reported", "exposure"))
 
-def links_among(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The links whose two ends are both among the given accounts."""
-    for end, other_end in (("low", "high"), ("high", "low")):
-        pairs = lookup(pairs, accounts.selectExpr(f"acct_nbr AS {end}"), [end], "inner", spread=other_end)
-    return pairs
 
+def _stars(pairs: DataFrame) -> DataFrame:
+    """Rewire each connected group into a star around its first account.
 
-def components(pairs: DataFrame) -> DataFrame:
-    """Every linked account that is not the first of its connected group, with that first account as ``root``.
-
-    Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014) rewire each group into a star. Chains halve with every pass, and the links never grow in number.
+    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    Chains halve with every pass, and the links never grow in number.
     """
-    pairs = stage(pairs)
     while True:
-        neighbourhoods = stage(
+        pairs = stage(pairs.distinct())
+        # In a star, whoever has a lower neighbour has no other.
+        unsettled = stage(
             _both_ways(pairs)
             .groupBy("acct_nbr")
             .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
             .where("lowest < acct_nbr AND degree > 1")
             .selectExpr("acct_nbr AS low", "lowest")
         )
-        # In a star, whoever has a lower neighbour has no other.
-        if neighbourhoods.isEmpty():
-            return pairs.selectExpr("high AS acct_nbr", "low AS root")
+        if unsettled.isEmpty():
+            return pairs
 
         # Large star: every account's higher neighbours move to its lowest one.
-        moved = lookup(pairs, neighbourhoods, ["low"], spread="high").selectExpr("coalesce(lowest, low) AS low", "high")
+        moved = lookup(pairs, unsettled, ["low"], spread="high")
+        moved = stage(moved.selectExpr("coalesce(lowest, low) AS low", "high"))
         # Small star: every account and its lower neighbours move to the lowest of them.
-        moved = stage(moved)
         lowest = moved.groupBy("high").agg(F.min("low").alias("lowest"))
         rewired = lookup(moved, lowest, ["high"], "inner", spread="low")
-        pairs = stage(rewired.selectExpr("lowest AS low", "if(low = lowest, high, low) AS high").distinct())
+        pairs = rewired.selectExpr("lowest AS low", "if(low = lowest, high, low) AS high")
 
 
 def rings(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group ``suspects`` (``acct_nbr``, ``is_reported``) that are connected through suspects only."""
-    suspects = stage(suspects)
-    roots = components(links_among(pairs, suspects))
-    members = stage(
-        suspects.join(roots, "acct_nbr", "left").selectExpr("acct_nbr", "coalesce(root, acct_nbr) AS ring_id", "is_reported")
-    )
-    sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"), F.count_if("is_reported").alias("ring_reported"))
-    return lookup(members, sizes, ["ring_id"], spread="acct_nbr").select(
-        "acct_nbr", "ring_id", "ring_size", "ring_reported", "is_reported"
-    )
+    with staging_scope(pairs.sparkSession):
+        suspects, among_suspects = stage(suspects), pairs
+        for end in ("low", "high"):
+            at_end = suspects.selectExpr(f"acct_nbr AS {end}")
+            among_suspects = lookup(among_suspects, at_end, [end], "left_semi", keys_from=pairs)
+
+        centres = _stars(among_suspects).selectExpr("high AS acct_nbr", "low AS ring_id")
+        members = suspects.join(centres, "acct_nbr", "left").withColumn("ring_id", F.coalesce("ring_id", "acct_nbr"))
+        members = stage(members)
+        sizes = members.groupBy("ring_id").agg(
+            F.count("*").alias("ring_size"), F.count_if("is_reported").alias("ring_reported")
+        )
+        sized = lookup(members, sizes, ["ring_id"], spread="acct_nbr")
+        return materialize(sized.select("acct_nbr", "ring_id", "ring_size", "ring_reported", "is_reported"))

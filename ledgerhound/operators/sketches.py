@@ -17,8 +17,8 @@ QUANTILE_SKETCH_SIZE = 16_384
 HUB_SHARE = 0.005
 # Counters of the frequent-items sketch; a count is off by at most 3.5 / counters of all rows.
 HUB_COUNTERS = 16_384
-# Quantile cuts per class; between two cuts lies about a thousandth of either class.
-BANDS_PER_CLASS = 1_000
+# Quantile cuts per class; between two cuts lies about 0.2% of either class.
+BANDS_PER_CLASS = 500
 
 
 def counterparty_summaries(transactions: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
         )
     )
     cents = F.expr("kll_sketch_get_quantile_bigint(sketch, array(0.5D, 0.9D, 0.99D))")
-    amounts = (f"cast(cents[{place}] * 0.01BD AS {MONEY}) AS {name}" for place, name in enumerate(["p50", "p90", "p99"]))
+    amounts = (f"cast(cents[{n}] * 0.01BD AS {MONEY}) AS {name}" for n, name in enumerate(["p50", "p90", "p99"]))
     return sketches.withColumn("cents", cents).selectExpr("data_month", "channel_code", "amount_count", *amounts)
 
 
@@ -58,6 +58,7 @@ def heavy_counterparties(transactions: DataFrame) -> DataFrame:
     """The counterparties on at least ``HUB_SHARE`` of a month's transfers, and about how many accounts use each.
 
     A frequent-items sketch nominates more candidates than can reach that share, and a second scan counts only them.
+    The candidates, 250 a month, are broadcast.
     """
     transfers = transactions.where("own_trans_acct IS NOT NULL")
     nominees = math.ceil(1.25 / HUB_SHARE)
@@ -88,12 +89,18 @@ def banded_auc_and_threshold(examples: DataFrame) -> DataFrame:
         Bucketizer(splits=splits, inputCol="fraud_prob", outputCol="band")
         .transform(examples)
         .groupBy("band")
-        .agg(F.min("fraud_prob").alias("lowest"), F.sum("is_fraud").alias("fraud"), F.expr("sum(1 - is_fraud) AS other"))
+        .agg(
+            F.min("fraud_prob").alias("lowest"),
+            F.sum("is_fraud").alias("fraud"),
+            F.expr("sum(1 - is_fraud) AS other"),
+        )
     )
+    # The windows span one row per band.
     from_top = Window.orderBy(F.desc("band"))
     caught = F.sum("fraud").over(from_top)
     flagged = F.sum(F.expr("fraud + other")).over(from_top)
-    points = bands.withColumns({"caught": caught, "f1": caught * 2 / (flagged + F.sum("fraud").over(Window.partitionBy()))})
+    all_fraud = F.sum("fraud").over(Window.partitionBy())
+    points = bands.withColumns({"caught": caught, "f1": caught * 2 / (flagged + all_fraud)})
     has_both = F.expr("sum(fraud) > 0 AND sum(other) > 0")
     return points.agg(
         or_zero(F.sum("fraud")).alias("fraud_rows"),

@@ -7,6 +7,7 @@ examples of those bands are ranked. The input is read three times and never shuf
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,36 +22,48 @@ VALIDATION_SHARE_OF_REST = 0.2
 BANDS_PER_PARTITION = 32
 
 
-def _part_number(examples: DataFrame, key: str, seed: int, sizes_for: Callable[[int], Sequence[int]]) -> Column:
-    """Each example's 0-based part, where ``sizes_for(n)`` gives all parts but the last of a label with n examples."""
-    bands = BANDS_PER_PARTITION * shuffle_partitions(examples.sparkSession)
-    draw = F.xxhash64(F.lit(seed), key)
-    position = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-    banded = examples.select("is_fraud", F.shiftright(draw, 64 - bands.bit_length()).alias("band"), position.alias("at"))
-    histogram = sorted(banded.groupBy("is_fraud", "band").count().collect())
+class _Cut(NamedTuple):
+    """Where a part of one label begins: at the example with this 1-based place in this band."""
+
+    is_fraud: int
+    band: int
+    place: int
+
 
+def _cuts(banded: DataFrame, sizes_for: Callable[[int], Sequence[int]]) -> list[_Cut]:
+    histogram = sorted(banded.groupBy("is_fraud", "band").count().collect())
     cuts = []
     for label in {row.is_fraud for row in histogram}:
-        counts = [(band, count) for band_label, band, count in histogram if band_label == label]
-        starts = list(accumulate(sizes_for(sum(count for _, count in counts))))
+        counts = {band: count for is_fraud, band, count in histogram if is_fraud == label}
+        starts = list(accumulate(sizes_for(sum(counts.values()))))
         before = 0
-        for band, count in counts:
-            cuts += [(label, band, start - before + 1) for start in starts if before <= start < before + count]
+        for band, count in counts.items():
+            cuts += [_Cut(label, band, start - before + 1) for start in starts if before <= start < before + count]
             before += count
+    return cuts
+
+
+def _part_number(examples: DataFrame, key: str, seed: int, sizes_for: Callable[[int], Sequence[int]]) -> Column:
+    """Each example's 0-based part, where ``sizes_for(n)`` gives all parts but the last of a label with n examples."""
+    bands = BANDS_PER_PARTITION * shuffle_partitions(examples.sparkSession)
+    draw = F.xxhash64(F.lit(seed), key)
+    position = F.struct(draw.alias("draw"), F.col(key).alias("key"))
+    band = F.shiftright(draw, 64 - bands.bit_length())
+    banded = examples.select("is_fraud", band.alias("band"), position.alias("position"))
+    cuts = _cuts(banded, sizes_for)
     if not cuts:
         return F.lit(0)
 
-    in_band = F.row_number().over(Window.partitionBy("is_fraud", "band").orderBy("at"))
     openers = (
-        banded.where(F.col("band").isin([band for _, band, _ in cuts]))
-        .withColumn("place", in_band)
-        .where(" OR ".join(f"(is_fraud = {label} AND band = {band} AND place = {place})" for label, band, place in cuts))
+        banded.where(F.col("band").isin([cut.band for cut in cuts]))
+        .withColumn("place", F.row_number().over(Window.partitionBy("is_fraud", "band").orderBy("position")))
+        .where(" OR ".join(f"is_fraud = {cut.is_fraud} AND band = {cut.band} AND place = {cut.place}" for cut in cuts))
     )
-    opener_at = {(row.is_fraud, row.band, row.place): row.at for row in openers.collect()}
+    opener_at = {_Cut(row.is_fraud, row.band, row.place): row.position for row in openers.collect()}
 
-    def is_past(cut: tuple[int, int, int]) -> Column:
+    def is_past(cut: _Cut) -> Column:
         opener = F.struct(F.lit(opener_at[cut].draw).alias("draw"), F.lit(opener_at[cut].key).alias("key"))
-        return (F.col("is_fraud") == cut[0]) & (position >= opener)
+        return (F.col("is_fraud") == cut.is_fraud) & (position >= opener)
 
     return sum((is_past(cut).cast("int") for cut in cuts), F.lit(0))
 

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhound.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
@@ -41,4 +48,19 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     path = new_folder(frame.sparkSession, "staged")
     frame.write.parquet(path)
+    _staged_in_scope.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that ``stage`` creates inside the block when it ends, so that loops and streams pile none up."""
+    created: list[str] = []
+    token = _staged_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for path in created:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)

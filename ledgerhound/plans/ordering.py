@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.plans.lineage import materialize
+from ledgerhound.schemas import quoted
 
 _RANGE = "_range"
 
@@ -49,7 +50,7 @@ def running_totals(
         .withColumns({f"{name}_within": F.sum(name).over(within) for name in amounts})
         .join(_offsets(range_sums, amounts, groups), part)
         .selectExpr(
-            *frame.columns,
+            *map(quoted, frame.columns),
             *(f"{name}_before + {name}_within AS {name}_so_far" for name in amounts),
             *(f"{name}_total" for name in amounts),
         )
@@ -63,7 +64,7 @@ def ranked(frame: DataFrame, order: Sequence[Column | str], groups: Sequence[str
     part = [*groups, _RANGE]
     range_sizes = rows.groupBy(*part).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
     return rows.join(_offsets(range_sizes, ["_rows"], groups), part).selectExpr(
-        *(f"`{name}`" for name in frame.columns),
+        *map(quoted, frame.columns),
         "_rows_before + _place - _first_place + 1 AS rank",
         "_rows_total AS group_size",
     )

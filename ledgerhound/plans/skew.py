@@ -37,16 +37,25 @@ class HotKeys:
 
     keys: Sequence[str]
     pieces_by_hash: dict[int, int]
+    sequence_cuts: Sequence[float]
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, frame: DataFrame, keys: Sequence[str], sequence: str | None = None) -> "HotKeys":
+        """Sample ``frame`` once. Given a numeric ``sequence`` column, also note its quantiles for ``stretches``."""
         all_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        sample = frame.select(*keys).sample(SAMPLE_FRACTION, SEED).select(F.xxhash64(*keys).alias("key"))
-        largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(all_pieces + 1)
-        sampled_rows = dict(largest.collect())
-        piece_rows = sampled_rows.pop(None, 0) / all_pieces
-        hot = {key: rows for key, rows in sampled_rows.items() if rows > max(piece_rows, MIN_SAMPLED_ROWS)}
-        return cls(keys, {key: math.ceil(rows / piece_rows) for key, rows in hot.items()})
+        sample = frame.selectExpr(*keys, f"double({sequence or 'NULL'}) AS _position").sample(SAMPLE_FRACTION, SEED)
+        # Each row counts for its key, and once more, under no key, for the whole sample.
+        twice = sample.selectExpr(f"stack(2, xxhash64({', '.join(keys)}), NULL, NULL, _position) AS (key, position)")
+        shares = ", ".join(f"{step / all_pieces}D" for step in range(1, all_pieces))
+        cuts = f"percentile_approx(position, array({shares}), {4 * all_pieces})" if sequence else "NULL"
+        counts = twice.groupBy("key").agg(F.count("*").alias("rows"), F.expr(cuts).alias("cuts"))
+        largest = counts.orderBy(F.desc("rows"), "key").limit(all_pieces + 1).collect()
+        if not largest:
+            return cls(keys, {}, [])
+        whole, *candidates = largest
+        piece_rows = whole.rows / all_pieces
+        hot = (row for row in candidates if row.rows > max(piece_rows, MIN_SAMPLED_ROWS))
+        return cls(keys, {row.key: math.ceil(row.rows / piece_rows) for row in hot}, whole.cuts or [])
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -72,17 +81,14 @@ class HotKeys:
         return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
 
     def stretches(self, frame: DataFrame, sequence: str) -> DataFrame:
-        """Number the rows of hot keys by equally filled, consecutive stretches of the unique ``sequence``.
+        """Number the rows of hot keys by consecutive stretches of the unique ``sequence`` that was sampled.
 
-        Unlike a salt this keeps the order. Rows of other keys get null.
+        A stretch holds about one piece's share of all rows and, unlike a salt, keeps their order. Other keys get null.
         """
         if not self:
             return frame.withColumn(STRETCH, F.lit(None).cast("double"))
-        count = sum(self.pieces_by_hash.values())
         positions = frame.withColumn("_position", F.when(self.is_hot(), F.col(sequence).cast("double")))
-        sample = frame.select(*self.keys, sequence).sample(SAMPLE_FRACTION, SEED).where(self.is_hot())
-        cuts = sample.approxQuantile(sequence, [step / count for step in range(1, count)], 0.25 / count)
-        splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+        splits = [-math.inf, *sorted(set(self.sequence_cuts)), math.inf]
         return Bucketizer(splits=splits, inputCol="_position", outputCol=STRETCH).transform(positions).drop("_position")
 
 

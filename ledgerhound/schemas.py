@@ -74,14 +74,19 @@ class MissingColumnsError(ValueError):
         super().__init__(f"{source} lacks required columns: {', '.join(self.columns)}")
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], source: str) -> DataFrame:
     """Select ``columns``, or fail naming every one that ``source`` lacks."""
     columns = list(dict.fromkeys(columns))
     if missing := set(columns) - set(frame.columns):
         raise MissingColumnsError(source, missing)
-    return frame.selectExpr(*(f"`{name}`" for name in columns))
+    return frame.selectExpr(*map(quoted, columns))
 
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string of a column-to-type mapping."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())

@@ -19,10 +19,21 @@ THRESHOLD_FILE = "threshold.txt"
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Which hours and channels count as risky: by default 00:00 to 05:59, and cash machine, web and mobile."""
+    """What the features treat as a sign of risk."""
 
+    # 00:00 to 05:59.
     night_hours: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
+    # Cash machine, web and mobile.
     risky_channels: tuple[int, ...] = (15, 17, 18)
+    # An amount is large above this multiple of the account's mean.
+    large_amount_factor: int = 2
+    # The weights of the rule score, in tenths so that equal scores compare equal.
+    shared_address_tenths: int = 3
+    shared_device_tenths: int = 3
+    revived_tenths: int = 2
+    digital_tenths: int = 2
+    # An account is digital above this mean of its digital flag.
+    digital_share: float = 0.8
 
     def is_night(self) -> Column:
         return F.coalesce(F.col("tx_time").isin(list(self.night_hours)), F.lit(False))
@@ -30,6 +41,19 @@ class FeatureSettings:
     def is_risky_channel(self) -> Column:
         return F.coalesce(F.col("channel_code").isin(list(self.risky_channels)), F.lit(False))
 
+    def is_large_amount(self, mean: Column) -> Column:
+        return F.coalesce(F.col("tx_amt") > mean * self.large_amount_factor, F.lit(False))
+
+    def rule_score(self, shared_address: Column, shared_device: Column, revived: Column, digital: Column) -> Column:
+        """The risk score that needs no model. An unknown signal adds nothing, but an unknown ``revived`` gives null."""
+        tenths = (
+            F.when(shared_address, self.shared_address_tenths).otherwise(0)
+            + F.when(shared_device, self.shared_device_tenths).otherwise(0)
+            + revived.cast("bigint") * self.revived_tenths
+            + F.when(digital > self.digital_share, self.digital_tenths).otherwise(0)
+        )
+        return tenths / 10
+
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/{SETTINGS_FILE}", asdict(self))
 
@@ -41,7 +65,12 @@ class FeatureSettings:
         except FileNotFoundError:
             log.warning("No feature settings in %s; using the defaults", folder)
             return cls()
-        return cls(**{name: tuple(values) for name, values in saved.items()})
+        return cls.of(saved)
+
+    @classmethod
+    def of(cls, values: dict) -> "FeatureSettings":
+        """Settings from plain values, as JSON or a command line gives them."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
 
 
 DEFAULT_SETTINGS = FeatureSettings()

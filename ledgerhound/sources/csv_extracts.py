@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.fields import parse_field
 from ledgerhound.plans.execution import ship_with_tasks
+from ledgerhound.plans.lineage import materialize
+from ledgerhound.plans.ordering import ranked
 from ledgerhound.schemas import MissingColumnsError
 from ledgerhound.sources.csv_deliveries import ENCODINGS, decodes
 
@@ -63,13 +65,14 @@ def file_layouts(spark: SparkSession, path: str) -> dict[FileLayout, list[str]]:
     found = (
         spark.read.text(path)
         .where("binary(value) NOT IN (X'', X'EFBBBF')")
-        .select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(
-            F.expr("min_by(binary(value), n) FILTER (WHERE file_block_start = 0)"),
+            F.expr("min_by(binary(value), line) FILTER (WHERE file_block_start = 0)"),
             # With a set among the aggregates, Spark keeps the header in a hash table instead of sorting all lines.
             F.array_min(F.collect_set(F.is_valid_utf8("value"))),
-            F.expr("""any((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)"""),
+            F.expr("""any(contains(value, '"') AND regexp_count(value, '"') % 2 = 1)"""),
         )
         .collect()
     )
@@ -138,3 +141,8 @@ def read_extract(spark: SparkSession, path: str, types: dict[str, str], optional
         nothing = (F.lit(None).cast(kind).alias(name) for name, kind in types.items())
         return spark.range(0).select(*nothing, F.col("id").alias(FILE_ORDER))
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def number_records(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the ``FILE_ORDER`` of an extract by a column that counts its records from 1."""
+    return ranked(materialize(rows), [FILE_ORDER]).withColumnRenamed("rank", column).drop(FILE_ORDER, "group_size")

@@ -3,31 +3,33 @@
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # A checksum file beside a local setting would make it unreadable once someone edits it by hand.
-    if file_system.getUri().getScheme() == "file" and "getRawFileSystem" in dir(file_system):
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
         file_system = file_system.getRawFileSystem()
     return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -35,12 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def has_data(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds anything that Spark would read, that is, besides hidden files and markers."""
-    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    file_system, pattern = locate(spark, f"{folder}/[^_.]*")
     return bool(file_system.globStatus(pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.isFile(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
@@ -51,7 +53,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))

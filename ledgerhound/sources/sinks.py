@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.plans.lineage import new_folder
+from ledgerhound.schemas import quoted
 from ledgerhound.sources import files
 
 # RFC 4180 with a header. Text keeps its outer spaces, and an empty string is an empty field.
@@ -70,7 +71,7 @@ class Output:
         files.write_json(self.spark, self.path(f"{name}.json"), report)
 
     def _stored(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).selectExpr(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).selectExpr(*map(quoted, rows.columns))
 
     def _result_path(self, name: str) -> str:
         """The path of a result, unless it holds something that is not an earlier result."""

@@ -7,7 +7,7 @@ from decimal import Decimal
 from functools import cache
 
 HOT = "HOT"
-ACCOUNTS = [HOT, "", " A1", "a1", "Ä", "￿", "𠮷", "it's", 'say "x", y', *(f"A{number}" for number in range(250))]
+ACCOUNTS = [HOT, "", " A1", "a1", "Ä", "Ｚ", "𠮷", "it's", 'say "x", y', *(f"A{number}" for number in range(250))]
 CUSTOMERS = [f"C{number}" for number in range(120)]
 MONTHS = [202411, 202412, 202501]
 SCORES = [0.0, 0.0001, 0.07, 0.29, 0.3, 0.49996, 0.5, 0.50004, 0.50005, 0.50015, 0.57, 0.99995, 1.0]
@@ -41,7 +41,7 @@ def _transactions(draw):
             "own_trans_acct": maybe(counterparty, 0.3),
             "own_trans_id": maybe(draw.choice(["ID00000", "ID00000", "", *CUSTOMERS[:5], f"ID{draw.randrange(999)}"])),
             "channel_code": maybe(draw.choice([15, 17, 17, 17, 18, 1, 0, -4, 2**31 - 1])),
-            "branch_no": maybe(draw.choice(["B1", "b1", "B10", "B2", " ", "𠮷", "￿"]), 0.7),
+            "branch_no": maybe(draw.choice(["B1", "b1", "B10", "B2", " ", "𠮷", "Ｚ"]), 0.7),
             "emp_no": maybe(f"E{draw.randrange(40)}", 0.9),
             "same_number_ip": maybe(draw.choice([0] * 30 + [1, 2, -1])),
             "same_number_uuid": maybe(draw.choice([0] * 30 + [1, 1])),
@@ -51,7 +51,8 @@ def _transactions(draw):
             row = {}
         if account == "A101":
             row |= {"tx_amt": Decimal("33.33"), "pb_bal": Decimal("-1.00")}
-        rows.append({**row, "tx_seq": sequence, "data_month": draw.choice([*MONTHS, 202412, 202412]), "acct_nbr": account})
+        month = draw.choice([*MONTHS, 202412, 202412])
+        rows.append({**row, "tx_seq": sequence, "data_month": month, "acct_nbr": account})
     draw.shuffle(rows)
     return rows
 
@@ -62,7 +63,8 @@ def _listing(draw, key, names, attributes):
         for name in names:
             row = {key: name, "data_month": month, **attributes()}
             changed = draw.choice(list(attributes()))
-            rows += draw.choice([[], [row, row], [row, {**row, changed: None}], [row, row | attributes()], *[[row]] * 8])
+            flawed = [[], [row, row], [row, {**row, changed: None}], [row, row | attributes()]]
+            rows += draw.choice(flawed + [[row]] * 8)
     return rows
 
 

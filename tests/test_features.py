@@ -80,6 +80,13 @@ def test_worked_example(spark):
     assert {name: tuple(account[name] for account in accounts) for name in FEATURE_NAMES} == WORKED_FEATURES
 
 
+def test_the_large_amount_factor_and_the_rule_weights_are_settings(spark):
+    table = merged_table(spark, [dict(zip(WORKED_COLUMNS, row, strict=True)) for row in WORKED_ROWS])
+    settings = FeatureSettings(large_amount_factor=3, shared_address_tenths=7, revived_tenths=1)
+    accounts = build_features(table, settings=settings).orderBy("acct_nbr")
+    assert accounts.select("large_tx_ratio", "risk_score").collect() == [(0, 0.9), (0, 0.4), (0, 0)]
+
+
 def test_markers_on_the_rows_are_aggregated(spark):
     rows = [
         *({"acct_nbr": "at the share", "cancel_no_contact": 0, "is_digital": flag} for flag in (1, 1, 1, 1, 0, None)),

@@ -1,3 +1,4 @@
+import csv
 import json
 import logging
 import math
@@ -8,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.jobs import runs, scoring, training
+from ledgerhound.jobs import risk_lists, runs, scoring, training
 from ledgerhound.jobs.inputs import labelled_features
 from ledgerhound.model import explain
 from ledgerhound.model.bundle import Bundle, save_bundle
@@ -16,11 +17,12 @@ from ledgerhound.model.classifier import BoostingParams, fit_trees, training_set
 from ledgerhound.model.training import Check, best_check, stopping_point, train
 from ledgerhound.operators.features import FEATURE_NAMES
 from ledgerhound.operators.splits import stratified_split
+from ledgerhound.plain_sql import plain_sql
 from ledgerhound.settings import FeatureSettings
 from ledgerhound.sources.sinks import Output
 from tests import odd_tables
 from tests.csv_by_hand import DeliveredFile
-from tests.support import csv_parts, pairwise_auc, reported, table_rows, write_tables
+from tests.support import csv_parts, pairwise_auc, reported, run_sql, table_rows, write_tables
 
 STUMPS = BoostingParams(tree_budget=4, max_depth=2)
 
@@ -204,9 +206,9 @@ def test_importances_are_ranked_shares(spark, tiny_dir):
 
 
 def test_the_curve_names_the_saved_size(spark, tiny_dir, tmp_path):
-    curve = training.early_stopping_curve(spark, tiny_dir, tmp_path, tree_budget=9).collect()
+    curve = training.early_stopping_curve(spark, tiny_dir, tmp_path, tree_budget=7).collect()
     (best,) = (row for row in curve if row.is_best)
-    assert [row.trees for row in curve] == [2, 4, 6, 8, 9]
+    assert [row.trees for row in curve] == [2, 4, 6, 7]
     assert best == max(curve, key=lambda row: row.validation_auc)
     assert Bundle.load(spark, f"{tmp_path}/model").model.size == best.trees
 
@@ -272,3 +274,21 @@ def test_a_run_from_csv_files_scores_the_unlabelled_batch(spark, sample_dir, tmp
     assert pairwise_auc([(row.fraud_prob, row.acct_nbr in fraud, 1) for row in risk]) > 0.65
     highest_first = [row.acct_nbr for row in sorted(risk, key=lambda row: (-row.fraud_prob, row.acct_nbr))]
     assert [record["ACCT_NBR"] for record in csv_parts(tmp_path / "account_risk_assessment")] == highest_first
+
+
+def test_merged_extracts_give_the_same_model_and_scores_as_the_tables(spark, trained, sample_dir, tmp_path):
+    rows = run_sql(sample_dir, f"FROM ({plain_sql('prepare_monthly_table')}) WHERE data_month = 202412 ORDER BY tx_seq")
+    path = tmp_path / "merged.csv"
+    with path.open("w", encoding="big5", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerow([*(name.upper() for name in list(rows[0])[2:]), "備註"])
+        writer.writerows([*list(row.values())[2:], "功"] for row in [*rows, rows[0] | {"acct_nbr": "NA"}])
+
+    risk = runs.score_merged_extract(spark, str(path), tmp_path / "out", train_csv_path=str(path))
+    expected = {
+        (row.acct_nbr, row.tx_count, float(round(Decimal(repr(row.fraud_prob)), 4)), row.threshold)
+        for row in trained.accounts
+    }
+    assert set(risk.drop("high_risk").collect()) == expected
+    assert spark.read.parquet(f"{tmp_path}/out/predict_records_without_account").count() == 1
+    assert len(risk_lists.top_risk_accounts(spark, f"{tmp_path}/out").collect()) == 10

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.history import with_history
-from ledgerhound.plans.lineage import new_folder, shared_folder
+from ledgerhound.plans.lineage import new_folder, shared_folder, stage, staging_scope
 from ledgerhound.plans.ordering import ranked, running_totals
 from ledgerhound.plans.skew import PIECES_PER_PARTITION, HotKeys, lookup
+from ledgerhound.sources import files
 from tests.support import plan_of
 
 ROWS = 120_000
@@ -98,6 +99,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "a") != new_folder(spark, "a")
 
 
+def test_a_scope_drops_only_the_tables_staged_inside_it(spark):
+    before = stage(spark.range(3))
+    with staging_scope(spark):
+        inside = stage(before).inputFiles()
+    assert not any(files.exists(spark, path) for path in inside)
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
