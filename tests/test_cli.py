@@ -6,6 +6,8 @@ from tests.support import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+CSV_JOBS = {"load_extract", "load_extracts", "score_merged_extract"}
+
 
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
@@ -13,7 +15,7 @@ def test_every_job_has_help(capsys):
     for name in cli.JOBS:
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
-        assert "--data-dir" in capsys.readouterr().out
+        assert ("--csv-path" if name in CSV_JOBS else "--data-dir") in capsys.readouterr().out
 
 
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):

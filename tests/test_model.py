@@ -278,6 +278,8 @@ def test_a_run_from_csv_files_scores_the_unlabelled_batch(spark, sample_dir, tmp
 
 def test_merged_extracts_give_the_same_model_and_scores_as_the_tables(spark, trained, sample_dir, tmp_path):
     rows = run_sql(sample_dir, f"FROM ({plain_sql('prepare_monthly_table')}) WHERE data_month = 202412 ORDER BY tx_seq")
+    # CSV cannot tell an empty counterparty from none, so it gets a name.
+    rows = [row | {"own_trans_acct": "空白"} if row["own_trans_acct"] == "" else row for row in rows]
     path = tmp_path / "merged.csv"
     with path.open("w", encoding="big5", newline="") as file:
         writer = csv.writer(file)
