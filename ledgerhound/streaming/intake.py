@@ -97,7 +97,8 @@ def stream_report_outcomes(
     days = LiveTable(spark, output.path("report_days"), by_day().schema)
 
     def update(changed: DataFrame, batch: str) -> None:
-        accounts.commit(batch, changed.join(risk, "acct_nbr", "left"))
+        # Picking out the few scores that are needed first spares the whole risk table a shuffle.
+        accounts.commit(batch, changed.join(risk.join(changed, "acct_nbr", "left_semi"), "acct_nbr", "left"))
         days.replace(batch, by_day())
 
     run_updates(first_reports, output, "report_days", update, pace)

@@ -12,7 +12,7 @@ from ledgerhound.jobs.inputs import account_flags
 from ledgerhound.operators.activity import join_bursts, single_day_bursts
 from ledgerhound.operators.features import SHARING_INPUTS
 from ledgerhound.operators.prepare import with_account_flags
-from ledgerhound.plans.lineage import materialize
+from ledgerhound.plans.lineage import stage
 from ledgerhound.schemas import ACCOUNT_MONTH, MONEY_TOTAL, TRANSACTIONS, ddl
 from ledgerhound.settings import DEFAULT_SETTINGS
 from ledgerhound.sources.live_table import LiveTable
@@ -105,7 +105,7 @@ def stream_activity_bursts(
     bursts = LiveTable(spark, output.path("bursts"), schema, ["acct_nbr"])
 
     def merge(rows: DataFrame, batch: str) -> None:
-        days = materialize(single_day_bursts(rows))
+        days = stage(single_day_bursts(rows))
         bursts.commit(batch, join_bursts(days.union(bursts.read(matching=days))))
 
     transactions = watch_table(spark, data_dir, "bank_txns", ["acct_nbr", "tx_date", "tx_amt"], pace)

@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run many short queries, which never pay back the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
