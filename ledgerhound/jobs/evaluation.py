@@ -1,6 +1,7 @@
 """Jobs that hold scores against the fraud reports: ``saved_risk`` by account, ``holdout_scores`` by transaction.
 
-``model_dir`` names a folder with a saved threshold; without one, or if it is unreadable, 0.5 applies.
+``model_dir`` names a folder with a saved threshold; jobs with an output look in its ``model`` by default.
+A threshold that is missing or unreadable is 0.5.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,11 @@ def evaluation_report(
 
     Reported accounts that were never scored count as missed, so the four cells can exceed ``total_accounts``.
     """
+    output = Output(spark, output_dir)
     risk = read_table(spark, data_dir, "saved_risk")
-    outcomes = evaluation.outcomes(risk, read_watchlist(spark, data_dir), load_threshold(spark, model_dir))
-    report = materialize(evaluation.report(outcomes))
-    exports.write_evaluation_report(Output(spark, output_dir), report.first())
+    threshold = load_threshold(spark, model_dir or output.model_dir)
+    report = materialize(evaluation.report(evaluation.outcomes(risk, read_watchlist(spark, data_dir), threshold)))
+    exports.write_evaluation_report(output, report.first())
     return report
 
 

@@ -34,7 +34,7 @@ def account_features(
     Writes ``features`` by month, the feature settings, and the input's size as ``feature_input.json``.
     """
     output = Output(spark, output_dir)
-    stored = output.write_months("features", feature_table(spark, data_dir, settings=settings))
+    stored = output.write_table("features", feature_table(spark, data_dir, settings=settings), "data_month")
     settings.save(spark, output.folder)
     rows, accounts = stored.agg(or_zero(F.sum("tx_count")), F.count_distinct("acct_nbr")).first()
     log.info("The features cover %d transactions of %d accounts", rows, accounts)

@@ -1,6 +1,7 @@
 """Jobs that turn saved scores into lists for people to work through. None of them runs a model.
 
-``model_dir`` names a folder with a saved threshold; without one, or if it is unreadable, 0.5 applies.
+``model_dir`` names a folder with a saved threshold; jobs with an output look in its ``model`` by default.
+A threshold that is missing or unreadable is 0.5.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,12 @@ def risk_ranking_export(
 ) -> DataFrame:
     """Rank all scored accounts, mark the high-risk ones, and export them, highest first, as CSV ``risk_ranking``."""
     risk = read_table(spark, data_dir, "saved_risk")
-    threshold = load_threshold(spark, model_dir)
+    output = Output(spark, output_dir)
+    threshold = load_threshold(spark, model_dir or output.model_dir)
     ranking, _ = run_together(
         spark,
         lambda: decisions.with_risk_rank(risk),
-        lambda: exports.write_risk_list(Output(spark, output_dir), "risk_ranking", risk, threshold),
+        lambda: exports.write_risk_list(output, "risk_ranking", risk, threshold),
     )
     return ranking.select("acct_nbr", "fraud_prob", decisions.mark(threshold).alias("y"), "risk_rank")
 
@@ -51,10 +53,11 @@ def mark_answer_sheet(
 ) -> DataFrame:
     """Mark a sheet of accounts from the saved risk table and write it as CSV ``SHEET_predicted``."""
     rows = read_answer_sheet(spark, data_dir, sheet)
-    threshold = load_threshold(spark, model_dir)
+    output = Output(spark, output_dir)
+    threshold = load_threshold(spark, model_dir or output.model_dir)
     high_risk = read_table(spark, data_dir, "saved_risk").where(F.col("fraud_prob") > threshold)
     marked = decisions.mark_sheet(rows, high_risk, threshold)
-    exports.write_marked_sheet(Output(spark, output_dir), sheet, marked)
+    exports.write_marked_sheet(output, sheet, marked)
     return marked.drop("fraud_prob")
 
 

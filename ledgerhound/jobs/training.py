@@ -30,7 +30,6 @@ from ledgerhound.sources.tables import read_table, summary_frame
 log = logging.getLogger(__name__)
 
 QUICK_TREE_BUDGET = 12
-MODEL_FOLDER = "model"
 STRONGEST_CORRELATIONS = 5
 TOP_FEATURES = 10
 
@@ -62,7 +61,7 @@ def train_and_report(
     test_results, _ = run_together(
         spark,
         lambda: holdout_report(tested, training.threshold),
-        lambda: save_bundle(spark, output.path(MODEL_FOLDER), training, settings),
+        lambda: save_bundle(spark, output.model_dir, training, settings),
     )
     report = {
         "class_shares": [row.asDict() for row in shares],
@@ -136,7 +135,7 @@ def early_stopping_curve(
 ) -> DataFrame:
     """Show validation AUC by number of trees, up to where more no longer help, and save the best size as ``model``."""
     training = train(_split_examples(spark, data_dir, train_month), BoostingParams(tree_budget))
-    save_bundle(spark, Output(spark, output_dir).path(MODEL_FOLDER), training)
+    save_bundle(spark, Output(spark, output_dir).model_dir, training)
     rows = [(check.trees, check.validation_auc, check == training.best, tree_budget) for check in training.curve]
     return summary_frame(spark, rows, "trees int, validation_auc double, is_best boolean, tree_budget int")
 
@@ -175,7 +174,7 @@ def hyperparameter_search(
     tested, _ = run_together(
         spark,
         lambda: area_under_roc(best.model.score(examples.where(F.col("split") == TEST))).first(),
-        lambda: save_bundle(spark, Output(spark, output_dir).path(MODEL_FOLDER), best),
+        lambda: save_bundle(spark, Output(spark, output_dir).model_dir, best),
     )
     rows = [
         (run.params.max_depth, run.params.fraud_weight, run.best.validation_auc, run is best, auc)

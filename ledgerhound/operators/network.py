@@ -19,6 +19,7 @@ DAMPING = 0.85
 PROPAGATION_STEPS = 10
 # A lost executor costs at most this many steps.
 STEPS_BETWEEN_CUTS = 3
+HOPS_BETWEEN_PRUNINGS = 10
 
 
 def transfers(transactions: DataFrame) -> DataFrame:
@@ -32,6 +33,14 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, low, high, high, low) AS (acct_nbr, neighbour)")
 
 
+def _filter_ends(pairs: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
+    """The pairs with both ends among the accounts (left_semi), or with neither (left_anti)."""
+    kept = pairs
+    for end in ("low", "high"):
+        kept = lookup(kept, accounts.selectExpr(f"acct_nbr AS {end}"), [end], how, keys_from=pairs)
+    return kept
+
+
 @contextmanager
 def _messenger(pairs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that hands each account's row to all of its neighbours.
@@ -52,28 +61,44 @@ def _messenger(pairs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         arcs.unpersist()
 
 
+def _next_level(offers: DataFrame, recent: DataFrame) -> DataFrame:
+    """The accounts that are reached for the first time, each with the first of the sources offered to it.
+
+    Links run both ways, so an account that is not new lies on one of the two ``recent`` levels.
+    """
+    reached = offers.groupBy("acct_nbr").agg(F.min("nearest_reported").alias("nearest_reported"))
+    # An anti join would be pushed below the aggregate, where it meets every link of a hub.
+    return reached.join(recent.select("acct_nbr", "hops"), "acct_nbr", "left").where("hops IS NULL")
+
+
 def hop_distances(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     """For every account that any chain of links connects to a source: the fewest ``hops`` and the first such source.
 
-    The search goes outwards one level at a time until nothing new is reached, and writes each level once.
+    The search goes outwards one level at a time until nothing new is reached, and writes each level once. Most
+    accounts are reached within a few hops; their links are then dropped, so that long chains cost little per hop.
     """
     spark = pairs.sparkSession
     folder = new_folder(spark, "hop-levels")
-    reader = spark.read.schema("acct_nbr string, nearest_reported string")
-    level = sources.selectExpr("acct_nbr", "acct_nbr AS nearest_reported")
-    with staging_scope(spark), _messenger(stage(pairs.distinct())) as send:
-        for hops in count():
-            level.write.parquet(f"{folder}/hops={hops}")
-            frontier = reader.parquet(f"{folder}/hops={hops}")
-            if frontier.isEmpty():
-                break
-            # Links run both ways, so a neighbour that is not new lies on this level or the one before.
-            recent = reader.parquet(*(f"{folder}/hops={near}" for near in range(max(hops - 1, 0), hops + 1)))
-            reached = send(frontier).groupBy("acct_nbr").agg(F.min("nearest_reported").alias("nearest_reported"))
-            level = reached.join(recent.selectExpr("acct_nbr", "true AS is_known"), "acct_nbr", "left")
-            level = level.where("is_known IS NULL").drop("is_known")
-    levels = spark.read.schema("acct_nbr string, nearest_reported string, hops int").parquet(folder)
-    return levels.select("acct_nbr", "hops", "nearest_reported")
+
+    def levels(start: int, end: int) -> DataFrame:
+        reader = spark.read.schema("acct_nbr string, hops int, nearest_reported string")
+        return reader.parquet(*(f"{folder}/{hops}" for hops in range(max(start, 0), end + 1)))
+
+    def write_level(hops: int, accounts: DataFrame) -> DataFrame:
+        accounts.selectExpr("acct_nbr", f"{hops} AS hops", "nearest_reported").write.parquet(f"{folder}/{hops}")
+        return levels(hops, hops)
+
+    frontier = write_level(0, sources.withColumn("nearest_reported", F.col("acct_nbr")))
+    pairs = pairs.distinct()
+    with staging_scope(spark):
+        for start in count(1, HOPS_BETWEEN_PRUNINGS):
+            pairs = stage(pairs)
+            with _messenger(pairs) as send:
+                for hops in range(start, start + HOPS_BETWEEN_PRUNINGS):
+                    frontier = write_level(hops, _next_level(send(frontier), levels(hops - 2, hops - 1)))
+                    if frontier.isEmpty():
+                        return levels(0, hops)
+            pairs = _filter_ends(pairs, levels(start - 1, hops - 1), "left_anti")
 
 
 def exposure(pairs: DataFrame, reported: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
@@ -134,12 +159,8 @@ def _stars(pairs: DataFrame) -> DataFrame:
 def rings(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group ``suspects`` (``acct_nbr``, ``is_reported``) that are connected through suspects only."""
     with staging_scope(pairs.sparkSession):
-        suspects, among_suspects = stage(suspects), pairs
-        for end in ("low", "high"):
-            at_end = suspects.selectExpr(f"acct_nbr AS {end}")
-            among_suspects = lookup(among_suspects, at_end, [end], "left_semi", keys_from=pairs)
-
-        centres = _stars(among_suspects).selectExpr("high AS acct_nbr", "low AS ring_id")
+        suspects = stage(suspects)
+        centres = _stars(_filter_ends(pairs, suspects, "left_semi")).selectExpr("high AS acct_nbr", "low AS ring_id")
         members = suspects.join(centres, "acct_nbr", "left").withColumn("ring_id", F.coalesce("ring_id", "acct_nbr"))
         members = stage(members)
         sizes = members.groupBy("ring_id").agg(

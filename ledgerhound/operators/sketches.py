@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.numeric import or_zero
@@ -11,14 +11,20 @@ from ledgerhound.schemas import ACCOUNT_MONTH, MONEY
 
 # 2^13 registers: at most 8 KB a sketch and a standard error near 1.2%. Small sets are kept almost exactly.
 REACH_LOG2_REGISTERS = 13
-# Keeps a quantile's rank error near 0.02% of the group.
-QUANTILE_SKETCH_SIZE = 16_384
+# Keeps a quantile's rank error under about 0.04% of the group.
+QUANTILE_SKETCH_SIZE = 8_192
 # A counterparty is a hub from this share of a month's transfers.
 HUB_SHARE = 0.005
-# Counters of the frequent-items sketch; a count is off by at most 3.5 / counters of all rows.
-HUB_COUNTERS = 16_384
+# Counters of the frequent-items sketch; a count is off by under 0.09% of its rows.
+HUB_COUNTERS = 3_072
 # Quantile cuts per class; between two cuts lies about 0.2% of either class.
 BANDS_PER_CLASS = 500
+# With few groups, one task would have to merge the sketches of all input partitions; this many share the work.
+MERGING_TASKS = 64
+
+
+def _merging_task() -> Column:
+    return F.spark_partition_id() % MERGING_TASKS
 
 
 def counterparty_summaries(transactions: DataFrame) -> DataFrame:
@@ -41,31 +47,37 @@ def counterparty_reach(summaries: DataFrame) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile per month and channel. Sketching cents keeps each a real amount."""
+    groups = ["data_month", "channel_code"]
     sketches = (
         transactions.where("tx_amt IS NOT NULL")
-        .groupBy("data_month", "channel_code")
-        .agg(
-            F.count("*").alias("amount_count"),
-            F.expr(f"kll_sketch_agg_bigint(bigint(tx_amt * 100), {QUANTILE_SKETCH_SIZE}) AS sketch"),
-        )
+        .select(*groups, _merging_task().alias("task"), F.expr("bigint(tx_amt * 100) AS cents"))
+        .groupBy(*groups, "task")
+        .agg(F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(*groups)
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("amount_count", F.kll_sketch_get_n_bigint("sketch"))
     )
     cents = F.expr("kll_sketch_get_quantile_bigint(sketch, array(0.5D, 0.9D, 0.99D))")
     amounts = (f"cast(cents[{n}] * 0.01BD AS {MONEY}) AS {name}" for n, name in enumerate(["p50", "p90", "p99"]))
-    return sketches.withColumn("cents", cents).selectExpr("data_month", "channel_code", "amount_count", *amounts)
+    return sketches.withColumn("cents", cents).selectExpr(*groups, "amount_count", *amounts)
 
 
 def heavy_counterparties(transactions: DataFrame) -> DataFrame:
     """The counterparties on at least ``HUB_SHARE`` of a month's transfers, and about how many accounts use each.
 
-    A frequent-items sketch nominates more candidates than can reach that share, and a second scan counts only them.
-    The candidates, 250 a month, are broadcast.
+    A hub reaches that share in at least one part of the month's rows. Each part's frequent-items sketch nominates
+    more values than can do so, and a second scan counts only these candidates, at most 16,000 a month.
     """
     transfers = transactions.where("own_trans_acct IS NOT NULL")
-    nominees = math.ceil(1.25 / HUB_SHARE)
-    months = transfers.groupBy("data_month").agg(
-        F.count("*").alias("month_rows"), F.expr(f"approx_top_k(own_trans_acct, {nominees}, {HUB_COUNTERS}) AS top")
+    nominees = F.expr(f"approx_top_k(own_trans_acct, {math.ceil(1.25 / HUB_SHARE)}, {HUB_COUNTERS})")
+    candidates = (
+        transfers.withColumn("task", _merging_task())
+        .groupBy("data_month", "task")
+        .agg(F.count("*").alias("rows"), nominees["item"].alias("nominees"))
+        .groupBy("data_month")
+        .agg(F.sum("rows").alias("month_rows"), F.flatten(F.collect_list("nominees")).alias("nominees"))
+        .selectExpr("data_month", "month_rows", "explode(array_distinct(nominees)) AS own_trans_acct")
     )
-    candidates = months.selectExpr("data_month", "month_rows", "explode(top.item) AS own_trans_acct")
     accounts = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit(":"), "acct_nbr"), REACH_LOG2_REGISTERS))
     return (
         transfers.join(F.broadcast(candidates), ["data_month", "own_trans_acct"])

@@ -19,11 +19,32 @@ from ledgerhound.schemas import SEED
 SALT = "_salt"
 STRETCH = "_stretch"
 
-SAMPLE_FRACTION = 0.01
-# A key seen less often than this in the sample has too few rows to hold up a task.
-MIN_SAMPLED_ROWS = 20
 # Pieces are smaller than shuffle partitions, so that a partition that draws several stays near the average.
 PIECES_PER_PARTITION = 8
+MAX_STRETCHES = 16_000
+
+# The sample is sized by the pieces that it must tell apart, within these shares of the rows.
+SAMPLE_BYTES_PER_PIECE = 16_384
+MIN_SAMPLE_SHARE, MAX_SAMPLE_SHARE = 0.0001, 0.01
+# A key seen no more often than this in the sample has too few rows to hold up a task.
+MIN_SAMPLED_ROWS = 20
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the size that the optimizer knows for ``frame`` is within the session's broadcast limit."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(frame) <= limit
+
+
+def _quantiles(column: str, parts: int) -> Column:
+    """Aggregate: the values that cut a column into about equally filled parts; null if it has no values."""
+    sketch = f"kll_sketch_agg_double({column}, {max(4 * parts, 1_000)})"
+    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    return F.expr(f"if(count({column}) > 0, kll_sketch_get_quantile_double({sketch}, array({shares})), NULL)")
 
 
 @dataclass(frozen=True)
@@ -43,19 +64,26 @@ class HotKeys:
     def find(cls, frame: DataFrame, keys: Sequence[str], sequence: str | None = None) -> "HotKeys":
         """Sample ``frame`` once. Given a numeric ``sequence`` column, also note its quantiles for ``stretches``."""
         all_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        sample = frame.selectExpr(*keys, f"double({sequence or 'NULL'}) AS _position").sample(SAMPLE_FRACTION, SEED)
+        share = all_pieces * SAMPLE_BYTES_PER_PIECE / max(_estimated_bytes(frame), 1)
+        sample = frame.sample(min(max(share, MIN_SAMPLE_SHARE), MAX_SAMPLE_SHARE), SEED)
+
         # Each row counts for its key, and once more, under no key, for the whole sample.
-        twice = sample.selectExpr(f"stack(2, xxhash64({', '.join(keys)}), NULL, NULL, _position) AS (key, position)")
-        shares = ", ".join(f"{step / all_pieces}D" for step in range(1, all_pieces))
-        cuts = f"percentile_approx(position, array({shares}), {4 * all_pieces})" if sequence else "NULL"
-        counts = twice.groupBy("key").agg(F.count("*").alias("rows"), F.expr(cuts).alias("cuts"))
-        largest = counts.orderBy(F.desc("rows"), "key").limit(all_pieces + 1).collect()
+        own, overall = f"xxhash64({', '.join(keys)}), NULL", f"NULL, double({sequence or 'NULL'})"
+        cuts = _quantiles("position", min(all_pieces, MAX_STRETCHES)) if sequence else F.array()
+        largest = (
+            sample.selectExpr(f"stack(2, {own}, {overall}) AS (key, position)")
+            .groupBy("key")
+            .agg(F.count("*").alias("rows"), cuts.alias("cuts"))
+            .where(F.col("rows") > MIN_SAMPLED_ROWS)
+            .orderBy(F.desc("rows"), "key")
+            .take(all_pieces + 1)
+        )
         if not largest:
             return cls(keys, {}, [])
-        whole, *candidates = largest
+        whole, *frequent = largest
         piece_rows = whole.rows / all_pieces
-        hot = (row for row in candidates if row.rows > max(piece_rows, MIN_SAMPLED_ROWS))
-        return cls(keys, {row.key: math.ceil(row.rows / piece_rows) for row in hot}, whole.cuts or [])
+        pieces = {row.key: math.ceil(row.rows / piece_rows) for row in frequent if row.rows > piece_rows}
+        return cls(keys, pieces, whole.cuts)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -92,12 +120,6 @@ class HotKeys:
         return Bucketizer(splits=splits, inputCol="_position", outputCol=STRETCH).transform(positions).drop("_position")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the size that the optimizer knows for ``frame`` is within the session's broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -33,9 +33,14 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self._result_path(name), mode="overwrite")
+    @property
+    def model_dir(self) -> str:
+        """Where training saves its bundle, and where later jobs with the same output look for one."""
+        return self.path("model")
+
+    def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a whole Parquet table and return it as stored."""
+        rows.write.parquet(self._result_path(name), mode="overwrite", partitionBy=partition_by)
         return self._stored(name, rows)
 
     def write_months(self, name: str, rows: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:

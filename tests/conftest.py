@@ -6,7 +6,7 @@ import pytest
 from ledgerhound.jobs.training import train_fraud_model
 from ledgerhound.session import build_session
 from tests import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,9 +46,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths of large data on small data: nothing is broadcast and no partitions are merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

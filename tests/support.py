@@ -26,6 +26,9 @@ ARROW_TYPES = {
 }
 COLUMNS = {**TABLES, "answer_sheet": {"acct_nbr": "string", "y": "string", "remark": "string"}}
 
+# Makes small data take the paths of large data: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def write_rows(path, table, rows):
     """Write dicts as a Parquet file in the layout of an input table; columns that a dict lacks are null."""

@@ -143,8 +143,9 @@ def test_only_the_trees_of_a_bundle_are_required(spark, trained, sample_dir, tmp
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_scoring_ranks_and_exports_every_month(spark, trained, sample_dir, tmp_path):
-    scored = scoring.score_accounts(spark, sample_dir, tmp_path, trained.model_dir).collect()
+def test_scoring_with_the_model_in_the_output_ranks_and_exports_every_month(spark, trained, sample_dir, tmp_path):
+    shutil.copytree(trained.model_dir, tmp_path / "model")
+    scored = scoring.score_accounts(spark, sample_dir, tmp_path, tree_budget=1).collect()
     assert len(scored) == len({(row["data_month"], row["acct_nbr"]) for row in table_rows(sample_dir, "bank_txns")})
     in_training = {row.acct_nbr: row.raw_prob for row in scored if row.data_month == 202412}
     assert in_training == {row.acct_nbr: row.fraud_prob for row in trained.accounts}
