@@ -40,8 +40,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table in the shared folder.
+def stage(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once, into a Parquet table in the shared folder, and read it in its own or another session.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size. Loops need
     that: a checkpoint inherits its size estimate, which every join multiplies.
@@ -49,7 +49,7 @@ def stage(frame: DataFrame) -> DataFrame:
     path = new_folder(frame.sparkSession, "staged")
     frame.write.parquet(path)
     _staged_in_scope.get([]).append(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return (session or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

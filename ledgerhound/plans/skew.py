@@ -56,7 +56,7 @@ class HotKeys:
     by hash; a collision merely splits a key that did not need it.
     """
 
-    keys: Sequence[str]
+    hash_sql: str
     pieces_by_hash: dict[int, int]
     sequence_cuts: Sequence[float]
 
@@ -67,8 +67,11 @@ class HotKeys:
         share = all_pieces * SAMPLE_BYTES_PER_PIECE / max(_estimated_bytes(frame), 1)
         sample = frame.sample(min(max(share, MIN_SAMPLE_SHARE), MAX_SAMPLE_SHARE), SEED)
 
+        # The casts give the same hash on the other side of a join, where the keys may be of a wider type.
+        typed_keys = (f"try_cast({name} AS {kind})" for name, kind in frame.select(*keys).dtypes)
+        hash_sql = f"xxhash64({', '.join(typed_keys)})"
         # Each row counts for its key, and once more, under no key, for the whole sample.
-        own, overall = f"xxhash64({', '.join(keys)}), NULL", f"NULL, double({sequence or 'NULL'})"
+        own, overall = f"{hash_sql}, NULL", f"NULL, double({sequence or 'NULL'})"
         cuts = _quantiles("position", min(all_pieces, MAX_STRETCHES)) if sequence else F.array()
         largest = (
             sample.selectExpr(f"stack(2, {own}, {overall}) AS (key, position)")
@@ -79,11 +82,11 @@ class HotKeys:
             .take(all_pieces + 1)
         )
         if not largest:
-            return cls(keys, {}, [])
+            return cls(hash_sql, {}, [])
         whole, *frequent = largest
         piece_rows = whole.rows / all_pieces
         pieces = {row.key: math.ceil(row.rows / piece_rows) for row in frequent if row.rows > piece_rows}
-        return cls(keys, pieces, whole.cuts)
+        return cls(hash_sql, pieces, whole.cuts)
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -91,14 +94,14 @@ class HotKeys:
     def is_hot(self) -> Column:
         if not self:
             return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
+        return F.expr(f"{self.hash_sql} IN ({', '.join(f'{key}L' for key in self.pieces_by_hash)})")
 
     def pieces(self) -> Column:
         """The number of pieces of each row's key; 1 unless it is hot."""
         if not self:
             return F.lit(1)
         entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces_by_hash.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{self.hash_sql}]")).otherwise(1)
 
     def salt(self, frame: DataFrame, spread: Column | str) -> DataFrame:
         """Assign each row to one piece of its key, by a column that varies within the key."""

@@ -15,8 +15,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """The given columns of a table, by default all declared ones. Fails naming those that are missing."""
-    return require_columns(spark.read.parquet(table_path(data_dir, name)), columns or TABLES[name], name)
+    """The given columns of a table, by default all, in their declared types. Fails naming those that are missing."""
+    types = TABLES[name]
+    rows = require_columns(spark.read.parquet(table_path(data_dir, name)), columns or types, name)
+    casts = {column: rows[column].cast(types[column]) for column, kind in rows.dtypes if kind != types[column]}
+    return rows.withColumns(casts) if casts else rows
 
 
 def read_answer_sheet(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:

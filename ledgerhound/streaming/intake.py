@@ -10,13 +10,12 @@ from ledgerhound.functions.numeric import or_zero
 from ledgerhound.jobs.ingestion import FILE_COLUMNS
 from ledgerhound.operators import responses
 from ledgerhound.plans.execution import run_together
-from ledgerhound.plans.lineage import materialize
 from ledgerhound.settings import load_threshold
 from ledgerhound.sources import csv_deliveries
 from ledgerhound.sources.live_table import LiveTable
 from ledgerhound.sources.sinks import Output
 from ledgerhound.sources.tables import read_table
-from ledgerhound.streaming.runner import CATCH_UP, Pace, run_appends, run_updates, watch_table
+from ledgerhound.streaming.runner import CATCH_UP, Pace, first_sightings, run_appends, run_updates, watch_table
 
 # The daily figures on replies, and the value of one reply that each sums.
 _REPLY_FIGURES = {
@@ -45,7 +44,7 @@ def stream_csv_intake(
         def append(name: str, rows: DataFrame) -> None:
             LiveTable(spark, output.path(f"intake/{name}"), rows.schema).commit(batch, rows)
 
-        chunks = materialize(csv_deliveries.split_files(delivered))
+        chunks = csv_deliveries.stored_chunks(delivered)
         destinations = {
             **{kind: csv_deliveries.typed_records(chunks, [kind]) for kind in csv_deliveries.LAYOUTS},
             "other": csv_deliveries.untyped_records(chunks),
@@ -114,7 +113,7 @@ def stream_response_summary(
     """
     output = Output(spark, output_dir)
     replies = watch_table(spark, data_dir, "llm_responses", ["response_id", "received_at", "body"], pace)
-    new_analyses = responses.analyse(replies.dropDuplicates(["response_id"]))
+    new_analyses = responses.analyse(first_sightings(replies, ["response_id"]))
     stored_form = responses.nest_sentiment(new_analyses).schema
     analyses = LiveTable(spark, output.path("reply_analyses"), stored_form, file_format="json")
     keys = ["received_day", "category"]

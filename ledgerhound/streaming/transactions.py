@@ -17,7 +17,7 @@ from ledgerhound.schemas import ACCOUNT_MONTH, MONEY_TOTAL, TRANSACTIONS, ddl
 from ledgerhound.settings import DEFAULT_SETTINGS
 from ledgerhound.sources.live_table import LiveTable
 from ledgerhound.sources.sinks import Output
-from ledgerhound.streaming.runner import CATCH_UP, Pace, run_appends, run_updates, watch_table
+from ledgerhound.streaming.runner import CATCH_UP, Pace, first_sightings, run_appends, run_updates, watch_table
 
 _BEHAVIOUR = ["tx_time", "tx_amt", "pb_bal", "own_trans_acct", "channel_code", *SHARING_INPUTS]
 
@@ -53,10 +53,10 @@ def stream_account_totals(
     """Keep each account's month-to-date totals current in ``account_totals``."""
     transactions = watch_table(spark, data_dir, "bank_txns", [*ACCOUNT_MONTH, *_BEHAVIOUR], pace)
     # Each counterparty is a state row of its own that reports its first sighting, so a hub builds no large set.
-    first_sightings = transactions.selectExpr(*ACCOUNT_MONTH, "own_trans_acct AS new_counterparty").dropna().distinct()
+    pairs = transactions.selectExpr(*ACCOUNT_MONTH, "own_trans_acct AS new_counterparty").dropna()
     totals = (
         transactions.drop("own_trans_acct")
-        .unionByName(first_sightings, allowMissingColumns=True)
+        .unionByName(first_sightings(pairs, pairs.columns), allowMissingColumns=True)
         .groupBy(*ACCOUNT_MONTH)
         .agg(
             F.count_if(F.isnull("new_counterparty")).alias("tx_count"),

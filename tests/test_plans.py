@@ -29,7 +29,7 @@ def facts(spark):
 
 @pytest.fixture
 def dimension(spark):
-    return spark.range(0, 5000, 2).selectExpr("id AS key", "id * 10 AS value")
+    return spark.range(0, 5000, 2).selectExpr("int(id) AS key", "id * 10 AS value")
 
 
 @pytest.mark.usefixtures("as_if_large")
