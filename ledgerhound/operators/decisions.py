@@ -14,7 +14,7 @@ from ledgerhound.operators.evaluation import with_truth
 from ledgerhound.operators.lists import accepted_rows
 from ledgerhound.operators.prepare import with_label
 from ledgerhound.plans.ordering import ranked
-from ledgerhound.plans.skew import lookup
+from ledgerhound.plans.skew import fits_broadcast, lookup
 from ledgerhound.schemas import quoted
 from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 
@@ -88,15 +88,13 @@ def case_list(
 ) -> DataFrame:
     """Each high-risk account with its activity over all months and its latest known owner."""
     wanted = high_risk.select("acct_nbr")
-    activity = (
-        lookup(transactions, wanted, ["acct_nbr"], "left_semi")
-        .groupBy("acct_nbr")
-        .agg(
-            F.count("*").alias("tx_count"),
-            F.count_if(settings.is_night()).alias("night_count"),
-            money_total("tx_amt").alias("total_amount"),
-            F.max("tx_date").alias("last_tx_date"),
-        )
+    if fits_broadcast(wanted):
+        transactions = transactions.join(F.broadcast(wanted), "acct_nbr", "left_semi")
+    activity = transactions.groupBy("acct_nbr").agg(
+        F.count("*").alias("tx_count"),
+        F.count_if(settings.is_night()).alias("night_count"),
+        money_total("tx_amt").alias("total_amount"),
+        F.max("tx_date").alias("last_tx_date"),
     )
     listings = (
         accepted_rows(account_list, "acct_nbr")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.plans.lineage import materialize, new_folder, stage, staging_scope
-from ledgerhound.plans.skew import SALT, HotKeys, lookup
+from ledgerhound.plans.skew import SALT, HotKeys, fits_broadcast, lookup
 
 DAMPING = 0.85
 PROPAGATION_STEPS = 10
@@ -160,6 +160,8 @@ def rings(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group ``suspects`` (``acct_nbr``, ``is_reported``) that are connected through suspects only."""
     with staging_scope(pairs.sparkSession):
         suspects = stage(suspects)
+        # If picking out the suspects' transfers takes a shuffle, repeats are dropped before it.
+        pairs = pairs if fits_broadcast(suspects) else stage(pairs.distinct())
         centres = _stars(_filter_ends(pairs, suspects, "left_semi")).selectExpr("high AS acct_nbr", "low AS ring_id")
         members = suspects.join(centres, "acct_nbr", "left").withColumn("ring_id", F.coalesce("ring_id", "acct_nbr"))
         members = stage(members)

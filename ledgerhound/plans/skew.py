@@ -128,20 +128,20 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    spread: Column | str | None = None,
+    spread: str | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key.
 
-    A dimension within the broadcast limit is broadcast. Beyond it, hot keys are salted by ``spread``
-    (default: the input partition) and their dimension rows repeated. ``how`` is a join type that is driven
-    by the facts: left, inner, left_semi or left_anti. ``keys_from`` names a frame with the same keys that
-    is cheaper to sample than ``facts``.
+    A dimension within the broadcast limit is broadcast. Beyond it, the dimension rows of hot keys are repeated
+    and their facts salted: by the column ``spread``, or else by the whole row and its partition, never at random,
+    so that a retried task sends every row the same way. ``how`` is left, inner, left_semi or left_anti.
+    ``keys_from`` is a frame with the same keys that is cheaper to sample than ``facts``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     hot = HotKeys.find(facts if keys_from is None else keys_from, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)
-    salted = hot.salt(facts, F.spark_partition_id() if spread is None else spread)
+    salted = hot.salt(facts, spread or F.hash("*", F.spark_partition_id()))
     return salted.join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
