@@ -69,6 +69,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="by default, batches are limited by size")
         command.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    elif kind is bool:
+        command.add_argument(_flag(parameter.name), action="store_true")
     elif parameter.name == "ask":
         about = "JSON file with the model's url and, as needed, headers and request_fields"
         command.add_argument("--endpoint", dest="ask", type=_chat_endpoint, required=True, help=about)

@@ -6,7 +6,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.jobs.inputs import feature_table, labelled_features, read_watchlist
@@ -38,8 +38,14 @@ def _split_examples(spark: SparkSession, data_dir: str, month: int) -> DataFrame
     return stratified_split(labelled_features(spark, data_dir, month), "acct_nbr")
 
 
-def _report_correlations(labelled: DataFrame) -> list[Row]:
-    correlations = sorted(diagnostics.label_correlations(labelled).collect(), key=lambda row: row.corr_rank)
+def _row_examples(labelled: DataFrame, split_rows: DataFrame) -> DataFrame:
+    """One example per account and split that it has transactions in, weighing as much as those transactions."""
+    counts = split_rows.groupBy("acct_nbr", "split").agg(F.count("*").alias("tx_count"))
+    return materialize(labelled.drop("tx_count").join(counts, "acct_nbr"))
+
+
+def _report_correlations(labelled: DataFrame) -> list[diagnostics.Correlation]:
+    correlations = diagnostics.label_correlations(labelled)
     strongest = {row.feature: row.correlation for row in correlations[:STRONGEST_CORRELATIONS]}
     log.info("Strongest correlations with the label: %s", strongest)
     for row in correlations:
@@ -49,11 +55,10 @@ def _report_correlations(labelled: DataFrame) -> list[Row]:
 
 
 def train_and_report(
-    labelled: DataFrame, output: Output, params: BoostingParams, settings: FeatureSettings = DEFAULT_SETTINGS
-) -> tuple[DataFrame, Training]:
-    """Split, train, save the bundle and write ``training_report.json``. Returns the split examples and the training."""
+    labelled: DataFrame, examples: DataFrame, output: Output, params: BoostingParams, settings: FeatureSettings
+) -> Training:
+    """Train on a split of labelled features, test the model, save its bundle and write ``training_report.json``."""
     spark = output.spark
-    examples = stratified_split(labelled, "acct_nbr", params.seed)
     training, shares, correlations = run_together(
         spark, lambda: train(examples, params), class_shares(labelled).collect, lambda: _report_correlations(labelled)
     )
@@ -73,8 +78,8 @@ def train_and_report(
     }
     for subject, figures in report.items():
         log.info("Training result, %s: %s", subject, figures)
-    output.write_report("training_report", {**report, "label_correlations": [row.asDict() for row in correlations]})
-    return examples, training
+    output.write_report("training_report", {**report, "label_correlations": [row._asdict() for row in correlations]})
+    return training
 
 
 def train_fraud_model(
@@ -84,13 +89,22 @@ def train_fraud_model(
     train_month: int = TRAIN_MONTH,
     tree_budget: int = QUICK_TREE_BUDGET,
     settings: FeatureSettings = DEFAULT_SETTINGS,
+    split_by_row: bool = False,
+    flag_boundary: bool = False,
 ) -> DataFrame:
     """Train the class-weighted classifier, tune its threshold for F1, test it, and save it as ``model``.
 
     Writes ``training_report.json`` and returns every account of the training month with its split and probability.
+    ``split_by_row`` splits transactions instead of accounts, which flatters the test results. ``flag_boundary``
+    saves a threshold just under the tuned score, so that accounts with exactly that score are flagged too.
     """
     labelled = labelled_features(spark, data_dir, train_month, settings)
-    examples, training = train_and_report(labelled, Output(spark, output_dir), BoostingParams(tree_budget), settings)
+    if split_by_row:
+        examples = _row_examples(labelled, stratified_row_split(spark, data_dir, train_month))
+    else:
+        examples = stratified_split(labelled, "acct_nbr")
+    params = BoostingParams(tree_budget, flag_boundary=flag_boundary)
+    training = train_and_report(labelled, examples, Output(spark, output_dir), params, settings)
     return training.model.score(examples).select(
         "acct_nbr", "tx_count", "is_fraud", "split", "fraud_prob", F.lit(training.threshold).alias("threshold")
     )
@@ -194,11 +208,9 @@ def split_leakage_comparison(
         lambda: labelled_features(spark, data_dir, train_month),
         lambda: stratified_row_split(spark, data_dir, train_month),
     )
-    row_counts = rows.groupBy("acct_nbr", "split").agg(F.count("*").alias("tx_count"))
-    row_examples = labelled.drop("tx_count").join(row_counts, "acct_nbr")
     by_row, by_account = run_together(
         spark,
-        lambda: experiments.split_results(materialize(row_examples), params),
+        lambda: experiments.split_results(_row_examples(labelled, rows), params),
         lambda: experiments.split_results(stratified_split(labelled, "acct_nbr"), params),
     )
     schema = """split_unit string, total_rows bigint, test_rows bigint, leaked_rows bigint,

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.operators.features import FEATURE_NAMES
+from ledgerhound.operators.features import FEATURE_NAMES, feature_array
 from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.plans.lineage import materialize
 from ledgerhound.schemas import SEED, require_columns
@@ -33,11 +33,13 @@ class BoostingParams:
     # MLlib does not shrink leaf values, so without this floor one busy account would get a leaf to itself.
     min_leaf_accounts: int = 10
     seed: int = SEED
+    # Thresholds are tuned by flagging scores at or above them but applied strictly; this closes that gap.
+    flag_boundary: bool = False
 
 
 def _with_vector(features: DataFrame) -> DataFrame:
     require_columns(features, FEATURE_NAMES, "the feature table")
-    return features.withColumn("features", array_to_vector(F.expr(f"array({', '.join(FEATURE_NAMES)})")))
+    return features.withColumn("features", array_to_vector(feature_array()))
 
 
 class FraudModel:

@@ -5,6 +5,7 @@ example by ``tx_count``, which makes them figures over transactions.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.numeric import SCORE_PLACES
 from ledgerhound.model.classifier import BoostingParams, FraudModel, fit_trees, training_set
 from ledgerhound.operators import curves
 from ledgerhound.operators.distribution import STATISTICS, describe_scores
@@ -45,7 +47,9 @@ class Training:
 
     @property
     def threshold(self) -> float:
-        return self.best.threshold
+        """The tuned score or, to flag that too, the largest number under both its raw and its published value."""
+        tuned = self.best.threshold
+        return math.nextafter(min(tuned, round(tuned, SCORE_PLACES)), -1) if self.params.flag_boundary else tuned
 
 
 def best_check(curve: Sequence[Check]) -> Check:

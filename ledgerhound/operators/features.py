@@ -256,6 +256,11 @@ def compare_settings(transactions: DataFrame, settings_by_name: dict[str, Featur
     return accounts.select(*ACCOUNT_MONTH, F.inline("variants")).select("settings", *ACCOUNT_MONTH, "values.*")
 
 
-def feature_values(features: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per input row and feature: the ``keep`` columns, ``feature`` and ``value``."""
-    return features.unpivot(keep, FEATURE_NAMES, "feature", "value")
+def feature_array() -> Column:
+    """A feature row's values as doubles, in the order of ``FEATURE_NAMES``."""
+    return F.expr(f"array({', '.join(FEATURE_NAMES)})")
+
+
+def feature_name(number: str) -> Column:
+    """The name of the feature at a 0-based place of the ``feature_array``."""
+    return F.expr(f"array{tuple(FEATURE_NAMES)}[{number}] AS feature")

@@ -45,6 +45,17 @@ def auc(rows):
     return pairwise_auc([(row.fraud_prob, row.is_fraud, 1) for row in rows])
 
 
+def best_f1_score(rows):
+    def f1(threshold):
+        flagged = [row for row in rows if row.fraud_prob >= threshold]
+        hits = sum(row.tx_count * row.is_fraud for row in flagged)
+        precision = hits / sum(row.tx_count for row in flagged)
+        recall = hits / sum(row.tx_count * row.is_fraud for row in rows)
+        return 2 * precision * recall / (precision + recall + 1e-8)
+
+    return max(sorted(row.fraud_prob for row in rows), key=f1)
+
+
 def test_the_model_finds_fraud_among_accounts_it_never_saw(trained, sample_dir):
     counts = Counter(row["acct_nbr"] for row in table_rows(sample_dir, "bank_txns") if row["data_month"] == 202412)
     assert sorted(row[:2] for row in trained.accounts) == sorted(counts.items())
@@ -53,15 +64,7 @@ def test_the_model_finds_fraud_among_accounts_it_never_saw(trained, sample_dir):
 
 def test_the_threshold_has_the_best_validation_f1(trained):
     validation = [row for row in trained.accounts if row.split == "validation"]
-
-    def f1(threshold):
-        flagged = [row for row in validation if row.fraud_prob >= threshold]
-        hits = sum(row.tx_count * row.is_fraud for row in flagged)
-        precision = hits / sum(row.tx_count for row in flagged)
-        recall = hits / sum(row.tx_count * row.is_fraud for row in validation)
-        return 2 * precision * recall / (precision + recall + 1e-8)
-
-    assert {row.threshold for row in trained.accounts} == {max(sorted(row.fraud_prob for row in validation), key=f1)}
+    assert {row.threshold for row in trained.accounts} == {best_f1_score(validation)}
 
 
 def test_the_training_report_describes_the_test_transactions(trained):
@@ -105,12 +108,21 @@ def test_test_accounts_have_no_say(examples):
 @pytest.mark.parametrize("accounts", [2, 60])
 def test_one_label_or_no_validation_is_tolerated(spark, labelled, tmp_path, accounts):
     few = labelled.where("is_fraud = 0").orderBy("acct_nbr").limit(accounts)
-    _, result = training.train_and_report(few, Output(spark, tmp_path), STUMPS)
+    split = stratified_split(few, "acct_nbr")
+    result = training.train_and_report(few, split, Output(spark, tmp_path), STUMPS, FeatureSettings())
     assert {check.validation_auc for check in result.curve} == {None}
     assert result.model.size == 1
     assert {share for _, share in result.model.importances()} == {0}
 
 
+def test_training_by_row_with_the_boundary_flagged(spark, tiny_dir):
+    rows = training.train_fraud_model(spark, tiny_dir, tree_budget=3, split_by_row=True, flag_boundary=True).collect()
+    transactions = training.stratified_row_split(spark, tiny_dir).select("acct_nbr", "split").collect()
+    assert {(row.acct_nbr, row.split): row.tx_count for row in rows} == Counter(transactions)
+    tuned = best_f1_score([row for row in rows if row.split == "validation"])
+    assert 0 < min(tuned, round(tuned, 4)) - rows[0].threshold < 1e-12
+
+
 def test_training_needs_accounts(examples):
     with pytest.raises(ValueError, match="no labelled accounts"):
         train(examples.limit(0), STUMPS)
