@@ -73,7 +73,8 @@ def top_per_month(accounts: DataFrame, score: str, count: int = TOP_ACCOUNTS) ->
 
 def mark_sheet(sheet: DataFrame, risk: DataFrame, threshold: float) -> DataFrame:
     """Every sheet row with ``y`` set afresh and its account's ``fraud_prob``; the other columns pass through."""
-    scored = lookup(sheet.drop("fraud_prob"), risk.select("acct_nbr", "fraud_prob"), ["acct_nbr"])
+    sheet = sheet.withColumnRenamed("Y", "y").drop("fraud_prob")
+    scored = lookup(sheet, risk.select("acct_nbr", "fraud_prob"), ["acct_nbr"])
     columns = dict.fromkeys([*sheet.columns, "y", "fraud_prob"])
     return scored.withColumn("y", mark(threshold)).selectExpr(*map(quoted, columns))
 

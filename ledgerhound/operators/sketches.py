@@ -27,13 +27,21 @@ def _merging_task() -> Column:
     return F.spark_partition_id() % MERGING_TASKS
 
 
+def _distinct_sketch(column: str) -> Column:
+    """Aggregate: a HyperLogLog sketch. It would ignore empty text, so every value gets a prefix."""
+    return F.hll_sketch_agg(F.concat(F.lit(":"), column), REACH_LOG2_REGISTERS)
+
+
+def _distinct_estimate(sketch: Column) -> Column:
+    """A merged sketch is estimated from its registers alone, so merging it with itself makes row order irrelevant."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def counterparty_summaries(transactions: DataFrame) -> DataFrame:
     """Per month and account: its number of transfers and a HyperLogLog sketch of their counterparties."""
-    # The sketch ignores empty text, which is a counterparty like any other, so every value gets a prefix.
-    value = F.concat(F.lit(":"), "own_trans_acct")
     return transactions.groupBy(*ACCOUNT_MONTH).agg(
         F.count("own_trans_acct").alias("total_transactions"),
-        F.hll_sketch_agg(value, REACH_LOG2_REGISTERS).alias("counterparties"),
+        _distinct_sketch("own_trans_acct").alias("counterparties"),
     )
 
 
@@ -41,7 +49,7 @@ def counterparty_reach(summaries: DataFrame) -> DataFrame:
     """Each account's estimated distinct counterparties over all the given monthly summaries."""
     return summaries.groupBy("acct_nbr").agg(
         F.sum("total_transactions").alias("total_transactions"),
-        F.hll_sketch_estimate(F.hll_union_agg("counterparties")).alias("approx_counterparties"),
+        _distinct_estimate(F.hll_union_agg("counterparties")).alias("approx_counterparties"),
     )
 
 
@@ -78,7 +86,7 @@ def heavy_counterparties(transactions: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("month_rows"), F.flatten(F.collect_list("nominees")).alias("nominees"))
         .selectExpr("data_month", "month_rows", "explode(array_distinct(nominees)) AS own_trans_acct")
     )
-    accounts = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit(":"), "acct_nbr"), REACH_LOG2_REGISTERS))
+    accounts = _distinct_estimate(_distinct_sketch("acct_nbr"))
     return (
         transfers.join(F.broadcast(candidates), ["data_month", "own_trans_acct"])
         .groupBy("data_month", "own_trans_acct", "month_rows")

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.plans.lineage import materialize
 from ledgerhound.schemas import quoted
 
@@ -46,7 +45,7 @@ def running_totals(
     range_sums = rows.groupBy(*part).agg(*(F.sum(name).alias(name) for name in amounts))
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.repartitionById(shuffle_partitions(frame.sparkSession), _RANGE)
+        rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), _RANGE)
         .withColumns({f"{name}_within": F.sum(name).over(within) for name in amounts})
         .join(_offsets(range_sums, amounts, groups), part)
         .selectExpr(

@@ -1,8 +1,10 @@
+import json
+
 import pytest
 
 from ledgerhound import cli
 from ledgerhound.settings import FeatureSettings
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, csv_parts
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -37,3 +39,22 @@ def test_the_test_month_can_be_switched_off():
 
 def test_a_failed_job_ends_with_a_failure_status(tmp_path):
     assert cli.main(["fraud_detection_run", "--data-dir", str(tmp_path)]) == 1
+
+
+def test_from_csv_files_to_a_report_and_a_marked_sheet(tmp_path):
+    contents = {
+        "saved_risk": ",fraud_prob,is_fraud_predicted\nA1,0.9,0\nA2,3.0E-04,1\n",
+        "watchlist": "CUST_ID,ACCT_NBR,DATA_DT\nC1,A1,20060\nC3,A3,20061\n",
+        "answer_sheet": "ACCT_NBR,Y,分行.名稱\nA1,,台北\nA2,Y,台中\n",
+    }
+    for table, content in contents.items():
+        path = tmp_path / f"{table}.csv"
+        path.write_text(content, "big5")
+        assert cli.main(["load_extract", "--csv-path", str(path), "--table", table, "--output-dir", str(tmp_path)]) == 0
+    for job in ("evaluation_report", "mark_answer_sheet"):
+        assert cli.main([job, "--data-dir", str(tmp_path), "--output-dir", str(tmp_path)]) == 0
+
+    report = json.loads((tmp_path / "evaluation_results.json").read_text("utf-8"))
+    assert list(report["confusion_matrix"].values()) == [1, 0, 1, 1]
+    marked = [{"ACCT_NBR": "A1", "Y": "Y", "分行.名稱": "台北"}, {"ACCT_NBR": "A2", "Y": "", "分行.名稱": "台中"}]
+    assert csv_parts(tmp_path / "answer_sheet_predicted") == marked

@@ -57,6 +57,16 @@ def test_counterparty_reach(spark, data_dir):
         assert estimate == pytest.approx(len(set(exact[account,])), rel=0.05)
 
 
+def test_reach_ignores_repeats_and_row_order(spark, tmp_path):
+    rows = [{"data_month": 202412, "acct_nbr": f"A{n % 7 % 4}", "own_trans_acct": f"X{n}"} for n in range(30_000)]
+    results = [
+        estimates.approx_counterparty_reach(spark, write_tables(tmp_path / name, bank_txns=delivered))
+        for name, delivered in {"once": rows, "twice": rows[::-1] + rows}.items()
+    ]
+    once, twice = (dict(result.drop("total_transactions").collect()) for result in results)
+    assert once == twice
+
+
 def test_reach_combines_stored_months_without_their_transactions(spark, tmp_path):
     for month, counterparties in {202412: ["", "X", "X"], 202501: ["X", "Y", None]}.items():
         rows = [{"data_month": month, "acct_nbr": "A", "own_trans_acct": name} for name in counterparties]
