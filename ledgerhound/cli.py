@@ -97,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     name, result_path = options.pop("job"), options.pop("result")
     if "night_hours" in options:
-        options["settings"] = FeatureSettings.of({name: options.pop(name) for name in asdict(DEFAULT_SETTINGS)})
+        options["settings"] = FeatureSettings.of({key: options.pop(key) for key in asdict(DEFAULT_SETTINGS)})
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 

@@ -246,7 +246,7 @@ def build_features(
 
 
 def compare_settings(transactions: DataFrame, settings_by_name: dict[str, FeatureSettings]) -> DataFrame:
-    """The four features that depend on the settings, under each of the given settings, in one pass."""
+    """The night and risky-channel features under each of the given settings, in one pass."""
     variants = []
     for name, settings in settings_by_name.items():
         aggregates = _night_use(settings) | _risky_channel_use(settings)

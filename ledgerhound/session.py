@@ -23,5 +23,5 @@ SETTINGS = {
 
 
 def build_session(app_name: str = "ledgerhound", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and the shared checkpoint folder come from ``spark-submit``."""
+    """Start or join a session with ``SETTINGS``. All else, such as master and memory, comes from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

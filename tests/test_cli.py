@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,11 @@ def test_every_job_has_help(capsys):
         assert ("--csv-path" if name in CSV_JOBS else "--data-dir") in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in cli.JOBS if f"- `{name}`: " not in documented] == []
+
+
 def test_options_reach_the_job(spark, tiny_dir, tmp_path):
     arguments = ["--data-dir", tiny_dir, "--output-dir", str(tmp_path), "--night-hours", "1", "2", "--risky-channels"]
     assert cli.main(["features_from_saved_settings", *arguments]) == 0
