@@ -70,3 +70,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value, ensure_ascii=False, indent=2) + "\n")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder to a path that does not exist yet."""
+    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+    file_util.copy(*locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration())

@@ -146,6 +146,15 @@ def test_a_bundle_replaces_an_older_one_and_scores_identically(spark, examples,
     assert scores_of(bundle.model, examples) == scores_of(result.model, examples)
 
 
+def test_the_round_trip_check_finds_equal_scores_and_the_fallback_threshold(spark, tiny_dir):
+    rows = scoring.model_bundle_roundtrip(spark, tiny_dir, tree_budget=3).collect()
+    assert all(row.prob_trained == row.prob_loaded for row in rows)
+    assert {row[4:] for row in rows} == {(rows[0].threshold_trained, rows[0].threshold_trained, 0.5, 0.5)}
+    fraud = reported(tiny_dir)
+    month = [row for row in rows if row.data_month == 202412]
+    assert pairwise_auc([(row.prob_loaded, row.acct_nbr in fraud, 1) for row in month]) > 0.75
+
+
 def test_only_the_trees_of_a_bundle_are_required(spark, trained, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         scoring.score_accounts(spark, sample_dir, model_dir=str(tmp_path))
