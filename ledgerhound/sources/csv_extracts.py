@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.fields import parse_field
 from ledgerhound.plans.execution import ship_with_tasks
 from ledgerhound.plans.lineage import materialize
-from ledgerhound.plans.ordering import ranked
+from ledgerhound.plans.ordering import ranked, running_totals
 from ledgerhound.schemas import MissingColumnsError
 from ledgerhound.sources.csv_deliveries import ENCODINGS, decodes
 
@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 # Sorts records as they stand in the files, and the files by name.
 FILE_ORDER = "_file_order"
 
+# A file that Spark would cut into more splits than this is too large to leave to one task.
+MAX_SPLITS_PER_TASK = 4
+
 _UTF8, *_LEGACY_ENCODINGS = ENCODINGS
 
 
@@ -35,12 +38,23 @@ class FileLayout(NamedTuple):
     encoding: str
     header: tuple[str, ...]
     has_line_breaks_in_fields: bool
+    is_large: bool
 
 
 def _as_patterns(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
 
 
+def _file_order() -> Column:
+    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+    return F.expr(position).alias(FILE_ORDER)
+
+
+def _has_unpaired_quote() -> Column:
+    """Whether a line opens or closes a record that spans several lines."""
+    return F.expr("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+
+
 def _legacy_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     """The first legacy encoding that fits every line of each file. No character of theirs holds a line break byte."""
 
@@ -72,19 +86,20 @@ def file_layouts(spark: SparkSession, path: str) -> dict[FileLayout, list[str]]:
             F.expr("min_by(binary(value), line) FILTER (WHERE file_block_start = 0)"),
             # With a set among the aggregates, Spark keeps the header in a hash table instead of sorting all lines.
             F.array_min(F.collect_set(F.is_valid_utf8("value"))),
-            F.expr("""any(contains(value, '"') AND regexp_count(value, '"') % 2 = 1)"""),
+            F.some(_has_unpaired_quote()),
+            F.size(F.collect_set("file_block_start")) > MAX_SPLITS_PER_TASK,
         )
         .collect()
     )
-    others = [file for file, _, is_utf8, _ in found if not is_utf8]
+    others = [file for file, _, is_utf8, *_ in found if not is_utf8]
     encodings = _legacy_encodings(spark, others) if others else {}
 
     layouts = defaultdict(list)
-    for file, header, _, has_open_quote in sorted(found):
+    for file, header, _, has_open_quote, is_large in sorted(found):
         encoding = encodings.get(file, _UTF8)
         titles = bytes(header or b"").decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
         header_names = tuple(name.strip() for name in next(csv.reader([titles])))
-        layouts[FileLayout(encoding, header_names, has_open_quote)].append(file)
+        layouts[FileLayout(encoding, header_names, has_open_quote, is_large)].append(file)
     return layouts
 
 
@@ -98,6 +113,45 @@ def _recode(field: Column, encoding: str) -> Column:
     return recode(field)
 
 
+def _whole_records(spark: SparkSession, patterns: list[str], charset: str) -> DataFrame:
+    """The text of each record after the header, from files that are read in splits although records span lines.
+
+    Such a record runs from one line with an unpaired quote to the next, so counting those lines identifies it.
+    """
+    lines = spark.read.text(patterns, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.decode(F.col("value").cast("binary"), charset).alias("text"),
+        _has_unpaired_quote().cast("int").alias("quotes"),
+        F.expr("int(binary(value) NOT IN (X'', X'0D', X'EFBBBF', X'EFBBBF0D')) AS filled"),
+        _file_order(),
+    )
+    counted = running_totals(materialize(lines), [FILE_ORDER], ["quotes", "filled"], ["file"])
+    counted = counted.where("filled_so_far > 1")
+    is_fragment = F.expr("quotes = 1 OR quotes_so_far % 2 = 1")
+    in_order = F.sort_array(F.collect_list(F.struct(FILE_ORDER, "text")))["text"]
+    joined = (
+        counted.where(is_fragment)
+        .groupBy("file", F.expr("(quotes_so_far + 1) div 2"))
+        .agg(F.min(FILE_ORDER).alias(FILE_ORDER), F.array_join(in_order, "\n").alias("text"))
+    )
+    single = counted.where(~is_fragment).where("filled = 1")
+    records = single.select(FILE_ORDER, "text").union(joined.select(FILE_ORDER, "text"))
+    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+
+
+def _read_fields(spark: SparkSession, layout: FileLayout, paths: list[str]) -> DataFrame:
+    """The records as text columns ``_0``, ``_1`` and so on, with their ``FILE_ORDER``."""
+    schema = ", ".join(f"_{place} string" for place in range(len(layout.header)))
+    charset = "UTF-8" if layout.encoding == _UTF8 else "ISO-8859-1"
+    dialect = {"escape": '"', "mode": "FAILFAST"}
+    spans_lines = layout.has_line_breaks_in_fields
+    if spans_lines and layout.is_large:
+        records = _whole_records(spark, _as_patterns(paths), charset)
+        return records.withColumn("fields", F.from_csv("text", schema, dialect)).select("fields.*", FILE_ORDER)
+    reader = spark.read.options(header=True, encoding=charset, multiLine=spans_lines, **dialect)
+    return reader.csv(_as_patterns(paths), schema).select("*", _file_order())
+
+
 def _read_layout(
     spark: SparkSession, layout: FileLayout, paths: list[str], types: dict[str, str], optional: Collection[str]
 ) -> DataFrame:
@@ -115,18 +169,8 @@ def _read_layout(
     if missing := set(types) - set(optional) - set(places):
         raise MissingColumnsError(unquote(paths[0]), (name.upper() for name in missing))
 
-    # Files without line breaks in their fields are split between tasks.
-    fields = spark.read.csv(
-        _as_patterns(paths),
-        schema=", ".join(f"_{place} string" for place in range(len(layout.header))),
-        header=True,
-        encoding="UTF-8" if layout.encoding == _UTF8 else "ISO-8859-1",
-        escape='"',
-        multiLine=layout.has_line_breaks_in_fields,
-        mode="FAILFAST",
-    )
-    order = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)")
-    return fields.select(*(column(place, name) for name, place in places.items() if name), order.alias(FILE_ORDER))
+    columns = (column(place, name) for name, place in places.items() if name)
+    return _read_fields(spark, layout, paths).select(*columns, FILE_ORDER)
 
 
 def read_extract(spark: SparkSession, path: str, types: dict[str, str], optional: Collection[str] = ()) -> DataFrame:
