@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhound.plans.components import stars
 from ledgerhound.plans.lineage import materialize, new_folder, stage, staging_scope
 from ledgerhound.plans.skew import SALT, HotKeys, fits_broadcast, lookup
 
@@ -128,41 +129,13 @@ def exposure(pairs: DataFrame, reported: DataFrame, steps: int = PROPAGATION_STE
             return materialize(values.selectExpr("acct_nbr", "degree", "base > 0 AS is_reported", "exposure"))
 
 
-def _stars(pairs: DataFrame) -> DataFrame:
-    """Rewire each connected group into a star around its first account.
-
-    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-    Chains halve with every pass, and the links never grow in number.
-    """
-    while True:
-        pairs = stage(pairs.distinct())
-        # In a star, whoever has a lower neighbour has no other.
-        unsettled = stage(
-            _both_ways(pairs)
-            .groupBy("acct_nbr")
-            .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-            .where("lowest < acct_nbr AND degree > 1")
-            .selectExpr("acct_nbr AS low", "lowest")
-        )
-        if unsettled.isEmpty():
-            return pairs
-
-        # Large star: every account's higher neighbours move to its lowest one.
-        moved = lookup(pairs, unsettled, ["low"], spread="high")
-        moved = stage(moved.selectExpr("coalesce(lowest, low) AS low", "high"))
-        # Small star: every account and its lower neighbours move to the lowest of them.
-        lowest = moved.groupBy("high").agg(F.min("low").alias("lowest"))
-        rewired = lookup(moved, lowest, ["high"], "inner", spread="low")
-        pairs = rewired.selectExpr("lowest AS low", "if(low = lowest, high, low) AS high")
-
-
 def rings(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group ``suspects`` (``acct_nbr``, ``is_reported``) that are connected through suspects only."""
     with staging_scope(pairs.sparkSession):
         suspects = stage(suspects)
         # If picking out the suspects' transfers takes a shuffle, repeats are dropped before it.
         pairs = pairs if fits_broadcast(suspects) else stage(pairs.distinct())
-        centres = _stars(_filter_ends(pairs, suspects, "left_semi")).selectExpr("high AS acct_nbr", "low AS ring_id")
+        centres = stars(_filter_ends(pairs, suspects, "left_semi")).selectExpr("high AS acct_nbr", "low AS ring_id")
         members = suspects.join(centres, "acct_nbr", "left").withColumn("ring_id", F.coalesce("ring_id", "acct_nbr"))
         members = stage(members)
         sizes = members.groupBy("ring_id").agg(
