@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhound.llm import decontamination, language_id, mixing, quality, simhash, suffix_dedup
+from ledgerhound.llm import (
+    chat_format,
+    chat_layouts,
+    decontamination,
+    html_text,
+    language_id,
+    licenses,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+)
 from ledgerhound.schemas import require_columns
 from ledgerhound.sources.tables import table_path
 
@@ -31,7 +42,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = quality.MAX_
     """Fit the quality model on at most ``max_rows`` labelled documents, picked by id so that no text is shuffled."""
     labels = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
-    return quality.fit_quality_model(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), max_rows=max_rows)
+    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return quality.fit_quality_model(examples, max_rows=max_rows)
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -65,10 +77,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return html_text.extract_main_text(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a model that never sees the quarter of them marked ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read(spark, data_dir, "documents").select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text", "lang")
+    held_out = "crc32(string(doc_id)) % 4 <=> 2 AS held_out"
+    docs = read(spark, data_dir, "documents").selectExpr("doc_id", held_out, "text", "lang")
     model = language_id.fit_language_model(docs.where("NOT held_out"))
     return language_id.identify_languages(docs.drop("lang"), model).drop("text")
 
@@ -79,3 +96,39 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
     )
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format the conversations of ``records`` (``conv_id``, ``turn``, ``record``) and audit the result.
+
+    All figures are read back from the formatted text and its loss mask, so they show that nothing was lost or forged.
+    """
+    template = chat_format.ChatTemplate()
+    formatted = chat_format.format_conversations(chat_layouts.canonical_turns(records), template)
+    read_back = {
+        "turns": template.parse(F.col("formatted")),
+        "learned": F.array_join(template.learned_texts(F.col("formatted"), F.col("loss_spans")), ""),
+    }
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return formatted.withColumns(read_back).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with its licences. ``score`` is the best containment of a notice, and 1 for a phrase."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(places)) AS n_base",
+        "array_min(places.word) AS first_word",
+        "array_max(places.word) AS last_word",
+        "array_join(sort_array(array_distinct(places.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(places.label, notices.label)), ',') AS labels",
+        "greatest(double(size(places) > 0), array_max(notices.containment)) AS score",
+    )

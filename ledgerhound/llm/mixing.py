@@ -56,7 +56,8 @@ def _name(dimension: str) -> Column:
 
 
 def _cell(shares: Mapping[str, Mapping[str, float]]) -> Column:
-    return F.array(*(F.when(_name(name).isin(*levels), _name(name)).otherwise(OTHER) for name, levels in shares.items()))
+    named = ((_name(dimension), levels) for dimension, levels in shares.items())
+    return F.array(*(F.when(name.isin(*levels), name).otherwise(OTHER) for name, levels in named))
 
 
 def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
@@ -110,7 +111,8 @@ def _fill(budget: float, shares: np.ndarray, available: np.ndarray) -> np.ndarra
     open_levels = np.flatnonzero(shares)
     open_levels = open_levels[np.argsort(available[open_levels] / shares[open_levels])]
     for place, level in enumerate(open_levels):
-        wanted[level] = min(available[level], (budget - wanted.sum()) * shares[level] / shares[open_levels[place:]].sum())
+        due = (budget - wanted.sum()) * shares[level] / shares[open_levels[place:]].sum()
+        wanted[level] = min(available[level], due)
     return wanted
 
 
@@ -171,5 +173,7 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens",
     stand_in = [F.when(F.isnull("doc_id"), F.col("text"))] if "text" in docs.columns else []
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", *stand_in), 11) / 2.0**53
     return docs.join(F.broadcast(chances), _cell(mixture.shares) == F.col(cell), "left").select(
-        *other_columns(docs, ["keep_prob", "sampled"]), keep_prob.alias("keep_prob"), (draw < keep_prob).alias("sampled")
+        *other_columns(docs, ["keep_prob", "sampled"]),
+        keep_prob.alias("keep_prob"),
+        (draw < keep_prob).alias("sampled"),
     )

@@ -198,7 +198,8 @@ class _Search:
                 continue
             for left, right in zip(range(start, end), range(start + self.window, end + 1)):
                 if not is_copy(left, right, doc_id):
-                    sent.append((home ^ zlib.crc32(text[left:right]), block.number, left, right, doc_id, text[left:right]))
+                    window = text[left:right]
+                    sent.append((home ^ zlib.crc32(window), block.number, left, right, doc_id, window))
         sent += ((block.number, block.number, start, end, None, None) for start, end in copies)
         fields = dict.fromkeys(("home", "block", "start", "end", "doc_id"), pa.int64()) | {"passage": pa.binary()}
         return pa.Table.from_struct_array(pa.array(sent, pa.struct(fields)))
