@@ -20,7 +20,7 @@ from ledgerhound.sources.tables import table_path
 
 TABLES = {
     "documents": ["doc_id", "text", "lang", "source", "n_chars"],
-    "labels": ["doc_id", "quality"],
+    "labels": ["doc_id", "quality", "toxic"],
     "benchmark": ["item_id", "text"],
     "pages": ["page_id", "url", "html"],
     "conversations": ["conv_id", "turn", "role", "text"],
@@ -40,8 +40,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = quality.MAX_TRAINING_ROWS) -> quality.QualityModel:
     """Fit the quality model on at most ``max_rows`` labelled documents, picked by id so that no text is shuffled."""
-    labels = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    picked = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
+    labels = labels.select(*TABLES["labels"]).dropna("all", subset=["quality", "toxic"])
+    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    picked = present.orderBy(F.xxhash64("doc_id"), "quality", "toxic").limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     return quality.fit_quality_model(examples, max_rows=max_rows)
 
@@ -53,7 +54,7 @@ def mix(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and say whether it is kept, by fixed rules and a model fitted on ``labels``."""
+    """Measure every document and say whether it is kept and whether toxic, by fixed rules and a model fitted on ``labels``."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return quality.judge_quality(docs, fit_quality(docs, read(spark, data_dir, "labels"))).drop("text")
 

@@ -1,4 +1,8 @@
-"""Judging documents by two fixed rules and a calibrated logistic regression on hashed word and character n-grams."""
+"""Judging documents by two fixed rules and by calibrated logistic regression on hashed word and character n-grams.
+
+The same n-grams serve two labels. Poor quality shows all over a text, so all of them count for it. Toxicity lies in
+a few words, so only the n-grams that are clearly tied to it count.
+"""
 
 import math
 import zlib
@@ -20,6 +24,8 @@ WORD_ORDERS, CHARACTER_ORDERS = (1, 2), (3, 4)
 BUCKET_BITS = 18
 MAX_TRAINING_ROWS, MAX_TRAINING_BYTES = 4_000, 8 << 20
 EPOCHS, LEARNING_RATE, L2_PENALTY = 4, 0.2, 1e-5
+# An n-gram is tied to toxicity if toxic texts hold it this many standard deviations more often than by chance.
+MIN_TOXIC_EVIDENCE, TOXIC_LEARNING_RATE = 5, 5.0
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -27,7 +33,7 @@ REPEAT_WINDOW = 8
 
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, quality_prob double"
+    "base_failed boolean, kept boolean, quality_prob double, toxic boolean, toxic_prob double"
 )
 
 Features = tuple[np.ndarray, np.ndarray]
@@ -35,15 +41,16 @@ Features = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class QualityThresholds:
-    """A document needs this many words, at most this share of them in repeats, and this probability of being good."""
+    """The limits on a document's words, on the share of them in repeats, and on its two probabilities."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
     min_probability: float = 0.5
+    max_toxic_probability: float = 0.5
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class LinearModel:
     """Weights by hash bucket and an intercept, scaled so that the logistic function gives calibrated probabilities."""
 
     weights: np.ndarray
@@ -54,7 +61,13 @@ class QualityModel:
         return float(self.weights.take(buckets) @ values) + self.intercept
 
 
-def _logistic(margin):
+@dataclass(frozen=True)
+class QualityModel:
+    good: LinearModel
+    toxic: LinearModel
+
+
+def _logistic(margin: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
@@ -82,11 +95,11 @@ def _features(words: np.ndarray, characters: np.ndarray) -> Features:
     return np.concatenate([word_buckets + (1 << BUCKET_BITS), buckets]), np.concatenate([word_values, values])
 
 
-def _descend(examples: list[tuple[Features, bool]]) -> QualityModel:
+def _descend(examples: list[tuple[Features, bool]], learning_rate: float) -> LinearModel:
     """Logistic regression by AdaGrad."""
     weights, squares = np.zeros(2 << BUCKET_BITS, np.float32), np.full(2 << BUCKET_BITS, 1e-4, np.float32)
-    good = sum(label for _, label in examples)
-    model = QualityModel(weights, math.log((good + 1) / (len(examples) - good + 1)))
+    positive = sum(label for _, label in examples)
+    model = LinearModel(weights, math.log((positive + 1) / (len(examples) - positive + 1)))
     random = np.random.default_rng(SEED)
     for _ in range(EPOCHS):
         for number in random.permutation(len(examples)):
@@ -94,7 +107,7 @@ def _descend(examples: list[tuple[Features, bool]]) -> QualityModel:
             error = float(_logistic(model.margin((buckets, values)))) - label
             gradient = error * values + L2_PENALTY * weights[buckets]
             squares[buckets] = seen = squares[buckets] + gradient**2
-            weights[buckets] -= LEARNING_RATE * gradient / np.sqrt(seen)
+            weights[buckets] -= learning_rate * gradient / np.sqrt(seen)
     return model
 
 
@@ -118,23 +131,44 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     return float(fit[0]), float(fit[1])
 
 
+def _screened(examples: list[tuple[Features, bool]]) -> list[tuple[Features, bool]]:
+    """The examples with only those buckets that mostly, and clearly, belong to the positive ones."""
+    holders, positive = np.zeros((2, 2 << BUCKET_BITS))
+    for (buckets, _), label in examples:
+        holders[buckets] += 1
+        positive[buckets] += label
+    share = sum(label for _, label in examples) / max(len(examples), 1)
+    by_chance = share * holders + MIN_TOXIC_EVIDENCE * np.sqrt(share * (1 - share) * holders)
+    tied = positive > np.maximum(by_chance, holders / 2)
+    return [((buckets[tied[buckets]], values[tied[buckets]]), label) for (buckets, values), label in examples]
+
+
+def _fit(examples: list[tuple[Features, bool]], screen: bool) -> LinearModel:
+    fitting, held_out = set_aside(examples)
+    model = _descend(_screened(fitting), TOXIC_LEARNING_RATE) if screen else _descend(fitting, LEARNING_RATE)
+    margins = np.array([model.margin(features) for features, _ in held_out])
+    slope, shift = platt_scaling(margins, np.array([label for _, label in held_out], bool))
+    return LinearModel(slope * model.weights, slope * model.intercept + shift)
+
+
 def fit_quality_model(
-    examples: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS, max_bytes: int = MAX_TRAINING_BYTES
+    examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_bytes: int = MAX_TRAINING_BYTES
 ) -> QualityModel:
-    """Fit on ``text`` and a ``label`` that is true or 1 for good documents.
+    """Fit on ``text`` with the labels ``quality`` and ``toxic``, each 1, 0 or null.
 
     At most ``max_rows`` distinct examples and ``max_bytes`` of text are used, a fifth of them only for calibration.
-    Rows without text or label are ignored. With no examples, every document gets the probability 0.5.
+    Rows without text are ignored, and so are null labels. A label without examples has the probability 0.5 throughout.
     """
+    labelled = examples.dropna("all", subset=["quality", "toxic"]).selectExpr("text", "(quality, toxic) AS labels")
     sample = [
-        (_features(_word_symbols(text.split()), code_points(text.decode("utf-8", "replace"))), bool(good))
-        for text, good in collect_examples(examples, label, max_rows, max_bytes)
+        (_features(_word_symbols(text.split()), code_points(text.decode("utf-8", "replace"))), labels)
+        for text, labels in collect_examples(labelled, "labels", max_rows, max_bytes)
     ]
-    fitting, held_out = set_aside(sample)
-    model = _descend(fitting)
-    margins = np.array([model.margin(features) for features, _ in held_out])
-    slope, shift = platt_scaling(margins, np.array([good for _, good in held_out], bool))
-    return QualityModel(slope * model.weights, slope * model.intercept + shift)
+
+    def known(name: str) -> list[tuple[Features, bool]]:
+        return [(features, bool(labels[name])) for features, labels in sample if labels[name] is not None]
+
+    return QualityModel(_fit(known("quality"), screen=False), _fit(known("toxic"), screen=True))
 
 
 def _repeat_words(words: list[bytes], symbols: np.ndarray) -> int:
@@ -160,9 +194,11 @@ def _judge(text: bytes, model: QualityModel, thresholds: QualityThresholds) -> t
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeats = _repeat_words(words, symbols)
     failed = len(words) < thresholds.min_words or 100 * repeats > thresholds.max_repeat_percent * len(words)
-    probability = float(_logistic(model.margin(_features(symbols, characters))))
-    kept = not failed and probability >= thresholds.min_probability
-    return len(words), len(characters) - spaces, marks, len(lines) - len(set(lines)), repeats, failed, kept, probability
+    features = _features(symbols, characters)
+    good, toxic = (float(_logistic(linear.margin(features))) for linear in (model.good, model.toxic))
+    measures = len(words), len(characters) - spaces, marks, len(lines) - len(set(lines)), repeats
+    kept = not failed and good >= thresholds.min_probability
+    return *measures, failed, kept, good, toxic > thresholds.max_toxic_probability, toxic
 
 
 def judge_quality(
@@ -173,6 +209,7 @@ def judge_quality(
     Words end at ASCII white space. The measures are ``n_words``, ``word_chars`` (their code points), ``n_symbols``
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     8-word windows that occur twice or more). Too few words or too many repeats fail a text whatever its probability.
+    ``toxic`` and ``toxic_prob`` are a verdict of their own, since a well-written text can be toxic too.
 
     Every row gives one row and is judged alone. A null text counts as empty: its measures are 0 and it fails.
     """

@@ -41,6 +41,17 @@ def test_unseen_documents_are_judged_well_and_with_calibrated_probabilities(labe
     assert np.mean([(row.quality_prob - row.quality) ** 2 for row in rows]) < 0.03
 
 
+def test_a_few_telling_words_mark_a_text_as_toxic(spark):
+    # The insults are made up for the test.
+    def text(number):
+        return f"{prose(number, 120)} {'grobnik zlorp grobnik' if number % 8 == 0 else ''} {prose(-number, 40)}"
+
+    docs = documents(spark, [(number, text(number)) for number in range(600)])
+    fitted = fit_quality_model(docs.where("doc_id < 400").selectExpr("text", "1 AS quality", "doc_id % 8 = 0 AS toxic"))
+    unseen = judge_quality(docs.where("doc_id >= 400"), fitted).collect()
+    assert all(row.kept and row.toxic == (row.doc_id % 8 == 0) for row in unseen)
+
+
 def test_platt_scaling_recovers_the_true_probabilities():
     random = np.random.default_rng(0)
     margins = random.normal(0, 6, 20_000)
@@ -64,8 +75,8 @@ def test_measures_of_odd_rows_and_at_the_limits(spark, model, odd_rows):
 @pytest.mark.parametrize(("label", "kept"), [(None, True), (1, True), (0, False)])
 def test_one_class_or_no_examples(spark, label, kept):
     docs = documents(spark, [(0, None), *((number, prose(number)) for number in range(12))])
-    fitted = fit_quality_model(docs.selectExpr("text", f"int({'NULL' if label is None else label}) AS quality"))
-    assert judge_quality(documents(spark, [(1, prose("new"))]), fitted).first().kept == kept
+    fitted = fit_quality_model(docs.selectExpr("text", f"int({'NULL' if label is None else label}) AS quality", "0 AS toxic"))
+    assert judge_quality(documents(spark, [(1, prose("new"))]), fitted).select("kept", "toxic").first() == (kept, False)
     assert judge_quality(docs.limit(0), fitted).collect() == []
 
 
