@@ -27,9 +27,9 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or that a model fitted on ``labels`` rates as poor."""
+    """Drop documents that are too short or repetitive, or that a model fitted on ``labels`` rates poor or toxic."""
     model = jobs.fit_quality(docs, jobs.read(spark, sf_dir, "labels"))
-    return _restored(judge_quality(_set_aside(docs), model).where("kept"), docs)
+    return _restored(judge_quality(_set_aside(docs), model).where("kept AND NOT toxic"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
