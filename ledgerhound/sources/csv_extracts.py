@@ -1,192 +1,105 @@
-"""Large CSV extracts on a file system, read in parallel by Spark's own CSV reader.
-
-That reader binds a schema by position and takes one encoding. So a first scan of the raw lines finds each
-file's header and encoding, and files that agree are read together.
-"""
-
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable
-from functools import reduce
-from typing import NamedTuple
+"""Large CSV extracts on a file system, in UTF-8, Big5 or CP950. A file without a single byte is passed over."""
+
+from collections.abc import Collection
 from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.fields import parse_field
-from ledgerhound.plans.execution import ship_with_tasks
-from ledgerhound.plans.lineage import materialize
-from ledgerhound.plans.ordering import ranked, running_totals
+from ledgerhound.plans.lineage import stage
+from ledgerhound.plans.skew import lookup
 from ledgerhound.schemas import MissingColumnsError
-from ledgerhound.sources.csv_deliveries import ENCODINGS, decodes
-
-ship_with_tasks(__name__)
+from ledgerhound.sources.csv_blocks import numbered_records, read_blocks
+from ledgerhound.sources.csv_deliveries import ENCODINGS, with_status
 
-# Sorts records as they stand in the files, and the files by name.
+# Counts records from 1 as they stand in the files, and the files by name.
 FILE_ORDER = "_file_order"
 
-# A file that Spark would cut into more splits than this is too large to leave to one task.
-MAX_SPLITS_PER_TASK = 4
-
-_UTF8, *_LEGACY_ENCODINGS = ENCODINGS
-
-
-class FileLayout(NamedTuple):
-    encoding: str
-    header: tuple[str, ...]
-    has_line_breaks_in_fields: bool
-    is_large: bool
-
-
-def _as_patterns(paths: Iterable[str]) -> list[str]:
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(path)) for path in paths]
-
-
-def _file_order() -> Column:
-    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
-    return F.expr(position).alias(FILE_ORDER)
-
-
-def _has_unpaired_quote() -> Column:
-    """Whether a line opens or closes a record that spans several lines."""
-    return F.expr("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
-
-
-def _legacy_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The first legacy encoding that fits every line of each file. No character of theirs holds a line break byte."""
-
-    @F.arrow_udf("int")
-    def fitting_encodings(lines: pa.Array) -> pa.Array:
-        bits = list(enumerate(_LEGACY_ENCODINGS))
-        masks = [sum(decodes(line, name) << bit for bit, name in bits) for line in lines.to_pylist()]
-        return pa.array(masks, pa.int32())
-
-    lines = spark.read.text(_as_patterns(paths)).where(F.col("value").rlike(r"[^\x00-\x7F]"))
-    fits = lines.groupBy("_metadata.file_path").agg(F.bit_and(fitting_encodings(F.col("value").cast("binary"))))
-    encodings = {}
-    for path, fitting in fits.collect():
-        if not fitting:
-            raise ValueError(f"{unquote(path)} is in none of these encodings: {', '.join(ENCODINGS)}")
-        encodings[path] = next(name for bit, name in enumerate(_LEGACY_ENCODINGS) if fitting >> bit & 1)
-    return encodings
 
-
-def file_layouts(spark: SparkSession, path: str) -> dict[FileLayout, list[str]]:
-    """The non-empty files under ``path`` by layout."""
-    found = (
-        spark.read.text(path)
-        .where("binary(value) NOT IN (X'', X'EFBBBF')")
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(
-            F.expr("min_by(binary(value), line) FILTER (WHERE file_block_start = 0)"),
-            # With a set among the aggregates, Spark keeps the header in a hash table instead of sorting all lines.
-            F.array_min(F.collect_set(F.is_valid_utf8("value"))),
-            F.some(_has_unpaired_quote()),
-            F.size(F.collect_set("file_block_start")) > MAX_SPLITS_PER_TASK,
+def _read_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A row for each file under ``path``, and the runs of ``records`` after the headers, with their files' columns."""
+    blocks, states = read_blocks(spark, path)
+    openings = numbered_records(blocks, states.where("started_before - int(starts_inside) = 0"))
+    titles = F.transform(F.col("records")[0], lambda title: F.regexp_replace(title, r"(?U)\A\s+|\s+\z", ""))
+    headers = openings.where("first = 0 AND size(records) > 0").select("file_id", titles.alias("header"))
+    by_name = Window.orderBy("file_id")
+    described = stage(
+        states.where("is_last")
+        .join(headers, "file_id", "left")
+        .withColumn("record_count", F.expr("greatest(started_so_far - 1, 0)"))
+        .select(
+            "file_id",
+            "encoding",
+            F.expr("if(encoding IS NOT NULL, coalesce(header, array()), NULL) AS header"),
+            "record_count",
+            F.row_number().over(by_name).alias("file_no"),
+            (F.sum("record_count").over(by_name) - F.col("record_count")).alias("in_earlier_files"),
         )
-        .collect()
     )
-    others = [file for file, _, is_utf8, *_ in found if not is_utf8]
-    encodings = _legacy_encodings(spark, others) if others else {}
-
-    layouts = defaultdict(list)
-    for file, header, _, has_open_quote, is_large in sorted(found):
-        encoding = encodings.get(file, _UTF8)
-        titles = bytes(header or b"").decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
-        header_names = tuple(name.strip() for name in next(csv.reader([titles])))
-        layouts[FileLayout(encoding, header_names, has_open_quote, is_large)].append(file)
-    return layouts
-
-
-def _recode(field: Column, encoding: str) -> Column:
-    """Decode text that was read as Latin-1, which carries legacy bytes through unchanged."""
-
-    @F.arrow_udf("string")
-    def recode(fields: pa.Array) -> pa.Array:
-        return pa.array([text and text.encode("latin-1").decode(encoding) for text in fields.to_pylist()], pa.string())
-
-    return recode(field)
+    runs = numbered_records(blocks, lookup(states.drop("encoding"), described, ["file_id"], "inner", spread="part"))
+    return described, runs.selectExpr(
+        *described.columns,
+        "greatest(first - 1, 0) AS records_before",
+        "if(first = 0, slice(records, 2, size(records)), records) AS records",
+    )
 
 
-def _whole_records(spark: SparkSession, patterns: list[str], charset: str) -> DataFrame:
-    """The text of each record after the header, from files that are read in splits although records span lines.
+def extract_chunks(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The files under ``path`` (``file_id``, ``file_no``, ``encoding``), and their chunks as of delivered files.
 
-    Such a record runs from one line with an unpaired quote to the next, so counting those lines identifies it.
+    So their records can be audited, typed and quarantined by the functions of ``csv_deliveries``.
     """
-    lines = spark.read.text(patterns, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.decode(F.col("value").cast("binary"), charset).alias("text"),
-        _has_unpaired_quote().cast("int").alias("quotes"),
-        F.expr("int(binary(value) NOT IN (X'', X'0D', X'EFBBBF', X'EFBBBF0D')) AS filled"),
-        _file_order(),
-    )
-    counted = running_totals(materialize(lines), [FILE_ORDER], ["quotes", "filled"], ["file"])
-    counted = counted.where("filled_so_far > 1")
-    is_fragment = F.expr("quotes = 1 OR quotes_so_far % 2 = 1")
-    in_order = F.sort_array(F.collect_list(F.struct(FILE_ORDER, "text")))["text"]
-    joined = (
-        counted.where(is_fragment)
-        .groupBy("file", F.expr("(quotes_so_far + 1) div 2"))
-        .agg(F.min(FILE_ORDER).alias(FILE_ORDER), F.array_join(in_order, "\n").alias("text"))
-    )
-    single = counted.where(~is_fragment).where("filled = 1")
-    records = single.select(FILE_ORDER, "text").union(joined.select(FILE_ORDER, "text"))
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-
-
-def _read_fields(spark: SparkSession, layout: FileLayout, paths: list[str]) -> DataFrame:
-    """The records as text columns ``_0``, ``_1`` and so on, with their ``FILE_ORDER``."""
-    schema = ", ".join(f"_{place} string" for place in range(len(layout.header)))
-    charset = "UTF-8" if layout.encoding == _UTF8 else "ISO-8859-1"
-    dialect = {"escape": '"', "mode": "FAILFAST"}
-    spans_lines = layout.has_line_breaks_in_fields
-    if spans_lines and layout.is_large:
-        records = _whole_records(spark, _as_patterns(paths), charset)
-        return records.withColumn("fields", F.from_csv("text", schema, dialect)).select("fields.*", FILE_ORDER)
-    reader = spark.read.options(header=True, encoding=charset, multiLine=spans_lines, **dialect)
-    return reader.csv(_as_patterns(paths), schema).select("*", _file_order())
-
-
-def _read_layout(
-    spark: SparkSession, layout: FileLayout, paths: list[str], types: dict[str, str], optional: Collection[str]
-) -> DataFrame:
-    def column(place: int, name: str) -> Column:
-        kind = types.get(name, "string")
-        field = F.col(f"_{place}")
-        field = _recode(field, layout.encoding) if kind == "string" and layout.encoding != _UTF8 else field
-        return (parse_field(field, name, kind) if name in types else field).alias(name)
+    described, runs = _read_files(spark, path)
+    closing = described.selectExpr("*", "record_count AS records_before", "array() AS records", "true AS is_last")
+    chunks = runs.withColumn("is_last", F.lit(False)).unionByName(closing)
+    chunks = chunks.withColumns({"file_kind": F.lit(kind), "records_so_far": F.expr("records_before + size(records)")})
+    return described.select("file_id", "file_no", "encoding"), with_status(chunks)
+
 
+def _places(header: list[str], types: dict[str, str]) -> dict[str, int]:
+    """Where each column stands: the declared ones by their titles in any case, the others as they are titled."""
     places = {}
-    for place, title in enumerate(layout.header):
+    for place, title in enumerate(header):
         # An index column that was saved without a name holds the account numbers.
-        name = "acct_nbr" if place == 0 and not title and "ACCT_NBR" not in layout.header else title
+        name = "acct_nbr" if place == 0 and not title and "ACCT_NBR" not in header else title
         places.setdefault(name.lower() if name.lower() in types else name, place)
-    if missing := set(types) - set(optional) - set(places):
-        raise MissingColumnsError(unquote(paths[0]), (name.upper() for name in missing))
-
-    columns = (column(place, name) for name, place in places.items() if name)
-    return _read_fields(spark, layout, paths).select(*columns, FILE_ORDER)
+    return {name: place for name, place in places.items() if name}
 
 
 def read_extract(spark: SparkSession, path: str, types: dict[str, str], optional: Collection[str] = ()) -> DataFrame:
-    """Read a CSV file or folder in UTF-8, Big5 or CP950, binding columns by trimmed header name in any case.
+    """Read a CSV file or folder strictly, binding columns by trimmed header name in any case.
 
     Returns the declared columns in their types, any other columns as text, and ``FILE_ORDER``. Declared columns
     must be present unless they are ``optional``. A record with too many or too few fields fails the read.
     """
-    layouts = file_layouts(spark, path)
-    parts = [_read_layout(spark, layout, paths, types, optional) for layout, paths in layouts.items()]
-    if not parts:
-        nothing = (F.lit(None).cast(kind).alias(name) for name, kind in types.items())
-        return spark.range(0).select(*nothing, F.col("id").alias(FILE_ORDER))
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-
-def number_records(rows: DataFrame, column: str) -> DataFrame:
-    """Replace the ``FILE_ORDER`` of an extract by a column that counts its records from 1."""
-    return ranked(materialize(rows), [FILE_ORDER]).withColumnRenamed("rank", column).drop(FILE_ORDER, "group_size")
+    described, runs = _read_files(spark, path)
+    layouts = []
+    for header, file in described.groupBy("header").agg(F.min("file_id").alias("file")).orderBy("file").collect():
+        if header is None:
+            raise ValueError(f"{unquote(file)} is in none of these encodings: {', '.join(ENCODINGS)}")
+        layouts.append((header, places := _places(header, types)))
+        if header and (missing := set(types) - set(optional) - set(places)):
+            raise MissingColumnsError(unquote(file), (name.upper() for name in missing))
+    names = list({name: None for _, places in layouts for name in places} or types)
+
+    by_header = F.lit(None).cast("array<int>")
+    for header, places in layouts:
+        own = F.lit([places.get(name, -1) for name in names])
+        by_header = F.when(F.col("header") == F.lit(header), own).otherwise(by_header)
+
+    def column(number: int, name: str) -> Column:
+        field = F.col(f"_{number}")
+        return (parse_field(field, name, types[name]) if name in types else field).alias(name)
+
+    complaint = "printf('MALFORMED record %d of %s: wrong number of fields', records_before + place + 1, file_id)"
+    return (
+        runs.withColumns({"places": by_header, "width": F.size("header")})
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, fields)")
+        .withColumn("fields", F.expr(f"if(size(fields) = width, fields, raise_error({complaint}))"))
+        .selectExpr(
+            *(f"get(fields, places[{number}]) AS _{number}" for number in range(len(names))),
+            f"in_earlier_files + records_before + place + 1 AS {FILE_ORDER}",
+        )
+        .select(*(column(number, name) for number, name in enumerate(names)), FILE_ORDER)
+    )

@@ -1,4 +1,5 @@
 import csv
+import io
 import random
 from collections import Counter
 from decimal import Decimal
@@ -7,7 +8,7 @@ import pytest
 
 from ledgerhound.jobs import ingestion
 from ledgerhound.schemas import TRANSACTIONS, MissingColumnsError
-from ledgerhound.sources import csv_deliveries, csv_extracts
+from ledgerhound.sources import csv_blocks, csv_deliveries, csv_extracts
 from tests.csv_by_hand import DeliveredFile
 from tests.support import as_dicts, assert_same_rows, session_settings, table_rows
 
@@ -78,12 +79,44 @@ def test_a_large_file_is_read_in_splits_even_if_records_span_lines(spark, tmp_pa
     with (tmp_path / "sheet.csv").open("w", encoding=encoding, newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([[], ["ACCT_NBR", "one", "two"], *rows[:9], [], *rows[9:]])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
-        (layout,) = csv_extracts.file_layouts(spark, f"{tmp_path}/sheet.csv")
         records = csv_extracts.read_extract(spark, f"{tmp_path}/sheet.csv", {"acct_nbr": "string"})
-        numbered = csv_extracts.number_records(records, "number").orderBy("number")
-    assert layout.is_large
-    assert layout.has_line_breaks_in_fields
-    assert numbered.drop("number").collect() == rows
+    assert records.orderBy(csv_extracts.FILE_ORDER).collect() == [(*row, number) for number, row in enumerate(rows, 1)]
+
+
+@pytest.mark.parametrize(("split_bytes", "block_bytes"), [(2**27, 2**16), (450, 1), (700, 40)])
+def test_one_grammar_holds_at_every_size(spark, tmp_path, monkeypatch, split_bytes, block_bytes):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+    # Deliberately untidy content, made up for the test.
+    pieces = ['5" disk', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\r\n", "功", "許 "]
+    expected = {}
+    for number in (0, 1, 2, 11, 12):
+        text = "".join(random.Random(number).choices(pieces, k=number * 40)) + "end"
+        (tmp_path / f"{number}.csv").write_bytes(text.encode(["utf-8-sig", "big5"][number % 2]))
+        header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected[f"{number}.csv"] = [name.strip() for name in header], list(enumerate(records, 1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        _, chunks = csv_extracts.extract_chunks(spark, str(tmp_path), "notes")
+    found = {}
+    for chunk in chunks.orderBy("records_before").collect():
+        _, records = found.setdefault(chunk.file_id.rpartition("/")[2], (chunk.header, []))
+        records += enumerate(chunk.records, chunk.records_before + 1)
+    assert found == expected
+
+
+@pytest.mark.parametrize("block_bytes", [30, 2**16])
+def test_a_quote_that_stays_open_does_not_gather_the_file(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_CHARS", 100)
+    (tmp_path / "risk.csv").write_text('ACCT_NBR,fraud_prob\nA,1\n"B,1\n' + "C,1\n" * 500 + '",1\nD,1\n')
+    _, chunks = csv_extracts.extract_chunks(spark, str(tmp_path), "risk")
+    found = csv_deliveries.records(chunks).orderBy("record_no").select("fields", "problem").collect()
+    assert found == [(["A", "1"], None), ([], "wrong_field_count"), (["D", "1"], None)]
+
+
+def test_any_whole_number_survives_as_a_day_number(spark, tmp_path):
+    (tmp_path / "days.csv").write_text("TX_DATE\n20241201\n99999999\n-800000\n1970-01-03\n")
+    days = csv_extracts.read_extract(spark, str(tmp_path), {"tx_date": "int"}).orderBy(csv_extracts.FILE_ORDER)
+    assert [row.tx_date for row in days.collect()] == [20241201, 99999999, -800000, 2]
 
 
 @pytest.mark.parametrize(
