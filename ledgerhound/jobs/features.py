@@ -63,7 +63,8 @@ def amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_pattern_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each account's night activity, gaps between transactions and daily frequency in seven features."""
-    return features.time_pattern_features(read_table(spark, data_dir, "bank_txns", [*HISTORY_INPUTS, "tx_time"]))
+    transactions = read_table(spark, data_dir, "bank_txns", [*ACCOUNT_MONTH, "tx_date", "tx_time"])
+    return features.time_pattern_features(transactions)
 
 
 def channel_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ A feature that is undefined, such as the deviation of a single amount, becomes 0
 features that derive from it have been computed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.numeric import round_count_ratio, round_double, round_money_ratio
-from ledgerhound.operators.history import HISTORY_INPUTS, with_history
+from ledgerhound.operators import history
+from ledgerhound.operators.history import HISTORY_INPUTS, IS_BUSY, SLICE, with_history
 from ledgerhound.operators.lists import accepted_rows
+from ledgerhound.plans.lineage import materialize
 from ledgerhound.schemas import ACCOUNT_MONTH, require_columns
 from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 
@@ -87,7 +89,8 @@ def _share_and_count(prefix: str, flag: Column) -> Aggregates:
 def _amounts() -> Aggregates:
     return {
         "avg_tx_amount": round_money_ratio(F.sum("tx_amt"), F.count("tx_amt"), 2),
-        "std_tx_amount": round_double(F.stddev_samp("tx_amt"), 2),
+        # Doubles would lose the cents of huge amounts, but not those of their exact differences.
+        "std_tx_amount": round_double(F.stddev_samp("above_lowest_amount"), 2),
         "max_tx_amount": F.max("tx_amt"),
         "min_tx_amount": F.min("tx_amt"),
         "total_tx_amount": F.sum("tx_amt"),
@@ -141,32 +144,45 @@ def _sharing(rows_carry_markers: bool) -> Aggregates:
 
 def _uses(transactions: DataFrame, column: str) -> DataFrame:
     """How often each account used each value. Counting in two steps spreads a hub's values over all tasks."""
-    used = transactions.where(f"{column} IS NOT NULL")
-    return used.groupBy(*ACCOUNT_MONTH, column).agg(F.count("*").alias("uses"))
-
-
-def _channel_mix(transactions: DataFrame) -> DataFrame:
-    return _per_account(
-        _uses(transactions, "channel_code"),
-        {
-            "channel_diversity": F.count("*"),
-            # Most uses first, then the lowest code. One number, unlike a struct, can be aggregated without a sort.
-            "main_channel": F.expr(f"max_by(channel_code, uses * {2**32}BD - channel_code)"),
-        },
-    )
+    return transactions.groupBy(*ACCOUNT_MONTH, column).agg(F.count("*").alias("rows"))
+
+
+def _channel_mix() -> Aggregates:
+    # Most uses first, then the lowest code. One number, unlike a struct, can be aggregated without a sort.
+    main_channel = F.expr(f"max_by(channel_code, rows * {2**32}BD - channel_code)")
+    return {"channel_diversity": F.count("channel_code"), "main_channel": main_channel}
+
+
+def _counterparty_mix() -> Aggregates:
+    uses = F.when(F.col("own_trans_acct").isNotNull(), F.col("rows"))
+    return {
+        "unique_counterparties": F.count(uses),
+        "total_transactions": F.sum(uses),
+        "top_counterparty_ratio": F.max(uses) / F.sum(uses),
+        "counterparty_diversity_ratio": round_count_ratio(F.count(uses), F.sum(uses), 4),
+    }
 
 
-def _counterparty_mix(transactions: DataFrame) -> DataFrame:
-    distinct, total = F.count("*"), F.sum("uses")
-    return _per_account(
-        _uses(transactions, "own_trans_acct"),
-        {
-            "unique_counterparties": distinct,
-            "total_transactions": total,
-            "top_counterparty_ratio": F.max("uses") / total,
-            "counterparty_diversity_ratio": round_count_ratio(distinct, total, 4),
-        },
+def _counts_by_value(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass that sorts nothing: every account's two mixes, and the totals of the busy accounts' slices."""
+    mixes, totals = _channel_mix() | _counterparty_mix(), history.slice_totals()
+    # A transaction counts once for its channel, once for its counterparty, and once for its slice if that is busy.
+    views = f"""stack(3,
+        channel_code, NULL, NULL, NULL, NULL, NULL, NULL,
+        NULL, own_trans_acct, NULL, NULL, NULL, NULL, NULL,
+        NULL, NULL, if({IS_BUSY}, {SLICE}, NULL), tx_seq, tx_date, tx_amt, channel_code
+    ) AS (channel, own_trans_acct, {SLICE}, tx_seq, tx_date, tx_amt, channel_code)"""
+    summary = materialize(
+        sliced.selectExpr(*ACCOUNT_MONTH, views)
+        .where(f"channel IS NOT NULL OR own_trans_acct IS NOT NULL OR {SLICE} IS NOT NULL")
+        .groupBy(*ACCOUNT_MONTH, SLICE, "channel", "own_trans_acct")
+        .agg(*(value.alias(name) for name, value in totals.items()))
+        .withColumnRenamed("channel", "channel_code")
+        .groupBy(*ACCOUNT_MONTH, SLICE)
+        .agg(*(value.alias(name) for name, value in mixes.items()), *(F.max(name).alias(name) for name in totals))
     )
+    is_slice = F.col(SLICE).isNotNull()
+    return summary.where(~is_slice).select(*ACCOUNT_MONTH, *mixes), summary.where(is_slice)
 
 
 def _with_rule_score(accounts: DataFrame, account_list: DataFrame | None, settings: FeatureSettings) -> DataFrame:
@@ -187,19 +203,36 @@ def amount_features(transactions: DataFrame, settings: FeatureSettings = DEFAULT
 
 def time_pattern_features(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Night activity, gaps in whole days between transactions, and transactions per active day."""
-    return _finish(_per_account(with_history(transactions), _night_use(settings) | _rhythm()), TIME_PATTERN)
+    days = transactions.groupBy(*ACCOUNT_MONTH, "tx_date").agg(
+        F.count("*").alias("rows"), F.count_if(settings.is_night()).alias("night_rows")
+    )
+    # Only a day's first transaction has a gap other than 0, so one row per day is all that needs sorting.
+    previous_day = F.lag("tx_date").over(Window.partitionBy(*ACCOUNT_MONTH).orderBy("tx_date"))
+    days = days.withColumn("gap", 24 * (F.col("tx_date").cast("double") - previous_day))
+    day_size = F.when(F.col("tx_date").isNotNull(), F.col("rows"))
+    gaps, total, squares = F.sum(day_size) - 1.0, F.sum("gap"), F.expr("sum(gap * gap)")
+    aggregates = {
+        "high_risk_hour_ratio": F.sum("night_rows") / F.sum("rows"),
+        "high_risk_hour_count": F.sum("night_rows"),
+        "avg_tx_interval_hours": round_count_ratio(total, gaps, 2),
+        "std_tx_interval_hours": round_double(F.sqrt(F.try_divide(gaps * squares - total**2, gaps * (gaps - 1))), 2),
+        "min_tx_interval_hours": F.when(F.max(day_size) == 1, F.min("gap")),
+        "avg_daily_tx_count": round_count_ratio(F.sum(day_size), F.count(day_size), 2),
+        "std_daily_tx_count": round_double(F.stddev_samp(day_size), 2),
+    }
+    return _finish(_per_account(days, aggregates), TIME_PATTERN)
 
 
 def channel_features(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Use of risky channels, the main channel, and how often the channel changes."""
     accounts = _per_account(with_history(transactions), _risky_channel_use(settings) | _channel_switching())
-    return _finish(accounts.join(_channel_mix(transactions), ACCOUNT_MONTH, "left"), CHANNEL)
+    mix = _per_account(_uses(transactions, "channel_code"), _channel_mix())
+    return _finish(accounts.join(mix, ACCOUNT_MONTH, "left"), CHANNEL)
 
 
 def counterparty_features(transactions: DataFrame) -> DataFrame:
     """Number and concentration of counterparties. ``total_transactions`` leaves out cash transactions."""
-    accounts = transactions.select(*ACCOUNT_MONTH).distinct()
-    return _finish(accounts.join(_counterparty_mix(transactions), ACCOUNT_MONTH, "left"), COUNTERPARTY)
+    return _finish(_per_account(_uses(transactions, "own_trans_acct"), _counterparty_mix()), COUNTERPARTY)
 
 
 def risk_indicator_features(
@@ -236,12 +269,10 @@ def build_features(
         "last_tx_seq": F.max("tx_seq"),
         **{name: F.max(name) for name in label},
     }
-    accounts = (
-        _per_account(with_history(transactions, settings), aggregates)
-        .transform(_with_balance_usage)
-        .join(_channel_mix(transactions), ACCOUNT_MONTH, "left")
-        .join(_counterparty_mix(transactions), ACCOUNT_MONTH, "left")
-    )
+    sliced = history.with_slices(transactions)
+    mixes, busy_slices = _counts_by_value(sliced)
+    accounts = _per_account(history.history_of_slices(sliced, busy_slices, settings), aggregates)
+    accounts = _with_balance_usage(accounts).join(mixes, ACCOUNT_MONTH, "left")
     return _finish(_with_rule_score(accounts, account_list, settings), FEATURES | ACTIVITY, *label)
 
 

@@ -15,27 +15,43 @@ from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 
 HISTORY_INPUTS = ["tx_seq", *ACCOUNT_MONTH, "tx_date", "tx_amt", "channel_code"]
 
-_UNDATED = 2**31
-_SLICE = [*ACCOUNT_MONTH, "_slice"]
+SLICE, IS_BUSY = "_slice", "_is_busy"
 
+_DAY = f"coalesce(bigint(tx_date), {2**31})"
+_SLICE = [*ACCOUNT_MONTH, SLICE]
 
-def _slice_context(busy_rows: DataFrame) -> DataFrame:
+
+def with_slices(transactions: DataFrame) -> DataFrame:
+    """Add each row's ``SLICE`` and whether its account ``IS_BUSY``; if not, its whole month is one slice."""
+    hot = HotKeys.find(transactions, ACCOUNT_MONTH, "tx_seq")
+    slice_number = F.coalesce(F.shiftleft(F.expr(_DAY), 24) + F.col(STRETCH).cast("bigint"), F.lit(0))
+    return hot.stretches(transactions, "tx_seq").withColumns({SLICE: slice_number, IS_BUSY: hot.is_hot()}).drop(STRETCH)
+
+
+def slice_totals() -> dict[str, Column]:
+    """The aggregates by which a busy account's slices know each other."""
+    return {
+        "rows": F.count("*"),
+        "day": F.max("tx_date"),
+        "last_channel": F.max_by("channel_code", "tx_seq"),
+        "amount_count": F.count("tx_amt"),
+        "amount_sum": F.sum("tx_amt"),
+        "amount_min": F.min("tx_amt"),
+    }
+
+
+def _slice_context(slices: DataFrame) -> DataFrame:
     """For each slice of a busy account: how the slice before it ended, and the totals of its day and month."""
-    slices = busy_rows.groupBy(*_SLICE, "tx_date").agg(
-        F.count("*").alias("rows"),
-        F.max_by("channel_code", "tx_seq").alias("last_channel"),
-        F.count("tx_amt").alias("amount_count"),
-        F.sum("tx_amt").alias("amount_sum"),
-    )
     month = Window.partitionBy(*ACCOUNT_MONTH)
-    in_order = month.orderBy("_slice")
+    in_order = month.orderBy(SLICE)
     return slices.select(
         *_SLICE,
-        F.lag("tx_date").over(in_order).alias("previous_date"),
+        F.lag("day").over(in_order).alias("previous_date"),
         F.lag("last_channel").over(in_order).alias("previous_channel"),
-        F.sum("rows").over(Window.partitionBy(*ACCOUNT_MONTH, "tx_date")).alias("day_tx_count"),
+        F.sum("rows").over(Window.partitionBy(*ACCOUNT_MONTH, "day")).alias("day_tx_count"),
         F.sum("amount_count").over(month).alias("amount_count"),
         F.sum("amount_sum").over(month).cast(MONEY_TOTAL).alias("amount_sum"),
+        F.min("amount_min").over(month).alias("amount_min"),
     )
 
 
@@ -48,18 +64,21 @@ def _is_large_amount(settings: FeatureSettings) -> Column:
 
 
 def with_history(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add ``gap_hours``, ``channel_changed``, ``day_tx_count`` and ``is_large_amount``.
+    """Add ``gap_hours``, ``channel_changed``, ``day_tx_count``, ``is_large_amount`` and ``above_lowest_amount``.
 
     The rows are shuffled once. Columns that the caller does not use are not computed.
     """
-    hot = HotKeys.find(transactions, ACCOUNT_MONTH, "tx_seq")
-    day = F.expr(f"coalesce(bigint(tx_date), {_UNDATED})")
-    slice_number = F.coalesce(F.shiftleft(day, 24) + F.col(STRETCH).cast("bigint"), F.lit(0))
-    sliced = hot.stretches(transactions, "tx_seq").withColumn("_slice", slice_number).drop(STRETCH)
-    rows = sliced.repartition(*_SLICE).join(_slice_context(sliced.where(hot.is_hot())), _SLICE, "left")
+    sliced = with_slices(transactions)
+    totals = (value.alias(name) for name, value in slice_totals().items())
+    return history_of_slices(sliced, sliced.where(IS_BUSY).groupBy(*_SLICE).agg(*totals), settings)
+
+
+def history_of_slices(sliced: DataFrame, busy_slices: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """``with_history`` for a caller that gets the ``slice_totals`` of the busy accounts from a pass of its own."""
+    rows = sliced.drop(IS_BUSY).repartition(*_SLICE).join(_slice_context(busy_slices), _SLICE, "left")
 
     # Account numbers share their first characters, so a leading hash settles most sort comparisons sooner.
-    rows = rows.withColumns({"_hash": F.xxhash64(*_SLICE), "_day": day})
+    rows = rows.withColumns({"_hash": F.xxhash64(*_SLICE), "_day": F.expr(_DAY)})
     in_order = Window.partitionBy("_hash", *_SLICE).orderBy("_day", "tx_seq")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_slice = F.row_number().over(in_order) == 1
@@ -73,16 +92,18 @@ def with_history(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SE
             "previous_channel": previous("previous_channel", "channel_code"),
             "amount_count": F.coalesce("amount_count", F.count("tx_amt").over(whole)),
             "amount_sum": F.coalesce("amount_sum", F.sum("tx_amt").over(whole)),
+            "amount_min": F.coalesce("amount_min", F.min("tx_amt").over(whole)),
         }
     )
 
     same_day = Window.partitionBy("_hash", *_SLICE, "_day")
     return rows.select(
-        *transactions.columns,
+        *sliced.drop(SLICE, IS_BUSY).columns,
         F.expr("24 * (double(tx_date) - previous_date) AS gap_hours"),
         F.expr("coalesce(channel_code != previous_channel, true) AS channel_changed"),
         F.coalesce("day_tx_count", F.count("*").over(same_day)).alias("day_tx_count"),
         _is_large_amount(settings).alias("is_large_amount"),
+        F.expr("double(tx_amt - amount_min) AS above_lowest_amount"),
     )
 
 

@@ -4,16 +4,24 @@ import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
 from ledgerhound.jobs import features as jobs
 from ledgerhound.operators import encoding, history
-from ledgerhound.operators.features import FEATURE_INPUTS, FEATURE_NAMES, amount_features, build_features
+from ledgerhound.operators.features import (
+    FEATURE_INPUTS,
+    FEATURE_NAMES,
+    amount_features,
+    build_features,
+    time_pattern_features,
+)
 from ledgerhound.operators.incremental import FeatureStore
 from ledgerhound.operators.prepare import repeat_on_transactions
 from ledgerhound.schemas import TRANSACTIONS, MissingColumnsError, ddl
 from ledgerhound.settings import FeatureSettings
+from ledgerhound.sources import live_table
 from ledgerhound.sources.tables import read_table
 from tests import odd_tables
 from tests.support import assert_matches_sql, plan_of, stop_before_commit, write_rows, write_tables
@@ -104,6 +112,7 @@ def awkward_amounts():
     most = 10**18 - 1
     cents = [[1, 2], [2, 3], [-1, -2], [0, 0, 1], [1, 1, 4], [1, 1, 5], [0, most], [most] * 200, [most, -most] * 80]
     cents += [[10**13 + step for step in (0, 1, 1, 3)], [10**17, 10**17, 4 * 10**17 + 1]]
+    cents += [[10**17 + step for step in (1, 2, 6)]]
     cents += [[draw.randrange(-20, 60) for _ in range(draw.choice([2, 4, 8]))] for _ in range(300)]
     return {f"A{number}": [Decimal(value).scaleb(-2) for value in values] for number, values in enumerate(cents)}
 
@@ -118,6 +127,7 @@ def test_amount_features_round_the_exact_value(spark, awkward_amounts):
         amounts = [Fraction(value) for value in awkward_amounts[account.acct_nbr]]
         mean = round(statistics.mean(amounts), 2)
         assert account.avg_tx_amount == float(mean)
+        assert account.std_tx_amount == pytest.approx(statistics.stdev(amounts), rel=1e-14, abs=0.00501)
         assert account.large_tx_ratio == sum(value > 2 * mean for value in amounts) / len(amounts)
         assert account.balance_usage_ratio == float(round(sum(amounts) / (mean + 1), 4))
 
@@ -142,6 +152,21 @@ def test_features_stay_in_the_jvm_and_read_only_their_columns(spark, sample_dir)
     assert not any(word in plan for word in ("Python", "SinglePartition", "Cartesian", "NestedLoop", "branch_no"))
 
 
+@pytest.mark.parametrize(("compute", "passes"), [(build_features, 3), (time_pattern_features, 1)])
+def test_features_read_the_transactions_only_so_often(spark, sample_dir, compute, passes):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    markers = "0 AS cancel_no_contact", "0 AS is_digital"
+    transactions = read_table(spark, sample_dir, "bank_txns").selectExpr("*", *markers)
+    compute(transactions.mapInArrow(count, transactions.schema)).collect()
+    assert seen.value == passes * transactions.count()
+
+
 def test_a_rerun_replaces_the_feature_table_and_saves_its_settings(spark, tiny_dir, tmp_path):
     first = jobs.account_features(spark, tiny_dir, tmp_path).count()
     never_risky = FeatureSettings(night_hours=(), risky_channels=())
@@ -188,3 +213,14 @@ def test_refreshing_survives_a_stop_and_a_delivery_sent_twice(spark, odd_dir, tm
     assert_matches_sql(jobs.refresh_features(spark, data_dir, tmp_path / "out"), odd_dir, "account_features")
     assert stored.applied() == ["1", "2", "3"]
     assert stored.read_commit("3").count() == len({(row["data_month"], row["acct_nbr"]) for row in rows[23_950:]})
+
+
+def test_many_small_deliveries_are_compacted_and_give_the_batch_features(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "FOLDERS_PER_COMPACTION", 2)
+    transactions = read_table(spark, odd_dir, "bank_txns")
+    store = FeatureStore(spark, str(tmp_path))
+    for number in range(5):
+        delivery = transactions.where(f"greatest(pmod(hash(tx_seq), 500) - 495, 0) = {number}")
+        store.apply(str(number), delivery, read_table(spark, odd_dir, "bank_accounts"))
+    assert_matches_sql(store.features.read().drop("tx_count", "last_tx_seq"), odd_dir, "account_features")
+    assert len({Path(file).parents[1] for file in store.history.table.read().inputFiles()}) == 2
