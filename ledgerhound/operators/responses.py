@@ -1,15 +1,13 @@
 """Stored language-model replies: their text, its length, and its tone."""
 
-import json
 import re
 from collections.abc import Sequence
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions import text
+from ledgerhound.functions import json_text, text
 from ledgerhound.plans.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -20,14 +18,6 @@ SENTIMENT_FIELDS = ["sentiment", "score", "positive_count", "negative_count"]
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _compact(value: Any) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
-
-
 def _text_parts(reply: dict) -> list | None:
     """The pieces of a reply's text, or None if its shape is broken. The first key that is present decides."""
     match reply:
@@ -36,24 +26,24 @@ def _text_parts(reply: dict) -> list | None:
         case {"content": list()}:
             return None
         case {"content": content}:
-            return [content if isinstance(content, str) else _compact(content)]
+            return [content if isinstance(content, str) else json_text.compact(content)]
         case {"completion": completion}:
             return [completion]
         case {"message": message}:
             return [message.get("content", "")] if isinstance(message, dict) else None
-    return [_compact(reply)]
+    return [json_text.compact(reply)]
 
 
 def _read_reply(body: str | None) -> tuple[str | None, str | None]:
     """A reply's error and content, of which exactly one is set."""
     try:
-        reply = json.loads(body or "", parse_constant=_refuse_constant)
+        reply = json_text.parse(body or "")
         if not isinstance(reply, dict):
             return INVALID_JSON, None
         if "error" in reply:
             return REPORTED, None
         parts = _text_parts(reply)
-    except (ValueError, RecursionError):
+    except ValueError:
         return INVALID_JSON, None
     if parts is None or not all(isinstance(part, str) for part in parts):
         return BAD_SHAPE, None
