@@ -4,6 +4,7 @@ import csv
 import json
 import math
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,9 @@ COLUMNS = {**TABLES, "answer_sheet": {"acct_nbr": "string", "y": "string", "rema
 # Makes small data take the paths of large data: nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Enough trees to find the planted fraud.
+SMALL_BUDGET = 12
+
 
 def write_rows(path, table, rows):
     """Write dicts as a Parquet file in the layout of an input table; columns that a dict lacks are null."""
@@ -109,6 +113,17 @@ def pairwise_auc(examples):
     return won / sum(w for _, w in fraud) / sum(v for _, v in other)
 
 
+def folder_content(folder):
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def scanned_rows(frame):
+    """Run a plan without shuffles, and count the rows that its one scan could not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -125,13 +140,18 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
-@contextmanager
 def stop_before_commit(table, name):
     """Expect the enclosed job to die after it has written the rows of a commit, but before the commit's marker."""
+    return stop_before_writing(f"*/{table}/_commits/*.{name}")
+
+
+@contextmanager
+def stop_before_writing(pattern):
+    """Expect the enclosed job to die when it comes to write a small file whose path fits the pattern."""
     write_text = files.write_text
 
     def write_or_stop(spark, path, text):
-        if f"/{table}/_commits/" in path and path.endswith(f".{name}"):
+        if fnmatch(path, pattern):
             raise OSError("stopped for the test")
         write_text(spark, path, text)
 
