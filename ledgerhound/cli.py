@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from pathlib import Path
 from typing import get_args
@@ -30,6 +30,7 @@ from ledgerhound.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+PURPOSE = "Find fraudulent bank accounts with Apache Spark."
 _DEFAULT = "default: %(default)s"
 
 # A job is a public function of these modules that takes a session.
@@ -80,10 +81,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(_flag(parameter.name), type=convert, **presence)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ledgerhound", description="Find fraudulent bank accounts with Apache Spark.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("ledgerhound", description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -92,9 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, purpose: str = PURPOSE) -> int:
     """Run one job. The exit status is 1 if it fails."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs, purpose).parse_args(argv))
     name, result_path = options.pop("job"), options.pop("result")
     if "night_hours" in options:
         options["settings"] = FeatureSettings.of({key: options.pop(key) for key in asdict(DEFAULT_SETTINGS)})
@@ -104,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerhound").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"ledgerhound {name}"), **options)
+        result = jobs[name](build_session(f"ledgerhound {name}"), **options)
         if result_path:
             result.write.parquet(result_path)
         else:

@@ -7,7 +7,7 @@ A threshold that is missing or unreadable is 0.5.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.jobs.inputs import feature_table, holdout_examples, read_watchlist
-from ledgerhound.operators import activity, curves, diagnostics, evaluation, features
+from ledgerhound.operators import activity, comparison, curves, decisions, diagnostics, evaluation, features
 from ledgerhound.operators.distribution import describe_scores
 from ledgerhound.operators.prepare import with_label
 from ledgerhound.plans.lineage import materialize
@@ -96,7 +96,7 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Find the threshold with the best F1, save it so that the output can serve as a ``model_dir``, and apply it.
+    """Find the threshold with the best F1, save it in the output's ``model`` for later jobs, and apply it.
 
     The curve flags scores at or above a candidate, but a threshold is applied strictly, so ``f1_score`` can fall
     short of ``curve_f1``.
@@ -104,10 +104,22 @@ def best_f1_threshold(spark: SparkSession, data_dir: str, output_dir: str | None
     cumulative = curves.cumulative_counts(curves.score_counts(holdout_examples(spark, data_dir)))
     best = materialize(curves.best_threshold(cumulative))
     if found := best.first():
-        save_threshold(spark, Output(spark, output_dir).folder, found.threshold)
+        save_threshold(spark, Output(spark, output_dir).model_dir, found.threshold)
     return best
 
 
+def threshold_boundary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accounts that strict comparison and rounding to four places drop, or add, at the tuned threshold.
+
+    Tuning flags raw scores at or above the threshold. If the other rules lose much fraud against that, train with
+    ``flag_boundary``.
+    """
+    cumulative = curves.cumulative_counts(curves.score_counts(holdout_examples(spark, data_dir)))
+    accounts = decisions.first_score_per_account(read_table(spark, data_dir, "holdout_scores"))
+    tuned = accounts.withColumn("threshold", curves.best_threshold(cumulative).select("threshold").scalar())
+    return comparison.boundary_rules(with_label(tuned, read_watchlist(spark, data_dir)))
+
+
 def holdout_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the confusion matrix, accuracy, precision, recall and F1 of the held-out transaction scores."""
     return curves.confusion_metrics(holdout_examples(spark, data_dir), load_threshold(spark, model_dir))

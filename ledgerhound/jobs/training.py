@@ -1,7 +1,6 @@
 """Jobs that split the training month, train the classifier, and question the result.
 
-``tree_budget`` defaults to a size that gives an answer quickly. A model for use should get the full budget of
-1,500 trees and be left to stop early.
+Training stops by itself once 50 more trees bring no better validation AUC, and at ``tree_budget`` at the latest.
 """
 
 import logging
@@ -11,25 +10,26 @@ from pyspark.sql import functions as F
 
 from ledgerhound.jobs.inputs import feature_table, labelled_features, read_watchlist
 from ledgerhound.model import experiments
-from ledgerhound.model.bundle import save_bundle
-from ledgerhound.model.classifier import BoostingParams
-from ledgerhound.model.training import Training, holdout_report, train
-from ledgerhound.operators import diagnostics
+from ledgerhound.model.bundle import Bundle, save_bundle
+from ledgerhound.model.classifier import FULL_TREE_BUDGET, BoostingParams
+from ledgerhound.model.training import Training, holdout_report, split_figures, train
+from ledgerhound.operators import comparison, diagnostics
 from ledgerhound.operators.audit import class_shares
-from ledgerhound.operators.curves import area_under_roc
+from ledgerhound.operators.curves import area_under_roc, confusion_metrics
 from ledgerhound.operators.prepare import with_label
-from ledgerhound.operators.splits import TEST, stratified_split
+from ledgerhound.operators.splits import TEST, VALIDATION, stratified_split
 from ledgerhound.plans.execution import run_together
 from ledgerhound.plans.lineage import materialize, stage
 from ledgerhound.plans.skew import fits_broadcast
-from ledgerhound.schemas import ACCOUNT_MONTH, TEST_MONTH, TRAIN_MONTH
+from ledgerhound.schemas import ACCOUNT_MONTH, DEFAULT_THRESHOLD, TEST_MONTH, TRAIN_MONTH
 from ledgerhound.settings import DEFAULT_SETTINGS, FeatureSettings
 from ledgerhound.sources.sinks import Output
 from ledgerhound.sources.tables import read_table, summary_frame
 
 log = logging.getLogger(__name__)
 
-QUICK_TREE_BUDGET = 12
+# Jobs that compare several models give each this many trees at most, unless told otherwise.
+COMPARISON_TREE_BUDGET = 100
 STRONGEST_CORRELATIONS = 5
 TOP_FEATURES = 10
 
@@ -62,18 +62,19 @@ def train_and_report(
     training, shares, correlations = run_together(
         spark, lambda: train(examples, params), class_shares(labelled).collect, lambda: _report_correlations(labelled)
     )
-    tested = training.model.score(examples.where(F.col("split") == TEST))
-    test_results, _ = run_together(
+    validated, tested = (training.model.score(examples.where(F.col("split") == name)) for name in (VALIDATION, TEST))
+    validation_results, test_results, _ = run_together(
         spark,
+        confusion_metrics(validated, training.threshold, "tx_count").first,
         lambda: holdout_report(tested, training.threshold),
         lambda: save_bundle(spark, output.model_dir, training, settings),
     )
     report = {
         "class_shares": [row.asDict() for row in shares],
         "trees": training.best.trees,
-        "validation_auc": training.best.validation_auc,
         "threshold": training.threshold,
         "top_features": dict(training.model.importances()[:TOP_FEATURES]),
+        "validation": {**validation_results.asDict(), "auc": training.best.validation_auc},
         "test": test_results,
     }
     for subject, figures in report.items():
@@ -87,7 +88,7 @@ def train_fraud_model(
     data_dir: str,
     output_dir: str | None = None,
     train_month: int = TRAIN_MONTH,
-    tree_budget: int = QUICK_TREE_BUDGET,
+    tree_budget: int = FULL_TREE_BUDGET,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     split_by_row: bool = False,
     flag_boundary: bool = False,
@@ -110,6 +111,52 @@ def train_fraud_model(
     )
 
 
+def tuned_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_month: int = TRAIN_MONTH,
+    tree_budget: int = FULL_TREE_BUDGET,
+) -> DataFrame:
+    """Train as ``train_fraud_model`` does, and set the three splits' results at the tuned threshold side by side.
+
+    The figures are over transactions. A wide gap between train and test shows overfitting, and one between
+    validation and test a threshold that was tuned on too little fraud.
+    """
+    scored = materialize(train_fraud_model(spark, data_dir, output_dir, train_month, tree_budget))
+    totals = scored.agg(F.max("threshold"), F.sum("tx_count"), F.expr("sum(is_fraud * tx_count)"))
+    threshold, rows, fraud_rows = totals.first()
+    figures = split_figures(scored, threshold)
+    return figures.selectExpr("*", f"{rows}L AS total_rows", f"{fraud_rows}L AS total_fraud_rows")
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    train_month: int = TRAIN_MONTH,
+    tree_budget: int = FULL_TREE_BUDGET,
+    deployed_threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Train a ``candidate`` and release it to ``model_dir`` only if its F1 beats that of the scores in ``saved_risk``.
+
+    Both are judged on the test accounts that both have scored. The decision goes to ``promotion.json``. A release is
+    all or nothing; without one, ``model_dir``, by default the output's ``model``, is not touched.
+    """
+    output = Output(spark, output_dir)
+    deployed = read_table(spark, data_dir, "saved_risk")
+    candidate = Output(spark, output.path("candidate"))
+    scored = train_fraud_model(spark, data_dir, candidate.folder, train_month, tree_budget)
+    accounts = materialize(comparison.side_by_side(scored, deployed, deployed_threshold))
+    decision = comparison.promotion_decision(accounts.where(F.col("split") == TEST))
+    log.info("Retraining: %s", decision)
+    output.write_report("promotion", decision)
+    if decision["promoted"]:
+        Bundle.load(spark, candidate.model_dir).release(spark, model_dir or output.model_dir)
+    return accounts.withColumns({name: F.lit(value) for name, value in decision.items()})
+
+
 def label_correlation(spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH) -> DataFrame:
     """Rank the features by their correlation with the fraud label, and warn of likely label leakage."""
     rows = _report_correlations(labelled_features(spark, data_dir, train_month))
@@ -145,7 +192,7 @@ def early_stopping_curve(
     data_dir: str,
     output_dir: str | None = None,
     train_month: int = TRAIN_MONTH,
-    tree_budget: int = QUICK_TREE_BUDGET,
+    tree_budget: int = FULL_TREE_BUDGET,
 ) -> DataFrame:
     """Show validation AUC by number of trees, up to where more no longer help, and save the best size as ``model``."""
     training = train(_split_examples(spark, data_dir, train_month), BoostingParams(tree_budget))
@@ -155,7 +202,7 @@ def early_stopping_curve(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH, tree_budget: int = QUICK_TREE_BUDGET
+    spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH, tree_budget: int = FULL_TREE_BUDGET
 ) -> DataFrame:
     """Train the classifier and show which of the 32 features it relies on most."""
     model = train(_split_examples(spark, data_dir, train_month), BoostingParams(tree_budget)).model
@@ -164,7 +211,7 @@ def feature_importance(
 
 
 def cross_validated_scores(
-    spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH, tree_budget: int = QUICK_TREE_BUDGET
+    spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH, tree_budget: int = COMPARISON_TREE_BUDGET
 ) -> DataFrame:
     """Give every labelled account a score from a model that never saw it, for an honest evaluation."""
     labelled = labelled_features(spark, data_dir, train_month)
@@ -177,7 +224,7 @@ def hyperparameter_search(
     data_dir: str,
     output_dir: str | None = None,
     train_month: int = TRAIN_MONTH,
-    tree_budget: int = QUICK_TREE_BUDGET,
+    tree_budget: int = COMPARISON_TREE_BUDGET,
 ) -> DataFrame:
     """Try shallower trees and no class weight beside the usual settings, and save the best as ``model``.
 
@@ -199,7 +246,7 @@ def hyperparameter_search(
 
 
 def split_leakage_comparison(
-    spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH, tree_budget: int = QUICK_TREE_BUDGET
+    spark: SparkSession, data_dir: str, train_month: int = TRAIN_MONTH, tree_budget: int = COMPARISON_TREE_BUDGET
 ) -> DataFrame:
     """Measure how much splitting by transaction instead of by account flatters the model's test results."""
     params = BoostingParams(tree_budget)

@@ -1,7 +1,11 @@
 """The fraud classifier: MLlib's gradient-boosted trees over the 32 account features."""
 
+import json
 import math
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -9,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.operators.features import FEATURE_NAMES, feature_array
-from ledgerhound.plans.execution import shuffle_partitions
 from ledgerhound.plans.lineage import materialize
 from ledgerhound.schemas import SEED, require_columns
 from ledgerhound.sources import files
@@ -19,6 +22,7 @@ FULL_TREE_BUDGET = 1_500
 # Every tree level sends one set of histograms per partition, so partitions should not be small.
 MIN_ACCOUNTS_PER_TASK = 20_000
 MAX_ACCOUNTS_PER_TASK = 1_000_000
+USUAL_TASKS = 200
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,30 @@ class FraudModel:
         predicted = self.ensemble.transform(_with_vector(features), {self.ensemble.leafCol: "leaves"})
         return predicted.select(*features.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
 
+    def leaf_margins(self) -> list[list[float]]:
+        """What each leaf of each tree adds to the margin. MLlib hands out all leaves at once only as text."""
+        trees = re.split(r"^\s*Tree \d+ ", self.ensemble.toDebugString, flags=re.MULTILINE)[1:]
+        weighted = zip(trees, self.ensemble.treeWeights, strict=True)
+        return [[weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree, weight in weighted]
+
+    def staged_margins(self, features: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Each row once for each of the ascending ``sizes``, as ``trees``, with its ``margin`` after so many trees.
+
+        Every tree is walked once, however many sizes there are.
+        """
+        table = F.from_json(F.lit(json.dumps(self.leaf_margins())), "array<array<double>>")
+        by_tree = F.zip_with("leaves", table, lambda leaf, margins: margins[leaf])
+        total = "aggregate(slice({}, {}, {}), 0D, (total, part) -> total + part)"
+        by_step = (total.format("by_tree", start + 1, end - start) for start, end in pairwise([0, *sizes]))
+        so_far = f"transform(by_step, (part, step) -> {total.format('by_step', 1, 'step + 1')})"
+        return (
+            self.with_leaves(features)
+            .withColumn("by_tree", by_tree)
+            .withColumn("by_step", F.expr(f"array({', '.join(by_step)})"))
+            .selectExpr(*features.columns, f"posexplode({so_far}) AS (trees, margin)")
+            .withColumn("trees", F.lit(list(sizes))[F.col("trees")])
+        )
+
     def first_trees(self, count: int) -> "FraudModel":
         """The ensemble as it stood after ``count`` trees. MLlib offers the constructor for this on the JVM only."""
         if count == self.size:
@@ -82,7 +110,7 @@ class FraudModel:
         return sorted(named, key=lambda entry: (-entry[1], entry[0]))
 
     def save(self, path: str) -> None:
-        self.ensemble.write().overwrite().save(path)
+        self.ensemble.write().save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
@@ -92,13 +120,12 @@ class FraudModel:
 
 
 def training_set(examples: DataFrame) -> DataFrame:
-    """Labelled feature rows as vectors, in a partitioning and order that make row sampling repeatable."""
+    """Labelled feature rows as vectors, partitioned and ordered by the data alone, so that row sampling repeats."""
     accounts = examples.count()
     if accounts == 0:
         raise ValueError("there are no labelled accounts to train on")
-    usual = shuffle_partitions(examples.sparkSession)
     fewest, most = math.ceil(accounts / MAX_ACCOUNTS_PER_TASK), math.ceil(accounts / MIN_ACCOUNTS_PER_TASK)
-    ordered = examples.repartition(max(fewest, min(usual, most)), "acct_nbr").sortWithinPartitions("acct_nbr")
+    ordered = examples.repartition(max(fewest, min(USUAL_TASKS, most)), "acct_nbr").sortWithinPartitions("acct_nbr")
     return materialize(_with_vector(ordered).select("features", "is_fraud", "tx_count"))
 
 

@@ -10,21 +10,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerhound.functions import metrics
 from ledgerhound.functions.numeric import SCORE_PLACES
 from ledgerhound.model.classifier import BoostingParams, FraudModel, fit_trees, training_set
 from ledgerhound.operators import curves
 from ledgerhound.operators.distribution import STATISTICS, describe_scores
-from ledgerhound.operators.splits import TRAIN, VALIDATION
+from ledgerhound.operators.splits import TEST, TRAIN, VALIDATION
 from ledgerhound.plans.execution import run_together
 from ledgerhound.schemas import DEFAULT_THRESHOLD
+from ledgerhound.sources.tables import summary_frame
 
 log = logging.getLogger(__name__)
 
 MAX_TREES_BETWEEN_CHECKS = 25
 MIN_CHECKS = 3
+REFIT_GROWTH = 3
 
 
 class Check(NamedTuple):
@@ -32,7 +35,6 @@ class Check(NamedTuple):
 
     trees: int
     validation_auc: float | None = None
-    threshold: float = DEFAULT_THRESHOLD
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class Training:
     model: FraudModel
     params: BoostingParams
     curve: list[Check]
+    tuned_score: float
 
     @property
     def best(self) -> Check:
@@ -48,7 +51,7 @@ class Training:
     @property
     def threshold(self) -> float:
         """The tuned score or, to flag that too, the largest number under both its raw and its published value."""
-        tuned = self.best.threshold
+        tuned = self.tuned_score
         return math.nextafter(min(tuned, round(tuned, SCORE_PLACES)), -1) if self.params.flag_boundary else tuned
 
 
@@ -65,40 +68,58 @@ def stopping_point(curve: Sequence[Check], patience: int) -> int | None:
     return None
 
 
+def _validate(scores: DataFrame, groups: Sequence[str] = ()) -> list[Row]:
+    cumulative = curves.cumulative_counts(curves.score_counts(scores, "tx_count", groups), groups)
+    return curves.curve_summary(cumulative, groups).collect()
+
+
 def _check_sizes(model: FraudModel, validation: DataFrame, sizes: Sequence[int]) -> list[Check]:
-    """Validate several sizes of one ensemble in one pass."""
-    for trees in sizes:
-        validation = model.first_trees(trees).score(validation, str(trees))
-    scores = validation.unpivot(["is_fraud", "tx_count"], [str(trees) for trees in sizes], "trees", "fraud_prob")
-    cumulative = curves.cumulative_counts(curves.score_counts(scores, "tx_count", ["trees"]), ["trees"])
-    found = {int(row.trees): (row.auc, row.threshold) for row in curves.curve_summary(cumulative, ["trees"]).collect()}
-    return [Check(trees, *found.get(trees, ())) for trees in sizes]
+    """Validate several sizes of one ensemble in one pass. Margins rank as probabilities do, and so have their AUC."""
+    margins = model.staged_margins(validation, sizes).withColumnRenamed("margin", "fraud_prob")
+    found = {row.trees: row.auc for row in _validate(margins, ["trees"])}
+    return [Check(trees, found.get(trees)) for trees in sizes]
 
 
 def train(examples: DataFrame, params: BoostingParams) -> Training:
     """Boost on the train examples until validation AUC stops improving, and keep the best size and its threshold.
 
-    MLlib cannot resume an ensemble, but with one seed a longer run repeats a shorter one's trees. So the length is
-    doubled until the stop is reached, which costs about twice the last run.
+    MLlib cannot resume an ensemble, but with one seed a longer run repeats a shorter one's trees. The first run is
+    just long enough to stop. Further ones are three times as long, or go straight to a budget that is near.
     """
     vectors = training_set(examples.where(F.col("split") == TRAIN))
     validation = examples.where(F.col("split") == VALIDATION)
     step = max(1, min(MAX_TREES_BETWEEN_CHECKS, params.patience, params.tree_budget // MIN_CHECKS))
-    pending = [*range(step, params.tree_budget, step), params.tree_budget]
+    all_sizes = [*range(step, params.tree_budget, step), params.tree_budget]
 
-    curve, length = [], params.patience
-    while pending and stopping_point(curve, params.patience) is None:
-        length *= 2
-        sizes = [trees for trees in pending if trees <= length]
-        pending = pending[len(sizes) :]
+    curve, stop, length = [], None, 2 * params.patience
+    while stop is None and len(curve) < len(all_sizes):
+        sizes = [trees for trees in all_sizes if trees <= length or 2 * length > params.tree_budget]
         model = fit_trees(vectors, params, sizes[-1])
-        curve += _check_sizes(model, validation, sizes)
+        curve = _check_sizes(model, validation, sizes)
+        stop = stopping_point(curve, params.patience)
+        length *= REFIT_GROWTH
 
-    stop = stopping_point(curve, params.patience)
     if stop is None:
         log.info("Used the whole budget of %d trees; a larger one may give a better model", params.tree_budget)
     curve = [check for check in curve if check.trees <= (stop or params.tree_budget)]
-    return Training(model.first_trees(best_check(curve).trees), params, curve)
+    model = model.first_trees(best_check(curve).trees)
+    (tuned,) = _validate(model.score(validation))
+    return Training(model, params, curve, DEFAULT_THRESHOLD if tuned.threshold is None else tuned.threshold)
+
+
+def split_figures(scored: DataFrame, threshold: float) -> DataFrame:
+    """For each of the three splits, even an empty one: its accounts, confusion matrix, quality and AUC."""
+    counts = curves.cumulative_counts(curves.score_counts(scored, "tx_count", ["split"]), ["split"])
+    fraud, other = F.expr("is_fraud * tx_count"), F.expr("(1 - is_fraud) * tx_count")
+    cells = metrics.confusion_cells(metrics.above("fraud_prob", threshold), fraud, other)
+    return (
+        summary_frame(scored.sparkSession, zip((TRAIN, VALIDATION, TEST)), "split string")
+        .withColumn("threshold", F.lit(threshold))
+        .join(scored.groupBy("split").agg(F.count("*").alias("account_count"), *cells), "split", "left")
+        .fillna(0)
+        .withColumns(metrics.quality())
+        .join(curves.curve_summary(counts, ["split"]).select("split", "auc"), "split", "left")
+    )
 
 
 def holdout_report(scored: DataFrame, threshold: float) -> dict:

@@ -19,8 +19,8 @@ TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TEST_SHARE = 0.2
 VALIDATION_SHARE_OF_REST = 0.2
 
+# So a band is a small part of what the session gives one task, however large the table.
 BANDS_PER_PARTITION = 16
-MAX_BAND_BITS = 14
 
 
 class _Cut(NamedTuple):
@@ -49,7 +49,7 @@ def _part_number(examples: DataFrame, key: str, seed: int, sizes_for: Callable[[
     bands = BANDS_PER_PARTITION * shuffle_partitions(examples.sparkSession)
     draw = F.xxhash64(F.lit(seed), key)
     position = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-    band = F.shiftright(draw, 64 - min(bands.bit_length(), MAX_BAND_BITS))
+    band = F.shiftright(draw, 64 - bands.bit_length())
     banded = examples.select("is_fraud", band.alias("band"), position.alias("position"))
     cuts = _cuts(banded, sizes_for)
     if not cuts:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.schemas import DEFAULT_THRESHOLD
 from ledgerhound.sources import files
+from ledgerhound.sources.versions import current_version
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +56,13 @@ class FeatureSettings:
         return tenths / 10
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        files.write_json(spark, f"{folder}/{SETTINGS_FILE}", asdict(self))
+        files.write_json(spark, f"{current_version(spark, folder)}/{SETTINGS_FILE}", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureSettings":
         """The settings saved in ``folder``, or the defaults, with a warning, if there are none."""
         try:
-            saved = files.read_json(spark, f"{folder}/{SETTINGS_FILE}")
+            saved = files.read_json(spark, f"{current_version(spark, folder)}/{SETTINGS_FILE}")
         except FileNotFoundError:
             log.warning("No feature settings in %s; using the defaults", folder)
             return cls()
@@ -77,7 +78,7 @@ DEFAULT_SETTINGS = FeatureSettings()
 
 
 def save_threshold(spark: SparkSession, folder: str, threshold: float) -> None:
-    files.write_text(spark, f"{folder}/{THRESHOLD_FILE}", repr(float(threshold)))
+    files.write_text(spark, f"{current_version(spark, folder)}/{THRESHOLD_FILE}", repr(float(threshold)))
 
 
 def load_threshold(spark: SparkSession, folder: str | None) -> float:
@@ -85,7 +86,7 @@ def load_threshold(spark: SparkSession, folder: str | None) -> float:
     if folder is None:
         return DEFAULT_THRESHOLD
     try:
-        threshold = float(files.read_text(spark, f"{folder}/{THRESHOLD_FILE}"))
+        threshold = float(files.read_text(spark, f"{current_version(spark, folder)}/{THRESHOLD_FILE}"))
     except (FileNotFoundError, ValueError, Py4JJavaError):
         threshold = math.nan
     if not math.isfinite(threshold):

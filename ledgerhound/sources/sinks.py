@@ -1,5 +1,6 @@
 """Where jobs write: named tables, CSV exports and reports inside one output folder."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,9 @@ class Output:
         writer.parquet(self._result_path(name), mode="overwrite")
         return self._stored(name, rows)
 
-    def write_csv(self, name: str, rows: DataFrame) -> None:
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV parts. Read in name order, they give sorted ``rows`` in their order."""
-        rows.write.csv(self._result_path(name), mode="overwrite", **CSV_FORMAT)
+        rows.write.partitionBy(*partition_by).csv(self._result_path(name), mode="overwrite", **CSV_FORMAT)
 
     def write_csv_months(self, name: str, rows: DataFrame) -> None:
         """Write CSV parts in one folder per month, keeping the months that ``rows`` lacks."""
@@ -82,6 +83,6 @@ class Output:
         """The path of a result, unless it holds something that is not an earlier result."""
         path = self.path(name)
         for entry in files.list_names(self.spark, path):
-            if not entry.startswith(("part-", "data_month=", "_", ".")):
+            if not entry.startswith(("part-", "data_month=", "file=", "_", ".")):
                 raise FileExistsError(f"will not replace {path}: it holds {entry}, which no job wrote")
         return path

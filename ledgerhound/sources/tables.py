@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[
     return rows.withColumns(casts) if casts else rows
 
 
+def table_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int | None:
+    """A hash of the tables' file names, sizes and times, which changes whenever they do. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = listing.load([table_path(data_dir, name) for name in names])
+    return listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def read_answer_sheet(spark: SparkSession, data_dir: str, sheet: str) -> DataFrame:
     """A sheet of accounts to mark, with whatever other columns it has."""
     rows = spark.read.parquet(table_path(data_dir, sheet))

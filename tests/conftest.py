@@ -6,7 +6,7 @@ import pytest
 from ledgerhound.jobs.training import train_fraud_model
 from ledgerhound.session import build_session
 from tests import odd_tables
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import AS_IF_LARGE, SMALL_BUDGET, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +54,5 @@ def as_if_large(spark):
 def trained(spark, sample_dir, tmp_path_factory):
     """One training on the sample tables: its output folder, its bundle's folder, and the accounts it returned."""
     folder = tmp_path_factory.mktemp("trained")
-    accounts = train_fraud_model(spark, sample_dir, folder).collect()
+    accounts = train_fraud_model(spark, sample_dir, folder, tree_budget=SMALL_BUDGET).collect()
     return SimpleNamespace(folder=folder, model_dir=f"{folder}/model", accounts=accounts)

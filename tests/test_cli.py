@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, csv_parts
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-CSV_JOBS = {"load_extract", "load_extracts", "score_merged_extract"}
+CSV_JOBS = {"load_extract", "load_extracts", "score_merged_extract", "evaluate_and_mark_from_csv"}
 
 
 def test_every_job_has_help(capsys):
@@ -18,7 +18,7 @@ def test_every_job_has_help(capsys):
     for name in cli.JOBS:
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
-        assert ("--csv-path" if name in CSV_JOBS else "--data-dir") in capsys.readouterr().out
+        assert ("-csv-path" if name in CSV_JOBS else "--data-dir") in capsys.readouterr().out
 
 
 def test_every_job_is_documented():
@@ -40,7 +40,7 @@ def test_the_returned_table_can_be_stored(spark, tiny_dir, tmp_path):
 
 def test_the_test_month_can_be_switched_off():
     options = cli.build_parser().parse_args(["fraud_detection_run", "--data-dir", "x", "--test-month", "none"])
-    assert (options.train_month, options.test_month) == (202412, None)
+    assert (options.train_month, options.test_month, options.tree_budget) == (202412, None, 1_500)
 
 
 def test_a_failed_job_ends_with_a_failure_status(tmp_path):

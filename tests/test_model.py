@@ -5,13 +5,15 @@ import math
 import shutil
 from collections import Counter
 from decimal import Decimal
+from functools import wraps
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound.jobs import risk_lists, runs, scoring, training
 from ledgerhound.jobs.inputs import labelled_features
-from ledgerhound.model import explain
+from ledgerhound.model import classifier, explain
 from ledgerhound.model.bundle import Bundle, save_bundle
 from ledgerhound.model.classifier import BoostingParams, fit_trees, training_set
 from ledgerhound.model.training import Check, best_check, stopping_point, train
@@ -20,9 +22,22 @@ from ledgerhound.operators.splits import stratified_split
 from ledgerhound.plain_sql import plain_sql
 from ledgerhound.settings import FeatureSettings
 from ledgerhound.sources.sinks import Output
+from ledgerhound.sources.versions import current_version
+from ledgerhound.streaming import alerts
 from tests import odd_tables
 from tests.csv_by_hand import DeliveredFile
-from tests.support import csv_parts, pairwise_auc, reported, run_sql, table_rows, write_tables
+from tests.support import (
+    SMALL_BUDGET,
+    csv_parts,
+    folder_content,
+    pairwise_auc,
+    reported,
+    run_sql,
+    session_settings,
+    stop_before_writing,
+    table_rows,
+    write_tables,
+)
 
 STUMPS = BoostingParams(tree_budget=4, max_depth=2)
 
@@ -100,6 +115,38 @@ def test_training_stops_early_and_keeps_the_best_size(examples):
     assert scores_of(result.model, examples) == scores_of(refitted, examples)
 
 
+def test_by_default_training_stops_fifty_trees_past_the_best(examples):
+    result = train(examples.withColumn("is_fraud", F.expr("int(total_ip_reuse > 0)")), BoostingParams(max_depth=1))
+    assert result.params.tree_budget == 1_500
+    assert (result.model.size, result.curve) == (25, [(25, 1.0), (50, 1.0), (75, 1.0)])
+
+
+def test_staged_margins_are_those_of_the_shorter_ensembles(spark, trained, labelled):
+    model = Bundle.load(spark, trained.model_dir).model
+    staged = model.staged_margins(labelled, [1, 3, model.size]).collect()
+    for size in (1, 3, model.size):
+        found = {row.acct_nbr: 1 / (1 + math.exp(-2 * row.margin)) for row in staged if row.trees == size}
+        assert found == pytest.approx(scores_of(model.first_trees(size), labelled))
+
+
+@pytest.mark.parametrize(("fraud_weight", "fraud_rows"), [(1, 1), (10, 1), (10, 3)])
+def test_an_account_weighs_its_transactions_times_the_fraud_weight(spark, fraud_weight, fraud_rows):
+    columns = ["string(id) AS acct_nbr", "int(id < 4) AS is_fraud", f"if(id < 4, {fraud_rows}, 2) AS tx_count"]
+    alike = spark.range(24).selectExpr(*columns, *(f"0D AS {name}" for name in FEATURE_NAMES))
+    model = fit_trees(training_set(alike), BoostingParams(fraud_weight=fraud_weight, row_share=1.0), trees=1)
+    fraud, other = 4 * fraud_rows * fraud_weight, 20 * 2
+    assert model.leaf_margins() == [[pytest.approx((fraud - other) / (fraud + other))]]
+
+
+def test_the_model_does_not_depend_on_the_width_of_the_session(spark, examples, monkeypatch):
+    monkeypatch.setattr(classifier, "MIN_ACCOUNTS_PER_TASK", 300)
+    models = []
+    for width in ("2", "13"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": width}):
+            models.append(fit_trees(training_set(examples.repartition("is_fraud", "tx_count")), STUMPS, 3))
+    assert scores_of(models[0], examples) == pytest.approx(scores_of(models[1], examples), abs=1e-12)
+
+
 def test_test_accounts_have_no_say(examples):
     flipped = examples.withColumn("is_fraud", F.expr("if(split = 'test', 1 - is_fraud, is_fraud)"))
     assert train(flipped, STUMPS).curve == train(examples, STUMPS).curve
@@ -137,9 +184,15 @@ def test_a_leaking_feature_is_warned_of(spark, tmp_path, caplog):
     assert "total_ip_reuse may leak the label" in caplog.text
 
 
-def test_a_bundle_replaces_an_older_one_and_scores_identically(spark, examples, trained, tmp_path):
+def test_a_bundle_replaces_an_older_one_whole_and_scores_identically(spark, examples, trained, tmp_path):
     shutil.copytree(trained.model_dir, tmp_path / "model")
     result, settings = train(examples, STUMPS), FeatureSettings(night_hours=(23,))
+    with stop_before_writing("*/training.json"):
+        save_bundle(spark, f"{tmp_path}/model", result, settings)
+    old = Bundle.load(spark, f"{tmp_path}/model")
+    assert (old.settings, old.threshold) == (FeatureSettings(), trained.accounts[0].threshold)
+    assert scores_of(old.model, examples) == {row.acct_nbr: row.fraud_prob for row in trained.accounts}
+
     save_bundle(spark, f"{tmp_path}/model", result, settings)
     bundle = Bundle.load(spark, f"{tmp_path}/model")
     assert (bundle.settings, bundle.threshold) == (settings, result.threshold)
@@ -158,15 +211,35 @@ def test_the_round_trip_check_finds_equal_scores_and_the_fallback_threshold(spar
 def test_only_the_trees_of_a_bundle_are_required(spark, trained, sample_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         scoring.score_accounts(spark, sample_dir, model_dir=str(tmp_path))
-    shutil.copytree(f"{trained.model_dir}/trees", tmp_path / "trees")
-    bundle = Bundle.load(spark, str(tmp_path))
+    shutil.copytree(f"{current_version(spark, trained.model_dir)}/trees", tmp_path / "model" / "trees")
+    saved = folder_content(tmp_path / "model")
+    bundle = Bundle.load(spark, f"{tmp_path}/model")
     assert (bundle.settings, bundle.threshold) == (FeatureSettings(), 0.5)
+    assert scoring.score_accounts(spark, sample_dir, tmp_path).first().threshold == 0.5
+    assert folder_content(tmp_path / "model") == saved
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scoring.score_accounts,
+        scoring.submit_test_month,
+        scoring.explain_account_scores,
+        scoring.early_warning_backtest,
+        alerts.stream_model_scoring,
+        runs.score_merged_extract,
+    ],
+)
+def test_scoring_never_trains(spark, tiny_dir, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        job(spark, tiny_dir, tmp_path)
+    assert folder_content(tmp_path) == {}
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_scoring_with_the_model_in_the_output_ranks_and_exports_every_month(spark, trained, sample_dir, tmp_path):
     shutil.copytree(trained.model_dir, tmp_path / "model")
-    scored = scoring.score_accounts(spark, sample_dir, tmp_path, tree_budget=1).collect()
+    scored = scoring.score_accounts(spark, sample_dir, tmp_path).collect()
     assert len(scored) == len({(row["data_month"], row["acct_nbr"]) for row in table_rows(sample_dir, "bank_txns")})
     in_training = {row.acct_nbr: row.raw_prob for row in scored if row.data_month == 202412}
     assert in_training == {row.acct_nbr: row.fraud_prob for row in trained.accounts}
@@ -219,6 +292,16 @@ def test_every_high_risk_account_gets_its_strongest_reasons(spark, trained, samp
     assert all(by_rank[account, 1].contribution >= by_rank[account, 2].contribution for account in high_risk)
 
 
+def test_no_reason_lowers_a_score(spark, trained, labelled):
+    bundle = Bundle.load(spark, trained.model_dir)
+    high_risk = bundle.assess(labelled).where("high_risk")
+    contributions = explain.contributions(high_risk, bundle).collect()
+    raising = Counter(row.acct_nbr for row in contributions if row.contribution > 0)
+    reasons = explain.main_reasons(high_risk, bundle).collect()
+    assert all(row.contribution > 0 for row in reasons)
+    assert Counter(row.acct_nbr for row in reasons) == {account: min(count, 5) for account, count in raising.items()}
+
+
 def test_importances_are_ranked_shares(spark, tiny_dir):
     rows = training.feature_importance(spark, tiny_dir, tree_budget=4).orderBy("importance_rank").collect()
     assert sorted(row.feature for row in rows) == sorted(FEATURE_NAMES)
@@ -240,8 +323,8 @@ def test_out_of_fold_scores_come_from_the_other_folds(spark, sample_dir, labelle
     rows = scored.collect()
     assert len(rows) == labelled.count()
     assert auc(rows) > 0.75
-    others = labelled.join(scored.where("fold != 2"), "acct_nbr", "left_semi")
-    expected = scores_of(fit_trees(training_set(others), BoostingParams(), 3), labelled)
+    others = scored.where("fold != 2").selectExpr("acct_nbr", "if(fold = 3, 'validation', 'train') AS split")
+    expected = scores_of(train(labelled.join(others, "acct_nbr"), BoostingParams(3)).model, labelled)
     assert all(row.fraud_prob == expected[row.acct_nbr] for row in rows if row.fold == 2)
 
 
@@ -251,7 +334,7 @@ def test_the_search_tests_and_saves_only_the_winner(spark, sample_dir, tmp_path)
     winner = max(rows, key=lambda row: row.validation_auc)
     assert [row for row in rows if row.is_best] == [row for row in rows if row.test_auc is not None] == [winner]
     assert winner.test_auc > 0.7
-    saved = json.loads((tmp_path / "model" / "training.json").read_text())["params"]
+    saved = json.loads(Path(current_version(spark, f"{tmp_path}/model"), "training.json").read_text())["params"]
     assert (saved["max_depth"], saved["fraud_weight"]) == winner[:2]
 
 
@@ -287,8 +370,30 @@ def test_a_failed_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, cap
     assert len(csv_parts(tmp_path / "out" / "answer_sheet_predicted")) == len(sheet)
 
 
+def test_a_rerun_redoes_the_stages_whose_inputs_or_options_changed(spark, tmp_path, monkeypatch):
+    stages, ran = ["prepare", "build_features", "train", "score", "evaluate", "submit"], []
+    for name in stages:
+        note = wraps(getattr(runs.MonthlyRun, name))(lambda run, name=name: ran.append(name))
+        monkeypatch.setattr(runs.MonthlyRun, name, note)
+    data_dir = write_tables(tmp_path / "in", **{name: [] for name in odd_tables.build()})
+
+    def rerun(tree_budget):
+        ran.clear()
+        choices = None, 202412, 202501, BoostingParams(tree_budget), FeatureSettings()
+        runs.MonthlyRun(spark, data_dir, Output(spark, tmp_path / "out"), *choices).run()
+        return ran
+
+    assert rerun(10) == stages
+    assert rerun(10) == []
+    with stop_before_writing("*/_finished/score"):
+        rerun(20)
+    assert rerun(20) == stages[3:]
+    write_tables(data_dir, watchlist=[{"acct_nbr": "A"}])
+    assert rerun(20) == stages
+
+
 def test_a_run_from_csv_files_scores_the_unlabelled_batch(spark, sample_dir, tmp_path):
-    risk = runs.fraud_run_from_csv(spark, sample_dir, tmp_path).collect()
+    risk = runs.fraud_run_from_csv(spark, sample_dir, tmp_path, SMALL_BUDGET).collect()
     files = [DeliveredFile(row) for row in table_rows(sample_dir, "csv_files") if row["file_kind"] == "predict"]
     counts = Counter(record["acct_nbr"] for file in files for record in file.good_records())
     assert sorted(row[:2] for row in risk) == sorted(counts.items())
@@ -308,11 +413,11 @@ def test_merged_extracts_give_the_same_model_and_scores_as_the_tables(spark, tra
         writer.writerow([*(name.upper() for name in list(rows[0])[2:]), "備註"])
         writer.writerows([*list(row.values())[2:], "功"] for row in [*rows, rows[0] | {"acct_nbr": "NA"}])
 
-    risk = runs.score_merged_extract(spark, str(path), tmp_path / "out", train_csv_path=str(path))
+    risk = runs.score_merged_extract(spark, str(path), tmp_path / "out", None, str(path), SMALL_BUDGET)
     expected = {
         (row.acct_nbr, row.tx_count, float(round(Decimal(repr(row.fraud_prob)), 4)), row.threshold)
         for row in trained.accounts
     }
-    assert set(risk.drop("high_risk").collect()) == expected
-    assert spark.read.parquet(f"{tmp_path}/out/predict_records_without_account").count() == 1
+    assert set(risk.select("acct_nbr", "tx_count", "fraud_prob", "threshold").collect()) == expected
+    assert spark.read.parquet(f"{tmp_path}/out/predict_quarantine").count() == 1
     assert len(risk_lists.top_risk_accounts(spark, f"{tmp_path}/out").collect()) == 10
