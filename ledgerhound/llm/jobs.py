@@ -54,7 +54,7 @@ def mix(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and say whether it is kept and whether toxic, by fixed rules and a model fitted on ``labels``."""
+    """Measure every document and judge its quality and toxicity, by fixed rules and a model fitted on ``labels``."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return quality.judge_quality(docs, fit_quality(docs, read(spark, data_dir, "labels"))).drop("text")
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerhound.llm import jobs
 from ledgerhound.llm.quality import QualityThresholds, fit_quality_model, judge_quality, platt_scaling
@@ -75,7 +76,7 @@ def test_measures_of_odd_rows_and_at_the_limits(spark, model, odd_rows):
 @pytest.mark.parametrize(("label", "kept"), [(None, True), (1, True), (0, False)])
 def test_one_class_or_no_examples(spark, label, kept):
     docs = documents(spark, [(0, None), *((number, prose(number)) for number in range(12))])
-    fitted = fit_quality_model(docs.selectExpr("text", f"int({'NULL' if label is None else label}) AS quality", "0 AS toxic"))
+    fitted = fit_quality_model(docs.withColumns({"quality": F.lit(label).cast("int"), "toxic": F.lit(0)}))
     assert judge_quality(documents(spark, [(1, prose("new"))]), fitted).select("kept", "toxic").first() == (kept, False)
     assert judge_quality(docs.limit(0), fitted).collect() == []
 
