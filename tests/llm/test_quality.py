@@ -45,7 +45,7 @@ def test_unseen_documents_are_judged_well_and_with_calibrated_probabilities(labe
 def test_a_few_telling_words_mark_a_text_as_toxic(spark):
     # The insults are made up for the test.
     def text(number):
-        return f"{prose(number, 120)} {'grobnik zlorp grobnik' if number % 8 == 0 else ''} {prose(-number, 40)}"
+        return f"{prose(number, 120)} {'grobnik zlorp grobnik' if number % 8 == 0 else ''} {prose(number + 600, 40)}"
 
     docs = documents(spark, [(number, text(number)) for number in range(600)])
     fitted = fit_quality_model(docs.where("doc_id < 400").selectExpr("text", "1 AS quality", "doc_id % 8 = 0 AS toxic"))
