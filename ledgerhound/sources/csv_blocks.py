@@ -1,8 +1,8 @@
 """Cutting CSV files of any size into records in parallel, by one grammar.
 
 A quote opens a field only at the field's start, and elsewhere it is text. Whether a line begins inside a quoted field
-depends on all lines before it. So each block of lines is summed up for both cases, a window over these summaries
-settles which case holds, and only the records that straddle two blocks are shuffled. The files are read once.
+depends on all lines before it. So each split of a file is read, and stored in blocks, with its outcome for both cases.
+A window over the splits settles which case holds, and only the records that straddle two blocks are regrouped.
 """
 
 import re
@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from ledgerhound.plans.execution import ship_with_tasks
 from ledgerhound.plans.lineage import stage
+from ledgerhound.plans.skew import lookup
 from ledgerhound.sources.csv_deliveries import ENCODINGS, decodes
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 64 << 10
+BLOCK_BYTES = 128 << 10
 # A longer record, such as follows a quote that is never closed, is reported as bad instead of being gathered.
 MAX_RECORD_CHARS = 16 << 20
 
@@ -31,10 +32,10 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED}"|(?!"))[^,]*+'
 _ENDS_INSIDE = re.compile(rf"(?:{_FIELD},)*+{_QUOTED}".encode())
 
-_BLOCK = ["file_id", "split", "part"]
-_BLOCKS = """file_id string, split long, part int, lines binary, fitting int,
-             ends_inside_if_outside boolean, started_if_outside int,
-             ends_inside_if_inside boolean, started_if_inside int"""
+# How a block stands if its split begins outside or inside a quoted field. Records are counted within the split.
+_CASES = {"if_outside": False, "if_inside": True}
+_STATE = "struct<starts_inside: boolean, ends_inside: boolean, started_before: long, started_so_far: long>"
+_BLOCKS = f"file_id string, split long, part int, lines binary, fitting int, if_outside {_STATE}, if_inside {_STATE}"
 
 
 def _cut(block: bytes, is_first: bool, inside: bool) -> tuple[list[bytes], bool]:
@@ -70,19 +71,22 @@ def _joined(lines: Iterator[tuple[str, bytes]], block_bytes: int) -> Iterator[by
 
 
 def _summed_up(spark: SparkSession, path: str) -> DataFrame:
-    """The files' blocks, each with the encodings that fit it and its outcome for either state at its start."""
+    """The files' blocks, each with the encodings that fit it and its outcome in either case."""
     schema = StructType.fromDDL(_BLOCKS)
     arrow_schema, block_bytes = to_arrow_schema(schema), BLOCK_BYTES
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, lines in groupby(_lines(batches), key=lambda entry: entry[0]):
             start, _, file = split.partition(" ")
+            so_far = [(inside, 0) for inside in _CASES.values()]
             for part, block in enumerate(_joined(lines, block_bytes)):
                 fitting = sum(decodes(block, name) << bit for bit, name in enumerate(ENCODINGS))
+                cuts = {inside: _cut(block, (start, part) == ("0", 0), inside) for inside in dict(so_far)}
                 values = [file, int(start), part, block, fitting]
-                for inside in (False, True):
-                    pieces, ends_inside = _cut(block, (start, part) == ("0", 0), inside)
-                    values += ends_inside, len(pieces) - inside
+                for case, (inside, started) in enumerate(so_far):
+                    pieces, ends_inside = cuts[inside]
+                    so_far[case] = ends_inside, started + len(pieces) - inside
+                    values.append((inside, ends_inside, started, so_far[case][1]))
                 yield pa.record_batch([[value] for value in values], schema=arrow_schema)
 
     # No character of the three encodings holds the byte of a line feed, a quote or a comma.
@@ -93,38 +97,43 @@ def _summed_up(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _settled(blocks: DataFrame) -> DataFrame:
-    """For each block: its file's encoding, its true state at both ends, and the records started before and by its end.
+    """For each split: whether it begins inside a quoted field, the records started before and in it, and what fits it.
 
-    A block either ends in one state whatever it starts in, or keeps the state, or flips it.
+    A split either ends in one state whatever it begins in, or keeps the state, or flips it.
     """
-    in_order = Window.partitionBy("file_id").orderBy("split", "part")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    if_outside, if_inside = F.col("ends_inside_if_outside"), F.col("ends_inside_if_inside")
+    outcomes = (F.max_by(case, "part").alias(case) for case in _CASES)
+    splits = blocks.groupBy("file_id", "split").agg(F.bit_and("fitting").alias("fitting"), *outcomes)
+    in_order = Window.partitionBy("file_id").orderBy("split")
+    if_outside, if_inside = (F.col(case)["ends_inside"] for case in _CASES)
     last_fixed = F.last(F.when(if_outside == if_inside, if_outside != F.col("flipped")), True).over(in_order)
-    started = F.expr("if(starts_inside, started_if_inside, started_if_outside)")
-    encodings = (F.when(F.expr(f"getbit(fitting, {bit}) = 1"), name) for bit, name in enumerate(ENCODINGS))
     return (
-        blocks.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(in_order) % 2 == 1)
-        .withColumn("fitting", F.bit_and("fitting").over(whole_file))
+        splits.withColumn("flipped", F.count_if(if_outside & ~if_inside).over(in_order) % 2 == 1)
         .withColumn("ends_inside", F.coalesce(last_fixed, F.lit(False)) != F.col("flipped"))
-        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
-        .withColumn("started_so_far", F.sum(started).over(in_order))
-        .select(
-            *_BLOCK,
-            F.coalesce(*encodings).alias("encoding"),
-            "starts_inside",
-            "ends_inside",
-            (F.col("started_so_far") - started).alias("started_before"),
-            "started_so_far",
-            F.lead("part").over(in_order).isNull().alias("is_last"),
-        )
+        .withColumn("begins_inside", F.lag("ends_inside", 1, False).over(in_order))
+        .withColumn("started", F.expr("if(begins_inside, if_inside, if_outside).started_so_far"))
+        .withColumn("in_earlier_splits", F.sum("started").over(in_order) - F.col("started"))
+        .select("file_id", "split", "fitting", "begins_inside", "in_earlier_splits", "started")
     )
 
 
 def read_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The stored blocks of the files under ``path``, and their states. ``file_id`` is a file's URI."""
+    """The files under ``path`` by URI, with ``encoding`` and ``record_count``, and their blocks in their true state."""
     blocks = stage(_summed_up(spark, path))
-    return blocks.select(*_BLOCK, "lines"), stage(_settled(blocks))
+    splits = stage(_settled(blocks))
+    encodings = (F.when(F.expr(f"getbit(bit_and(fitting), {bit}) = 1"), name) for bit, name in enumerate(ENCODINGS))
+    whole_files = splits.groupBy("file_id").agg(
+        F.coalesce(*encodings).alias("encoding"), F.expr("greatest(sum(started) - 1, 0) AS record_count")
+    )
+    blocks = lookup(blocks, splits, ["file_id", "split"], "inner", spread="part")
+    return whole_files, blocks.withColumn("state", F.expr("if(begins_inside, if_inside, if_outside)")).select(
+        "file_id",
+        "split",
+        "part",
+        "lines",
+        "state.starts_inside",
+        "state.ends_inside",
+        (F.col("in_earlier_splits") + F.col("state.started_before")).alias("started_before"),
+    )
 
 
 def _fields(record: Column) -> Column:
@@ -140,10 +149,10 @@ def _fields(record: Column) -> Column:
     return F.when(F.length(record) <= MAX_RECORD_CHARS, fields).otherwise(F.array())
 
 
-def numbered_records(blocks: DataFrame, states: DataFrame) -> DataFrame:
-    """The ``records`` of the blocks in ``states``, as runs of field arrays that begin at record number ``first``.
+def numbered_records(blocks: DataFrame, whole_files: DataFrame) -> DataFrame:
+    """The ``records`` of some blocks, as runs of field arrays that begin at record number ``first``.
 
-    A file's header is its record 0. The columns of ``states`` that describe a whole file are kept.
+    A file's header is its record 0. Each run has the columns of its row in ``whole_files``.
     """
 
     @F.arrow_udf("array<string>")
@@ -152,10 +161,9 @@ def numbered_records(blocks: DataFrame, states: DataFrame) -> DataFrame:
         texts = [[piece.decode(encoding, "replace") for piece in _cut(*block)[0]] for *block, encoding in rows]
         return pa.array(texts, pa.list_(pa.string()))
 
-    of_block = ["split", "part", "starts_inside", "ends_inside", "started_before", "started_so_far", "is_last"]
-    of_file = states.drop(*of_block).columns
+    of_file = whole_files.columns
     pieces = cut("lines", F.expr("split = 0 AND part = 0"), "starts_inside", "encoding").alias("pieces")
-    blocks = blocks.join(states.where("encoding IS NOT NULL"), _BLOCK)
+    blocks = lookup(blocks, whole_files.where("encoding IS NOT NULL"), ["file_id"], "inner", spread="part")
 
     inner = "slice(pieces, 1 + int(starts_inside), greatest(size(pieces) - int(starts_inside) - int(ends_inside), 0))"
     whole = blocks.select("*", pieces).select(

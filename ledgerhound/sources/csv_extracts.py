@@ -19,26 +19,20 @@ FILE_ORDER = "_file_order"
 
 def _read_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """A row for each file under ``path``, and the runs of ``records`` after the headers, with their files' columns."""
-    blocks, states = read_blocks(spark, path)
-    openings = numbered_records(blocks, states.where("started_before - int(starts_inside) = 0"))
+    whole_files, blocks = read_blocks(spark, path)
+    openings = numbered_records(blocks.where("started_before - int(starts_inside) = 0"), whole_files)
     titles = F.transform(F.col("records")[0], lambda title: F.regexp_replace(title, r"(?U)\A\s+|\s+\z", ""))
     headers = openings.where("first = 0 AND size(records) > 0").select("file_id", titles.alias("header"))
     by_name = Window.orderBy("file_id")
     described = stage(
-        states.where("is_last")
-        .join(headers, "file_id", "left")
-        .withColumn("record_count", F.expr("greatest(started_so_far - 1, 0)"))
-        .select(
-            "file_id",
-            "encoding",
+        whole_files.join(headers, "file_id", "left").select(
+            *whole_files.columns,
             F.expr("if(encoding IS NOT NULL, coalesce(header, array()), NULL) AS header"),
-            "record_count",
             F.row_number().over(by_name).alias("file_no"),
             (F.sum("record_count").over(by_name) - F.col("record_count")).alias("in_earlier_files"),
         )
     )
-    runs = numbered_records(blocks, lookup(states.drop("encoding"), described, ["file_id"], "inner", spread="part"))
-    return described, runs.selectExpr(
+    return described, numbered_records(blocks, described).selectExpr(
         *described.columns,
         "greatest(first - 1, 0) AS records_before",
         "if(first = 0, slice(records, 2, size(records)), records) AS records",
