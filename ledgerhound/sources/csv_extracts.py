@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.fields import parse_field
 from ledgerhound.plans.lineage import stage
-from ledgerhound.plans.skew import lookup
 from ledgerhound.schemas import MissingColumnsError
 from ledgerhound.sources.csv_blocks import numbered_records, read_blocks
 from ledgerhound.sources.csv_deliveries import ENCODINGS, with_status
