@@ -3,7 +3,6 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -62,6 +61,7 @@ class _Element:
 
     tag: str
     number: int = 0
+    class_names: str | None = None
     last: float = math.inf
     parent: "_Element | None" = None
     container: "_Element | None" = None
@@ -94,6 +94,7 @@ class _Segmenter(HTMLParser):
         self._elements = 0
         self._pieces: list[str] = []
         self._linked_chars = 0
+        self._after_break = False
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
@@ -129,7 +130,7 @@ class _Segmenter(HTMLParser):
             hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         self._elements += 1
         self._open_tags[tag] += 1
-        self._current = element = _Element(tag, self._elements, parent=parent)
+        self._current = element = _Element(tag, self._elements, attributes.get("class"), parent=parent)
         element.container = element if tag in CONTAINER_TAGS else parent.container
         element.semantic = element if tag in ("article", "main") else parent.semantic
         element.is_content = not words.isdisjoint(CONTENT_WORDS)
@@ -150,7 +151,11 @@ class _Segmenter(HTMLParser):
             if self._current.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(self._current.tag)
         elif tag == "br":
+            # A second line break in a row ends a paragraph.
+            if self._after_break:
+                self._end_block()
             self._pieces.append(" ")
+            self._after_break = True
         elif tag == "a":
             self._close("a")
         if tag not in VOID_TAGS:
@@ -169,6 +174,7 @@ class _Segmenter(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.unseen:
             self._pieces.append(data)
+            self._after_break = self._after_break and data.isspace()
             if self._current.in_link:
                 self._linked_chars += len("".join(data.split()))
 
@@ -193,13 +199,21 @@ def _furniture_flags(blocks: list[_Block]) -> list[bool]:
     return [block.element.furniture not in (None, *wrappers) for block in blocks]
 
 
-def _main_container(blocks: Iterable[_Block]) -> tuple[_Element | None, int]:
-    """The container with the most unlinked text, widened to the marked element around it, and its placement."""
-    weights: Counter[_Element | None] = Counter()
+def _main_container(blocks: list[_Block]) -> tuple[_Element | None, int]:
+    """The container with the most unlinked text, widened to the marked element around it, and its placement.
+
+    Siblings of one class that each hold a single block are paragraphs, and count for the container around them.
+    """
+    sizes = Counter(block.element.container for block in blocks)
+    kinds = {one: (one.parent, one.class_names) for one in sizes if one and sizes[one] == 1 and one.tag == "div"}
+    siblings = Counter(kinds.values())
+    weights: Counter[tuple] = Counter()
     for block in blocks:
-        words = block.plain_words + TITLE_WEIGHT * (block.element.tag == "h1" and block.element.semantic is not None)
-        weights[block.element.container] += words * (SEMANTIC_WEIGHT if block.element.semantic else 1)
-    largest = max(weights, key=weights.get, default=None)
+        element, kind = block.element, kinds.get(block.element.container)
+        words = block.plain_words + TITLE_WEIGHT * (element.tag == "h1")
+        candidate = (element.container.parent.container, kind) if siblings[kind] > 1 else (element.container, None)
+        weights[candidate] += words * (SEMANTIC_WEIGHT if element.semantic else 1)
+    largest, _ = max(weights, key=weights.get, default=(None, None))
     if largest is None:
         return None, NO_CONTAINER
     marked = largest.semantic or largest
@@ -215,7 +229,7 @@ def describe_blocks(html: str) -> tuple[list[str], list[tuple]]:
     segmenter.close()
     blocks = segmenter.blocks
     in_furniture = _furniture_flags(blocks)
-    main, placement = _main_container(block for block, flag in zip(blocks, in_furniture, strict=True) if not flag)
+    main, placement = _main_container([block for block, flag in zip(blocks, in_furniture, strict=True) if not flag])
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = []
     for place, (block, flag) in enumerate(zip(blocks, in_furniture, strict=True), 1):

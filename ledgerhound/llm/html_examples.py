@@ -10,7 +10,7 @@ from ledgerhound.schemas import SEED
 
 ARTICLES_PER_LAYOUT = 20
 
-# {title} and {body} are the main text. {links}, {line} and {prose} are furniture: menus, short notes and paragraphs.
+# The main text is {title}, {body}, {first} and {second}. The rest are menus and other text of three lengths.
 LAYOUTS = (
     "<header><h1>{line}</h1><nav>{links}</nav></header><main><article>{title}{body}</article>"
     "<section id=comments><h2>{line}</h2><article><p>{prose}</p></article><p>{line}</p></section></main>"
@@ -28,6 +28,8 @@ LAYOUTS = (
     "<div id=masthead><h1>{line}</h1></div><div class=cookies>{prose}</div><div>{title}{body}</div>"
     "<div class=comment>{prose}</div><div class=comment>{prose}</div><div id=footer>{prose}</div>",
     "<nav>{links}</nav><header><h1>{line}</h1>{line}</header>{title}<article>{body}</article>",
+    "<div class=a>{remark}</div><div>{links}</div><div>{title}{body}{first}</div><div><h3>{line}</h3>"
+    "<div><p>{line}</p><p>{remark}</p></div><div><p>{line}</p><p>{remark}</p></div></div><div>{links}</div>",
     "{title}{body}",
     "<article>{body}</article>",
     "<div>{title}{body}</div>",
@@ -47,11 +49,14 @@ class _Filler(dict):
     def _words(self, fewest: int, most: int, word: str = "other") -> str:
         return " ".join([word] * self.draw.randint(fewest, most))
 
-    def _main(self, tag: str, fewest: int, most: int) -> str:
-        words = self._words(fewest, most, "main").split()
-        self.main.append(" ".join(words))
+    def _partly_linked(self, text: str) -> str:
+        words = text.split()
         linked = self.draw.choice([0, 0, 0, len(words) // 8, len(words) // 2])
-        return f"<{tag}><a href=#>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
+        return f"<a href=#>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
+
+    def _main(self, tag: str, fewest: int, most: int) -> str:
+        self.main.append(self._words(fewest, most, "main"))
+        return f"<{tag}>{self._partly_linked(self.main[-1])}</{tag}>"
 
     def __missing__(self, part: str) -> str:
         if part == "title":
@@ -66,7 +71,7 @@ class _Filler(dict):
         if part == "links":
             items = (f"<a href=#>{self._words(1, 9)}</a>" for _ in range(self.draw.randint(1, 5)))
             return f"<ul><li>{self.draw.choice(['<li>', '<li>', ' | ']).join(items)}</ul>"
-        return self._words(1, 10) if part == "line" else self._words(10, 160)
+        return self._partly_linked(self._words(*{"line": (1, 10), "remark": (5, 90), "prose": (10, 160)}[part]))
 
 
 def example_pages(seed: int = SEED) -> Iterator[tuple[str, str]]:

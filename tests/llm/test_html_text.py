@@ -41,8 +41,11 @@ OTHER = prose(3, 70)
         f"<form id=page><div id=nav>{MENU}</div><div>{STORY}</div><div id=footer>{OTHER}</div></form>",
         f"<table><tr><td>{MENU}<td>{STORY}</table><p hidden>{OTHER}</p><div style='display: none'>{OTHER}</div>",
         f"<title>Tab</title><style>p {{}}</style><script>x = '<p>{OTHER}</p>'</script><!-- {OTHER} -->{STORY}<a href='",
+        f"<div>{MENU}</div><div>{STORY.replace('<p>', '<div class=x>').replace('</p>', '</div>')}</div><div>Us</div>",
+        f"<div>{MENU}</div><div>{STORY.replace('<p>', '').replace('</p>', '<br> <br/>')}</div><div>Imprint</div>",
+        f"<div>{STORY}</div><div>{f'<div><b>A reader wrote</b><p>{OTHER}</p></div>' * 3}</div>",
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_the_story_is_found_in_other_layouts(page):
     assert main_text(page, TREE) == STORY_TEXT
