@@ -39,7 +39,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(votes > shingles // 2).tobytes(), signed=True)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one link from each node to the lowest that they connect it with."""
     ends = [np.stack([batch["low"].to_numpy(), batch["high"].to_numpy()]) for batch in batches]
     if not ends:
@@ -74,7 +74,7 @@ def _components(docs: DataFrame, shingle_words: int, distance: int, max_bucket:
     # Copies share a fingerprint, so from here on a group of any size is one row.
     prints = stage(rows.groupBy("fingerprint").agg(F.min("identity").alias("own")))
     links = stage(link_fingerprints(prints.select("fingerprint"), distance, max_bucket))
-    links = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_contract, links.schema)
+    links = links.repartition(links.count() // LINKS_PER_TASK + 1).mapInArrow(_local_stars, links.schema)
     roots = stars(links).selectExpr("high AS fingerprint", "low AS root")
     prints = stage(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     return rows, prints

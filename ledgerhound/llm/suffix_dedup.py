@@ -37,12 +37,15 @@ from ledgerhound.llm.suffix_array import (
     suffix_array,
     windows_at,
 )
+from ledgerhound.plans.execution import shuffle_partitions
 
 WINDOW_BYTES = 50
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES, ROW_OVERHEAD_BYTES = 8 << 20, 200
 SHARD_BYTES = 128 << 10
 # A block is hashed in stretches of this many windows. No passage is longer, and each stretch is one home.
 STRETCH = 32 << 10
+# Beyond this many times the session's shuffle partitions, a task works through several blocks, one at a time.
+TASKS_PER_PARTITION = 4
 
 _HOME_BY_ANCHOR, _HOME_BY_WINDOW = -1, -2
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -319,13 +322,14 @@ def remove_repeated_spans(
     """
     if window < 1 or shard_bytes + STRETCH + window > MAX_SHARD_BYTES:
         raise ValueError(f"window must be positive, and with shard_bytes at most {MAX_SHARD_BYTES - STRETCH}")
-    total_bytes = docs.select(F.sum(F.length(text_bytes()) + 200)).first()[0] or 0
+    total_bytes = docs.select(F.sum(F.length(text_bytes()) + ROW_OVERHEAD_BYTES)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     blocks = max(total_bytes // block_bytes + 1, min(cores, total_bytes // shard_bytes))
+    tasks = min(blocks, TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
     search = _Search(window, blocks, shard_bytes, common_holders, hot_holders)
 
     def grouped(frame: DataFrame, number: str) -> GroupedData:
-        return frame.repartitionById(blocks, number).groupBy(number)
+        return frame.repartitionById(tasks, number).groupBy(number)
 
     result = StructType.fromDDL(_RESULT)
     rows = docs.select(
@@ -345,9 +349,9 @@ def remove_repeated_spans(
         grouped(rows, "block")
         .cogroup(grouped(homes, "block"))
         .applyInArrow(lambda block, replies: search.send_passages(block, replies), _PASSAGES)
-        .withColumn("task", F.pmod(F.hash("home"), F.lit(blocks)))
+        .withColumn("bin", F.pmod(F.hash("home"), F.lit(blocks)))
     )
-    repeats = grouped(passages, "task").applyInArrow(lambda task: search.find_repeats(task), _REPEATS)
+    repeats = grouped(passages, "bin").applyInArrow(lambda some: search.find_repeats(some), _REPEATS)
     return (
         grouped(rows, "block")
         .cogroup(grouped(repeats, "block"))
