@@ -1,4 +1,4 @@
-"""The fraud classifier: MLlib's gradient-boosted trees over the 32 account features."""
+"""The fraud classifier: gradient-boosted MLlib trees over the 32 account features."""
 
 import json
 import math
@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,13 @@ MIN_ACCOUNTS_PER_TASK = 20_000
 MAX_ACCOUNTS_PER_TASK = 1_000_000
 USUAL_TASKS = 200
 
+# MLlib's ensembles sum to half the log-odds.
+LOG_ODDS_PER_MARGIN = 2
+# Without a limit, an account that the model gets badly wrong would ask for a huge step.
+MAX_NEWTON_STEP = 4
+# A lost executor costs at most this many rounds' predictions.
+ROUNDS_BETWEEN_CUTS = 5
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -39,6 +49,8 @@ class BoostingParams:
     seed: int = SEED
     # Thresholds are tuned by flagging scores at or above them but applied strictly; this closes that gap.
     flag_boundary: bool = False
+    # These share their passes over the data and their gradients. 1 is classic boosting, and five times the passes.
+    trees_per_round: int = 5
 
 
 def _with_vector(features: DataFrame) -> DataFrame:
@@ -52,6 +64,15 @@ class FraudModel:
     def __init__(self, ensemble: GBTClassificationModel):
         self.ensemble = ensemble
 
+    @classmethod
+    def of(cls, trees: Sequence[JavaObject], weights: Sequence[float]) -> "FraudModel":
+        """An ensemble of regression trees. MLlib offers the constructor for this on the JVM only."""
+        gateway = SparkSession.active().sparkContext._gateway
+        ml = gateway.jvm.org.apache.spark.ml
+        tree_array = JavaWrapper._new_java_array(list(trees), ml.regression.DecisionTreeRegressionModel)
+        weight_array = JavaWrapper._new_java_array(list(weights), gateway.jvm.double)
+        return cls(GBTClassificationModel(ml.classification.GBTClassificationModel("fraud", tree_array, weight_array)))
+
     @property
     def size(self) -> int:
         return self.ensemble.getNumTrees
@@ -93,15 +114,6 @@ class FraudModel:
             .withColumn("trees", F.lit(list(sizes))[F.col("trees")])
         )
 
-    def first_trees(self, count: int) -> "FraudModel":
-        """The ensemble as it stood after ``count`` trees. MLlib offers the constructor for this on the JVM only."""
-        if count == self.size:
-            return self
-        whole = self.ensemble._java_obj
-        constructor = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        shortened = constructor(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
-        return FraudModel(GBTClassificationModel(shortened))
-
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the improvement that the splits bring, highest first; all 0 without a split."""
         has_splits = self.ensemble.totalNumNodes > self.size
@@ -129,22 +141,49 @@ def training_set(examples: DataFrame) -> DataFrame:
     return materialize(_with_vector(ordered).select("features", "is_fraud", "tx_count"))
 
 
-def fit_trees(vectors: DataFrame, params: BoostingParams, trees: int) -> FraudModel:
-    """Boost exactly ``trees`` trees on a ``training_set``.
+class Booster:
+    """Boosts on a ``training_set`` with logistic loss, and can go on from where it stands.
+
+    MLlib's own booster cannot be resumed, which early stopping needs, and takes a pass over the data for each level of
+    each tree. Here the ``trees_per_round`` of a round are fitted together, each on its own sample of rows and features,
+    to the Newton step at the round's start (Friedman, Hastie and Tibshirani, "Additive logistic regression", 2000).
 
     An account stands for all of its transactions, so it weighs its ``tx_count``, times the fraud weight if fraud.
     """
-    classifier = GBTClassifier(
-        labelCol="is_fraud",
-        weightCol="weight",
-        lossType="logistic",
-        maxIter=trees,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.row_share,
-        featureSubsetStrategy=str(float(params.feature_share)),
-        minInstancesPerNode=params.min_leaf_accounts,
-        seed=params.seed,
-    )
-    weight = F.col("tx_count") * F.when(F.col("is_fraud") == 1, params.fraud_weight).otherwise(1)
-    return FraudModel(classifier.fit(vectors.withColumn("weight", weight)))
+
+    def __init__(self, vectors: DataFrame, params: BoostingParams):
+        self._params, self._trees = params, []
+        self._rows = vectors.withColumn("log_odds", F.lit(0.0))
+        self._unsaved_rounds = 0
+
+    def grow_to(self, size: int) -> FraudModel:
+        """The ensemble of the first ``size`` trees, boosting as many as are still missing."""
+        while len(self._trees) < size:
+            self._add_round(min(self._params.trees_per_round, size - len(self._trees)))
+        return FraudModel.of(self._trees[:size], [self._params.learning_rate / LOG_ODDS_PER_MARGIN] * size)
+
+    def _add_round(self, trees: int) -> None:
+        params = self._params
+        if self._unsaved_rounds == ROUNDS_BETWEEN_CUTS:
+            self._rows, self._unsaved_rounds = materialize(self._rows), 0
+        error = F.col("is_fraud") - F.col("chance")
+        curvature = F.greatest(F.expr("chance * (1 - chance)"), F.abs(error) / MAX_NEWTON_STEP, F.lit(1e-12))
+        weight = F.col("tx_count") * F.when(F.col("is_fraud") == 1, params.fraud_weight).otherwise(1)
+        steps = self._rows.withColumn("chance", F.expr("1 / (1 + exp(-log_odds))")).select(
+            "features", (error / curvature).alias("label"), (weight * curvature).alias("weight")
+        )
+        forest = RandomForestRegressor(
+            weightCol="weight",
+            numTrees=trees,
+            maxDepth=params.max_depth,
+            subsamplingRate=params.row_share,
+            bootstrap=False,
+            featureSubsetStrategy=str(float(params.feature_share)),
+            minInstancesPerNode=params.min_leaf_accounts,
+            # MLlib adds the partition number to the seed, so the rounds' seeds must lie far apart.
+            seed=params.seed + len(self._trees) * 1_000_003,
+        ).fit(steps)
+        self._trees += forest._java_obj.trees()
+        moved = F.col("log_odds") + params.learning_rate * trees * F.col("prediction")
+        self._rows = forest.transform(self._rows).withColumn("log_odds", moved).drop("prediction")
+        self._unsaved_rounds += 1

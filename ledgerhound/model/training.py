@@ -6,6 +6,7 @@ example by ``tx_count``, which makes them figures over transactions.
 
 import logging
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions import metrics
 from ledgerhound.functions.numeric import SCORE_PLACES
-from ledgerhound.model.classifier import BoostingParams, FraudModel, fit_trees, training_set
+from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.operators import curves
 from ledgerhound.operators.distribution import STATISTICS, describe_scores
 from ledgerhound.operators.splits import TEST, TRAIN, VALIDATION
@@ -27,7 +28,6 @@ log = logging.getLogger(__name__)
 
 MAX_TREES_BETWEEN_CHECKS = 25
 MIN_CHECKS = 3
-REFIT_GROWTH = 3
 
 
 class Check(NamedTuple):
@@ -83,26 +83,24 @@ def _check_sizes(model: FraudModel, validation: DataFrame, sizes: Sequence[int])
 def train(examples: DataFrame, params: BoostingParams) -> Training:
     """Boost on the train examples until validation AUC stops improving, and keep the best size and its threshold.
 
-    MLlib cannot resume an ensemble, but with one seed a longer run repeats a shorter one's trees. The first run is
-    just long enough to stop. Further ones are three times as long, or go straight to a budget that is near.
+    The ensemble grows to the first size at which it could stop, and only then are the sizes on the way validated.
     """
-    vectors = training_set(examples.where(F.col("split") == TRAIN))
+    booster = Booster(training_set(examples.where(F.col("split") == TRAIN)), params)
     validation = examples.where(F.col("split") == VALIDATION)
     step = max(1, min(MAX_TREES_BETWEEN_CHECKS, params.patience, params.tree_budget // MIN_CHECKS))
     all_sizes = [*range(step, params.tree_budget, step), params.tree_budget]
 
-    curve, stop, length = [], None, 2 * params.patience
+    curve, stop = [], None
     while stop is None and len(curve) < len(all_sizes):
-        sizes = [trees for trees in all_sizes if trees <= length or 2 * length > params.tree_budget]
-        model = fit_trees(vectors, params, sizes[-1])
-        curve = _check_sizes(model, validation, sizes)
+        earliest_stop = (best_check(curve).trees if curve else step) + params.patience
+        sizes = all_sizes[: bisect_left(all_sizes, earliest_stop) + 1]
+        curve += _check_sizes(booster.grow_to(sizes[-1]), validation, sizes[len(curve) :])
         stop = stopping_point(curve, params.patience)
-        length *= REFIT_GROWTH
 
     if stop is None:
         log.info("Used the whole budget of %d trees; a larger one may give a better model", params.tree_budget)
     curve = [check for check in curve if check.trees <= (stop or params.tree_budget)]
-    model = model.first_trees(best_check(curve).trees)
+    model = booster.grow_to(best_check(curve).trees)
     (tuned,) = _validate(model.score(validation))
     return Training(model, params, curve, DEFAULT_THRESHOLD if tuned.threshold is None else tuned.threshold)
 

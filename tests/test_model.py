@@ -15,7 +15,7 @@ from ledgerhound.jobs import risk_lists, runs, scoring, training
 from ledgerhound.jobs.inputs import labelled_features
 from ledgerhound.model import classifier, explain
 from ledgerhound.model.bundle import Bundle, save_bundle
-from ledgerhound.model.classifier import BoostingParams, fit_trees, training_set
+from ledgerhound.model.classifier import Booster, BoostingParams, training_set
 from ledgerhound.model.training import Check, best_check, stopping_point, train
 from ledgerhound.operators.features import FEATURE_NAMES
 from ledgerhound.operators.splits import stratified_split
@@ -108,11 +108,11 @@ def test_stopping_rule(aucs, best, stop):
 
 
 def test_training_stops_early_and_keeps_the_best_size(examples):
-    params = BoostingParams(patience=3, max_depth=2, learning_rate=0.5)
+    params = BoostingParams(patience=3, max_depth=2, learning_rate=0.3, trees_per_round=3)
     result = train(examples, params)
     assert result.curve[-1].trees == result.best.trees + 3 < params.tree_budget
-    refitted = fit_trees(training_set(examples.where("split = 'train'").repartition(5)), params, result.best.trees)
-    assert scores_of(result.model, examples) == scores_of(refitted, examples)
+    refitted = Booster(training_set(examples.where("split = 'train'").repartition(5)), params)
+    assert scores_of(result.model, examples) == scores_of(refitted.grow_to(result.best.trees), examples)
 
 
 def test_by_default_training_stops_fifty_trees_past_the_best(examples):
@@ -121,21 +121,22 @@ def test_by_default_training_stops_fifty_trees_past_the_best(examples):
     assert (result.model.size, result.curve) == (25, [(25, 1.0), (50, 1.0), (75, 1.0)])
 
 
-def test_staged_margins_are_those_of_the_shorter_ensembles(spark, trained, labelled):
-    model = Bundle.load(spark, trained.model_dir).model
-    staged = model.staged_margins(labelled, [1, 3, model.size]).collect()
-    for size in (1, 3, model.size):
+def test_staged_margins_are_those_of_the_shorter_ensembles(labelled):
+    booster = Booster(training_set(labelled), BoostingParams())
+    staged = booster.grow_to(10).staged_margins(labelled, [3, 6, 10]).collect()
+    for size in (3, 6, 10):
         found = {row.acct_nbr: 1 / (1 + math.exp(-2 * row.margin)) for row in staged if row.trees == size}
-        assert found == pytest.approx(scores_of(model.first_trees(size), labelled))
+        assert found == pytest.approx(scores_of(booster.grow_to(size), labelled))
 
 
 @pytest.mark.parametrize(("fraud_weight", "fraud_rows"), [(1, 1), (10, 1), (10, 3)])
 def test_an_account_weighs_its_transactions_times_the_fraud_weight(spark, fraud_weight, fraud_rows):
     columns = ["string(id) AS acct_nbr", "int(id < 4) AS is_fraud", f"if(id < 4, {fraud_rows}, 2) AS tx_count"]
     alike = spark.range(24).selectExpr(*columns, *(f"0D AS {name}" for name in FEATURE_NAMES))
-    model = fit_trees(training_set(alike), BoostingParams(fraud_weight=fraud_weight, row_share=1.0), trees=1)
+    params = BoostingParams(fraud_weight=fraud_weight, row_share=1.0, learning_rate=0.2)
+    model = Booster(training_set(alike), params).grow_to(30)
     fraud, other = 4 * fraud_rows * fraud_weight, 20 * 2
-    assert model.leaf_margins() == [[pytest.approx((fraud - other) / (fraud + other))]]
+    assert model.score(alike).first().fraud_prob == pytest.approx(fraud / (fraud + other))
 
 
 def test_the_model_does_not_depend_on_the_width_of_the_session(spark, examples, monkeypatch):
@@ -143,7 +144,7 @@ def test_the_model_does_not_depend_on_the_width_of_the_session(spark, examples,
     models = []
     for width in ("2", "13"):
         with session_settings(spark, {"spark.sql.shuffle.partitions": width}):
-            models.append(fit_trees(training_set(examples.repartition("is_fraud", "tx_count")), STUMPS, 3))
+            models.append(Booster(training_set(examples.repartition("is_fraud", "tx_count")), STUMPS).grow_to(7))
     assert scores_of(models[0], examples) == pytest.approx(scores_of(models[1], examples), abs=1e-12)
 
 
