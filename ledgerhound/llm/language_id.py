@@ -18,7 +18,7 @@ from ledgerhound.schemas import SEED
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD, BUCKET_BITS, DIMENSIONS = 4, 17, 16
-MAX_TRAINING_ROWS, MAX_ROWS_PER_LANGUAGE, MAX_TRAINING_BYTES = 20_000, 1_000, 4 << 20
+MAX_TRAINING_ROWS, MAX_TRAINING_BYTES = 10_000, 4 << 20
 MIN_STEPS, LEARNING_RATE = 15_000, 0.5
 # The lengths, in characters, of the passages that training and calibration see.
 PASSAGE_LENGTHS = (8, 16, 32, 64, 128, 256, 512, 1_024)
@@ -131,14 +131,13 @@ def fit_language_model(
     label: str = "lang",
     precision: float = TARGET_PRECISION,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_rows_per_language: int = MAX_ROWS_PER_LANGUAGE,
     max_bytes: int = MAX_TRAINING_BYTES,
 ) -> LanguageModel:
-    """Fit on ``text`` and ``label``, using a sample within the three bounds, a fifth of it only for calibration.
+    """Fit on ``text`` and ``label``, using a sample within both bounds, a fifth of it only for calibration.
 
     The languages take turns in the sample. Rows without a letter or a label are ignored, and copies count once.
     """
-    sample = collect_examples(examples, label, max_rows, max_bytes, max_rows_per_language)
+    sample = collect_examples(examples, label, max_rows, max_bytes, balanced=True)
     texts: dict[str, list[str]] = {}
     for raw, language in sample:
         if any(map(str.isalpha, text := raw.decode("utf-8", "replace"))):

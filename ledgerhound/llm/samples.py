@@ -1,28 +1,32 @@
 """The bounded samples of labelled text on which the small classifiers are fitted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm.columns import text_bytes
+from ledgerhound.plans.lineage import stage
+from ledgerhound.plans.skew import lookup
 
 # One example in this many is set aside to calibrate the fitted model.
 CALIBRATION_EVERY = 5
 
 
 def collect_examples(
-    examples: DataFrame, label: str, max_rows: int, max_bytes: int, per_label: int | None = None
+    examples: DataFrame, label: str, max_rows: int, max_bytes: int, balanced: bool = False
 ) -> list[tuple[bytes, object]]:
     """Distinct (whole text, label) pairs in the order of their hashes, within both bounds.
 
-    Rows without text or label are no examples, and a text that no longer fits is passed over. With ``per_label``,
-    the labels take turns, so that rare ones are seen. The choice does not depend on the partitioning.
+    Rows without text or label are no examples, and a text that no longer fits is passed over. If ``balanced``, the
+    labels take turns, so that rare ones are seen. The choice does not depend on the partitioning.
     """
     rows = examples.select(text_bytes().alias("raw"), F.col(label).alias("label"))
     rows = rows.where("length(raw) > 0 AND label IS NOT NULL").withColumn("draw", F.xxhash64("raw", "label"))
     sizes = rows.select("draw", "label", F.length("raw").alias("size"), F.lit(0).alias("turn")).distinct()
-    if per_label:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        sizes = sizes.withColumn("turn", turn).where(F.col("turn") <= per_label)
+    if balanced:
+        # Hashes are uniform, so one tells the rank that a row can expect within its label, and no label is sorted.
+        sizes = stage(sizes)
+        sizes = lookup(sizes, stage(sizes.groupBy("label").count()), ["label"], spread="draw")
+        sizes = sizes.withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.col("count")).where(f"turn <= {max_rows}")
 
     chosen = []
     for row in sizes.orderBy("turn", "draw").take(max_rows):
