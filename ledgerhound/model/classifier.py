@@ -29,8 +29,8 @@ USUAL_TASKS = 200
 
 # MLlib's ensembles sum to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2
-# Without a limit, an account that the model gets badly wrong would ask for a huge step.
-MAX_NEWTON_STEP = 4
+# The negative gradient of MLlib's logistic loss with respect to the margin.
+_DOWNHILL = "4 * (is_fraud - 1 / (1 + exp(-2 * margin)))"
 # A lost executor costs at most this many rounds' predictions.
 ROUNDS_BETWEEN_CUTS = 5
 
@@ -142,36 +142,34 @@ def training_set(examples: DataFrame) -> DataFrame:
 
 
 class Booster:
-    """Boosts on a ``training_set`` with logistic loss, and can go on from where it stands.
+    """Gradient boosting with logistic loss on a ``training_set``, which can go on from where it stands.
 
     MLlib's own booster cannot be resumed, which early stopping needs, and takes a pass over the data for each level of
-    each tree. Here the ``trees_per_round`` of a round are fitted together, each on its own sample of rows and features,
-    to the Newton step at the round's start (Friedman, Hastie and Tibshirani, "Additive logistic regression", 2000).
+    each tree. Here the trees of a round share their passes and their gradients, each on its own sample of rows and
+    features. With one tree per round the model is MLlib's, in which the first tree is a starting point of full weight.
 
     An account stands for all of its transactions, so it weighs its ``tx_count``, times the fraud weight if fraud.
     """
 
     def __init__(self, vectors: DataFrame, params: BoostingParams):
-        self._params, self._trees = params, []
-        self._rows = vectors.withColumn("log_odds", F.lit(0.0))
-        self._unsaved_rounds = 0
+        weight = F.col("tx_count") * F.when(F.col("is_fraud") == 1, params.fraud_weight).otherwise(1)
+        self._rows = vectors.withColumns({"weight": weight, "margin": F.lit(0.0)})
+        self._params, self._unsaved_rounds = params, 0
+        self._trees: list[JavaObject] = []
+        self._tree_weights: list[float] = []
 
     def grow_to(self, size: int) -> FraudModel:
         """The ensemble of the first ``size`` trees, boosting as many as are still missing."""
-        while len(self._trees) < size:
-            self._add_round(min(self._params.trees_per_round, size - len(self._trees)))
-        return FraudModel.of(self._trees[:size], [self._params.learning_rate / LOG_ODDS_PER_MARGIN] * size)
+        if not self._trees:
+            self._add_round(1, "2D * is_fraud - 1", tree_weight=1.0)
+        while (missing := size - len(self._trees)) > 0:
+            self._add_round(min(self._params.trees_per_round, missing), _DOWNHILL, self._params.learning_rate)
+        return FraudModel.of(self._trees[:size], self._tree_weights[:size])
 
-    def _add_round(self, trees: int) -> None:
+    def _add_round(self, trees: int, target: str, tree_weight: float) -> None:
         params = self._params
         if self._unsaved_rounds == ROUNDS_BETWEEN_CUTS:
             self._rows, self._unsaved_rounds = materialize(self._rows), 0
-        error = F.col("is_fraud") - F.col("chance")
-        curvature = F.greatest(F.expr("chance * (1 - chance)"), F.abs(error) / MAX_NEWTON_STEP, F.lit(1e-12))
-        weight = F.col("tx_count") * F.when(F.col("is_fraud") == 1, params.fraud_weight).otherwise(1)
-        steps = self._rows.withColumn("chance", F.expr("1 / (1 + exp(-log_odds))")).select(
-            "features", (error / curvature).alias("label"), (weight * curvature).alias("weight")
-        )
         forest = RandomForestRegressor(
             weightCol="weight",
             numTrees=trees,
@@ -180,10 +178,10 @@ class Booster:
             bootstrap=False,
             featureSubsetStrategy=str(float(params.feature_share)),
             minInstancesPerNode=params.min_leaf_accounts,
-            # MLlib adds the partition number to the seed, so the rounds' seeds must lie far apart.
-            seed=params.seed + len(self._trees) * 1_000_003,
-        ).fit(steps)
+            seed=params.seed + len(self._trees),
+        ).fit(self._rows.withColumn("label", F.expr(target)))
         self._trees += forest._java_obj.trees()
-        moved = F.col("log_odds") + params.learning_rate * trees * F.col("prediction")
-        self._rows = forest.transform(self._rows).withColumn("log_odds", moved).drop("prediction")
+        self._tree_weights += [tree_weight] * trees
+        moved = F.col("margin") + tree_weight * trees * F.col("prediction")
+        self._rows = forest.transform(self._rows).withColumn("margin", moved).drop("prediction")
         self._unsaved_rounds += 1

@@ -9,13 +9,14 @@ from functools import wraps
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from ledgerhound.jobs import risk_lists, runs, scoring, training
 from ledgerhound.jobs.inputs import labelled_features
 from ledgerhound.model import classifier, explain
 from ledgerhound.model.bundle import Bundle, save_bundle
-from ledgerhound.model.classifier import Booster, BoostingParams, training_set
+from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import Check, best_check, stopping_point, train
 from ledgerhound.operators.features import FEATURE_NAMES
 from ledgerhound.operators.splits import stratified_split
@@ -108,11 +109,12 @@ def test_stopping_rule(aucs, best, stop):
 
 
 def test_training_stops_early_and_keeps_the_best_size(examples):
-    params = BoostingParams(patience=3, max_depth=2, learning_rate=0.3, trees_per_round=3)
+    params = BoostingParams(patience=3, max_depth=2, learning_rate=0.5)
     result = train(examples, params)
     assert result.curve[-1].trees == result.best.trees + 3 < params.tree_budget
     refitted = Booster(training_set(examples.where("split = 'train'").repartition(5)), params)
-    assert scores_of(result.model, examples) == scores_of(refitted.grow_to(result.best.trees), examples)
+    by_size = {check.trees: refitted.grow_to(check.trees) for check in result.curve[:-1]}
+    assert scores_of(result.model, examples) == scores_of(by_size[result.best.trees], examples)
 
 
 def test_by_default_training_stops_fifty_trees_past_the_best(examples):
@@ -133,10 +135,17 @@ def test_staged_margins_are_those_of_the_shorter_ensembles(labelled):
 def test_an_account_weighs_its_transactions_times_the_fraud_weight(spark, fraud_weight, fraud_rows):
     columns = ["string(id) AS acct_nbr", "int(id < 4) AS is_fraud", f"if(id < 4, {fraud_rows}, 2) AS tx_count"]
     alike = spark.range(24).selectExpr(*columns, *(f"0D AS {name}" for name in FEATURE_NAMES))
-    params = BoostingParams(fraud_weight=fraud_weight, row_share=1.0, learning_rate=0.2)
-    model = Booster(training_set(alike), params).grow_to(30)
+    model = Booster(training_set(alike), BoostingParams(fraud_weight=fraud_weight, row_share=1.0)).grow_to(1)
     fraud, other = 4 * fraud_rows * fraud_weight, 20 * 2
-    assert model.score(alike).first().fraud_prob == pytest.approx(fraud / (fraud + other))
+    assert model.leaf_margins() == [[pytest.approx((fraud - other) / (fraud + other))]]
+
+
+def test_with_one_tree_per_round_the_model_is_that_of_mllib(labelled):
+    vectors = training_set(labelled)
+    ours = Booster(vectors, BoostingParams(max_depth=3, fraud_weight=1, trees_per_round=1)).grow_to(4)
+    sampling = {"subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "minInstancesPerNode": 10, "seed": 42}
+    theirs = GBTClassifier(labelCol="is_fraud", weightCol="tx_count", maxIter=4, maxDepth=3, stepSize=0.03, **sampling)
+    assert scores_of(ours, labelled) == pytest.approx(scores_of(FraudModel(theirs.fit(vectors)), labelled))
 
 
 def test_the_model_does_not_depend_on_the_width_of_the_session(spark, examples, monkeypatch):
