@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions import json_text, text
+from ledgerhound.functions import text
+from ledgerhound.functions.json_text import compact, parse
 from ledgerhound.plans.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,18 +27,18 @@ def _text_parts(reply: dict) -> list | None:
         case {"content": list()}:
             return None
         case {"content": content}:
-            return [content if isinstance(content, str) else json_text.compact(content)]
+            return [content if isinstance(content, str) else compact(content)]
         case {"completion": completion}:
             return [completion]
         case {"message": message}:
             return [message.get("content", "")] if isinstance(message, dict) else None
-    return [json_text.compact(reply)]
+    return [compact(reply)]
 
 
 def _read_reply(body: str | None) -> tuple[str | None, str | None]:
     """A reply's error and content, of which exactly one is set."""
     try:
-        reply = json_text.parse(body or "")
+        reply = parse(body or "")
         if not isinstance(reply, dict):
             return INVALID_JSON, None
         if "error" in reply:
