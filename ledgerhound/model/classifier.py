@@ -162,8 +162,10 @@ class Booster:
         """The ensemble of the first ``size`` trees, boosting as many as are still missing."""
         if not self._trees:
             self._add_round(1, "2D * is_fraud - 1", tree_weight=1.0)
-        while (missing := size - len(self._trees)) > 0:
-            self._add_round(min(self._params.trees_per_round, missing), _DOWNHILL, self._params.learning_rate)
+        # Only the budget cuts a round short, so the trees do not depend on the sizes asked for on the way.
+        while len(self._trees) < size:
+            room = max(self._params.tree_budget, size) - len(self._trees)
+            self._add_round(min(self._params.trees_per_round, room), _DOWNHILL, self._params.learning_rate)
         return FraudModel.of(self._trees[:size], self._tree_weights[:size])
 
     def _add_round(self, trees: int, target: str, tree_weight: float) -> None:
