@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.plans.lineage import stage
 from ledgerhound.plans.ordering import ranked
-from ledgerhound.plans.skew import fits_broadcast, lookup
+from ledgerhound.plans.skew import KeySample, fits_broadcast, lookup
 
 NO_CODE = -1
 
@@ -24,11 +24,11 @@ def apply_codes(
 ) -> DataFrame:
     """Replace each of the columns by ``<column>_code``. Nulls and values that the book lacks get ``NO_CODE``."""
     book_is_small = fits_broadcast(code_book)
-    encoded = rows
+    encoded, sample = rows, KeySample(rows.select(*groups, *columns))
     for column in columns:
         codes = code_book.where(F.col("attribute") == column).selectExpr(*groups, f"value AS {column}", "code")
         # Stored on its own, a short code list is seen to be small even when the whole book is not.
         codes = codes if book_is_small else stage(codes)
-        encoded = lookup(encoded, codes, [*groups, column], spread=spread, keys_from=rows)
+        encoded = lookup(encoded, codes, [*groups, column], spread=spread, keys_from=sample)
         encoded = encoded.withColumn(f"{column}_code", F.coalesce("code", F.lit(NO_CODE))).drop(column, "code")
     return encoded.select(*rows.drop(*columns).columns, *(f"{column}_code" for column in columns))

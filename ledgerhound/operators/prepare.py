@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerhound.operators.lists import accepted_rows, reported_accounts
 from ledgerhound.plans.lineage import stage
 from ledgerhound.plans.ordering import running_totals
-from ledgerhound.plans.skew import fits_broadcast, lookup
+from ledgerhound.plans.skew import KeySample, fits_broadcast, lookup
 from ledgerhound.schemas import ACCOUNT_MONTH
 
 ACCOUNT_ATTRIBUTES = ["cancel_no_contact", "is_digital", "acct_open_dt"]
@@ -43,9 +43,9 @@ def merge_sources(
     dimensions = [(table, ACCOUNT_MONTH) for table in by_account]
     dimensions.append((accepted_rows(customer_list, "cust_id"), ["data_month", "cust_id"]))
 
-    merged = transactions
+    merged, sample = transactions, KeySample(transactions.select(*ACCOUNT_MONTH, "cust_id"))
     for table, keys in dimensions:
-        merged = lookup(merged, table, keys, spread="tx_seq", keys_from=transactions)
+        merged = lookup(merged, table, keys, spread="tx_seq", keys_from=sample)
     label = f"if(data_month = {train_month:d}, coalesce(is_fraud, 0), NULL) AS is_fraud"
     return merged.selectExpr(*transactions.columns, *ACCOUNT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES, label)
 

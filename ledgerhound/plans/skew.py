@@ -8,12 +8,14 @@ aggregated on the join key.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.plans.execution import shuffle_partitions
+from ledgerhound.plans.lineage import stage
 from ledgerhound.schemas import SEED
 
 SALT = "_salt"
@@ -40,6 +42,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= limit
 
 
+def _all_pieces(frame: DataFrame) -> int:
+    return PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+
+
+def _sample(frame: DataFrame) -> DataFrame:
+    share = _all_pieces(frame) * SAMPLE_BYTES_PER_PIECE / max(_estimated_bytes(frame), 1)
+    return frame.sample(min(max(share, MIN_SAMPLE_SHARE), MAX_SAMPLE_SHARE), SEED)
+
+
 def _quantiles(column: str, parts: int) -> Column:
     """Aggregate: the values that cut a column into about equally filled parts; null if it has no values."""
     sketch = f"kll_sketch_agg_double({column}, {max(4 * parts, 1_000)})"
@@ -63,12 +74,14 @@ class HotKeys:
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str], sequence: str | None = None) -> "HotKeys":
         """Sample ``frame`` once. Given a numeric ``sequence`` column, also note its quantiles for ``stretches``."""
-        all_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        share = all_pieces * SAMPLE_BYTES_PER_PIECE / max(_estimated_bytes(frame), 1)
-        sample = frame.sample(min(max(share, MIN_SAMPLE_SHARE), MAX_SAMPLE_SHARE), SEED)
+        return cls.in_sample(_sample(frame), keys, sequence)
 
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str], sequence: str | None = None) -> "HotKeys":
+        """Like ``find``, from a sample that is already drawn."""
+        all_pieces = _all_pieces(sample)
         # The casts give the same hash on the other side of a join, where the keys may be of a wider type.
-        typed_keys = (f"try_cast({name} AS {kind})" for name, kind in frame.select(*keys).dtypes)
+        typed_keys = (f"try_cast({name} AS {kind})" for name, kind in sample.select(*keys).dtypes)
         hash_sql = f"xxhash64({', '.join(typed_keys)})"
         # Each row counts for its key, and once more, under no key, for the whole sample.
         own, overall = f"{hash_sql}, NULL", f"NULL, double({sequence or 'NULL'})"
@@ -123,24 +136,36 @@ class HotKeys:
         return Bucketizer(splits=splits, inputCol="_position", outputCol=STRETCH).transform(positions).drop("_position")
 
 
+class KeySample:
+    """One pass over a table's key columns for all lookups on it, made only if one of them has to know the hot keys."""
+
+    def __init__(self, key_columns: DataFrame):
+        self._key_columns = key_columns
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return stage(_sample(self._key_columns))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     spread: str | None = None,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``dimension`` with one row per key.
 
     A dimension within the broadcast limit is broadcast. Beyond it, the dimension rows of hot keys are repeated
     and their facts salted: by the column ``spread``, or else by the whole row and its partition, never at random,
     so that a retried task sends every row the same way. ``how`` is left, inner, left_semi or left_anti.
-    ``keys_from`` is a frame with the same keys that is cheaper to sample than ``facts``.
+    ``keys_from`` is a frame with the same keys that is cheaper to sample than ``facts``, or a shared sample.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    hot = HotKeys.find(facts if keys_from is None else keys_from, keys)
+    keys_from = facts if keys_from is None else keys_from
+    hot = HotKeys.in_sample(keys_from.rows if isinstance(keys_from, KeySample) else _sample(keys_from), keys)
     if not hot:
         return facts.join(dimension, list(keys), how)
     salted = hot.salt(facts, spread or F.hash("*", F.spark_partition_id()))

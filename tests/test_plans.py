@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerhound.operators.history import with_history
 from ledgerhound.plans.lineage import new_folder, shared_folder, stage, staging_scope
 from ledgerhound.plans.ordering import ranked, running_totals
-from ledgerhound.plans.skew import PIECES_PER_PARTITION, HotKeys, lookup
+from ledgerhound.plans.skew import PIECES_PER_PARTITION, HotKeys, KeySample, lookup
 from ledgerhound.sources import files
 from tests.support import plan_of
 
@@ -45,6 +45,34 @@ def test_a_lookup_spreads_hot_keys(facts, dimension):
     assert largest_partition_share(lookup(facts, dimension, ["key"], spread="id")) < 0.22
 
 
+def counted_keys(facts):
+    """A shared sample of two key columns, and the count of the rows that drawing it has read."""
+    reads = facts.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    keys = facts.select("key", "id")
+    return KeySample(keys.mapInArrow(count, keys.schema)), reads
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_several_lookups_find_their_hot_keys_in_one_pass(spark, facts, dimension):
+    sample, reads = counted_keys(facts)
+    named = lookup(facts, spark.range(ROWS).withColumn("name", F.hex("id")), ["id"], keys_from=sample)
+    joined = lookup(named, dimension, ["key"], spread="id", keys_from=sample)
+    assert largest_partition_share(joined) < 0.22
+    assert joined.count() == reads.value == ROWS
+
+
+def test_broadcast_lookups_draw_no_sample(facts, dimension):
+    sample, reads = counted_keys(facts)
+    assert lookup(facts, dimension, ["key"], keys_from=sample).count() == ROWS
+    assert reads.value == 0
+
+
 def test_only_a_small_dimension_is_broadcast(spark, facts, dimension):
     assert "Broadcast" in plan_of(lookup(facts, dimension, ["key"]))
     assert "Broadcast" not in plan_of(lookup(facts, spark.range(10**9).toDF("key"), ["key"]))
