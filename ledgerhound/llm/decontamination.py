@@ -17,6 +17,7 @@ from ledgerhound.llm.arrays import expand_ranges, run_starts
 from ledgerhound.llm.columns import other_columns, text_bytes, with_text_fields
 from ledgerhound.llm.ngrams import PIECE, Folding, code_points, ngram_hashes
 from ledgerhound.plans.lineage import stage
+from ledgerhound.plans.ordering import running_totals
 from ledgerhound.plans.skew import lookup
 
 BENCHMARK_BLOCK_BYTES = 1 << 20
@@ -162,34 +163,46 @@ def _with_matches(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFra
     return with_text_fields(docs, lambda batch: zip(index.search(batch)), _MATCHES)
 
 
+def benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items in blocks. Each exceeds ``block_bytes`` by less than one item, however many share an id."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
+    sized = items.selectExpr("*", "length(text) + coalesce(octet_length(item_id), 0) AS size")
+    if (sized.select(F.sum("size")).first()[0] or 0) <= block_bytes:
+        return [items]
+    placed = running_totals(sized, ["item_id", "text"], ["size"])
+    placed = stage(placed.selectExpr(*items.columns, f"(size_so_far - size) div {block_bytes:d} AS block"))
+    numbers = sorted(placed.select("block").distinct().collect())
+    return [placed.where(F.col("block") == number).drop("block") for (number,) in numbers]
+
+
+def _with_matches_of_blocks(docs: DataFrame, blocks: list[DataFrame], rule: MatchRule) -> DataFrame:
+    """Like ``_with_matches``. Between blocks, only the matches are stored, under a digest of their text."""
+    digest = F.sha2(text_bytes(), 256).alias("digest")
+    widest = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
+    found = None
+    for items in blocks:
+        new = _with_matches(docs.select("text"), items, rule).where(F.size("matches") > 0)
+        new = new.select(digest, "matches").select("digest", F.inline("matches"))
+        found = stage((new if found is None else new.union(found)).groupBy("digest", "item").agg(*widest))
+    matches = F.collect_list(F.struct("item", "start", "end", "edits")).alias("matches")
+    found = stage(found.groupBy("digest").agg(matches))
+    joined = lookup(docs.select("*", digest), found, ["digest"], spread=F.spark_partition_id())
+    return joined.withColumn("matches", F.coalesce("matches", F.array()))
+
+
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = BENCHMARK_BLOCK_BYTES
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches`` to ``docs``, given a ``benchmark`` with ``item_id`` and ``text``.
 
     There is a match for each item found: its id as text, the characters from its first to its last matching segment
-    (exact to within the edits), and the fewest edits of any segment. The benchmark is broadcast in blocks of about
-    ``block_bytes``, one at a time, and each block takes one pass over the documents.
+    (exact to within the edits), and the fewest edits of any segment. The benchmark is broadcast in the blocks of
+    ``benchmark_blocks``, one at a time, and each block takes one pass over the documents.
 
-    Every row gives one row. Null and empty texts, on either side, match nothing; repeated items count once, and
-    items without an id count as one item.
+    Every row gives one row. Null and empty texts, on either side, match nothing. Repeated items count once; texts that
+    share an id make one item, and so do those without an id.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-    blocks = (items.select(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
-    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    blocks = benchmark_blocks(benchmark, block_bytes)
     rows = docs.select(F.struct(*other_columns(docs, ["contaminated", "matches"])).alias("row"), "text")
-    digest = F.sha2(text_bytes(), 256).alias("digest")
-
-    earlier = None
-    for number in range(1, blocks):
-        found = _with_matches(rows, items.where(block == number), rule).where(F.size("matches") > 0)
-        found = found.select(digest, F.col("matches").alias("earlier")).distinct()
-        found = found if earlier is None else found.union(earlier)
-        earlier = stage(found.groupBy("digest").agg(F.flatten(F.collect_list("earlier")).alias("earlier")))
-
-    rows = _with_matches(rows, items.where(block == 0), rule)
-    if earlier is not None:
-        rows = rows.select("*", digest, F.spark_partition_id().alias("split"))
-        rows = lookup(rows, earlier, ["digest"], spread="split", keys_from=docs.select(digest))
-        rows = rows.withColumn("matches", F.concat("matches", F.coalesce("earlier", F.array())))
+    rows = _with_matches(rows, blocks[0], rule) if len(blocks) == 1 else _with_matches_of_blocks(rows, blocks, rule)
     return rows.select("row.*", (F.size("matches") > 0).alias("contaminated"), F.array_sort("matches").alias("matches"))

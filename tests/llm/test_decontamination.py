@@ -4,7 +4,7 @@ import re
 import pytest
 
 from ledgerhound.llm import decontamination, jobs
-from ledgerhound.llm.decontamination import BenchmarkIndex, MatchRule, flag_contamination
+from ledgerhound.llm.decontamination import BenchmarkIndex, MatchRule, benchmark_blocks, flag_contamination
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import table_rows
 
@@ -78,6 +78,24 @@ def test_odd_rows_with_the_benchmark_in_one_block_or_several(spark, odd_rows, bl
         assert row["row"] == row.digest == "theirs"
 
 
+def test_blocks_keep_their_bound_when_most_items_share_an_id(spark):
+    rows = [(number if number < 5 else None, prose(number, 20)) for number in range(40)]
+    blocks = [block.collect() for block in benchmark_blocks(benchmark(spark, rows * 2), 1_000)]
+    assert sorted(row.text.decode() for block in blocks for row in block) == sorted(text for _, text in rows)
+    longest = max(len(text.encode()) for _, text in rows)
+    assert all(sum(len(row.text) for row in block) < 1_000 + longest for block in blocks)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_item_that_spans_blocks_gives_the_same_single_match(spark):
+    first, second = prose("first", 20), prose("second", 20)
+    items = benchmark(spark, [(1, first), (1, second)])
+    docs = documents(spark, [(1, f"{first} {prose(1)} {second}"), (2, second), (3, second), (4, prose(4))])
+    whole, blocked = (sorted(flag_contamination(docs, items, block_bytes=size).collect()) for size in (1_000, 50))
+    assert whole == blocked
+    assert [len(row.matches) for row in blocked] == [1, 1, 1, 0]
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
     assert not flag_contamination(documents(spark, [(1, prose(1))]), benchmark(spark, [])).first().contaminated
