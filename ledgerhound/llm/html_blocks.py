@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -17,21 +17,27 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 CONTAINER_TAGS = frozenset("article div main td".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes by itself.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, roles, and words in class names or ids, that mark the furniture of a page, and its content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert adverts advertisement advertising promo sponsor sponsored".split()
 )
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Class names that describe a state or a subject, such as "has-sidebar" or "tag-cookies", say nothing of the role.
-_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup related replies reply respond search share sharing "
+    "side sidebar signup social subscribe toolbar topbar widget".split()
+)
+STORY_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = STORY_WORDS | frozenset("body content main text".split())
+# Words that go with either kind in the name of a page's part.
+PART_WORDS = frozenset("area articles bar block box container links list posts reader section thread user".split())
+# Class names that describe a state or a subject, such as "comments-open" or "tag-cookies", say nothing of the role.
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|(?<!\S)\S+[-_](?:open|closed|enabled|disabled)\b")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
@@ -45,10 +51,12 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_title",
+    "kind",
     "in_furniture",
     "placement",
 )
+# A block's kind, from its element; all others are 0.
+KINDS = {"p": 1, **dict.fromkeys(HEADING_TAGS, 2), "h1": 3}
 # A block's placement: the page has no main container, a plain one or a marked one; negative outside that container.
 NO_CONTAINER, IN_PLAIN, IN_MARKED = range(3)
 # In the choice of that container, words count this many times within article or main, and a title as this many words.
@@ -67,6 +75,11 @@ class _Element:
     container: "_Element | None" = None
     furniture: "_Element | None" = None
     semantic: "_Element | None" = None
+    # The number of the nearest element that is not inline.
+    block_number: int = 0
+    marks: frozenset[str] = frozenset()
+    is_article: bool = False
+    has_paragraph: bool = False
     is_content: bool = False
     in_link: bool = False
     unseen: bool = False
@@ -83,6 +96,18 @@ class _Block(NamedTuple):
         return self.words * (1 - self.link_density)
 
 
+def _name_words(tag: str, attributes: dict) -> frozenset[str]:
+    """The words by which the markup tells an element's role."""
+    words: set[str] = set()
+    for name in attributes.keys() & {"class", "id", "role", "itemprop", "aria-label"}:
+        found = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", attributes[name] or ""))}
+        # Labels and the ids of sections often repeat a subject, such as "side-effects", and then tell no role.
+        is_free_text = name == "aria-label" or (name == "id" and (tag == "section" or tag in HEADING_TAGS))
+        if not (is_free_text and found - FURNITURE_WORDS - CONTENT_WORDS - PART_WORDS):
+            words |= found
+    return frozenset(words)
+
+
 class _Segmenter(HTMLParser):
     """Cuts text at every tag that is not inline, and tolerates missing and stray end tags."""
 
@@ -90,7 +115,9 @@ class _Segmenter(HTMLParser):
         super().__init__()
         self.blocks: list[_Block] = []
         self._current = self._holder = _Element("")
-        self._open_tags: Counter[str] = Counter()
+        # The holder, unless all text of the block so far lies in inline furniture.
+        self._owner: _Element | None = None
+        self._open_by_tag: dict[str, list[_Element]] = defaultdict(list)
         self._elements = 0
         self._pieces: list[str] = []
         self._linked_chars = 0
@@ -101,46 +128,50 @@ class _Segmenter(HTMLParser):
             text = " ".join(words)
             # Scripts without spaces have long "words", so a dozen characters count as one at least.
             size = max(len(words), len(text) // 12)
-            self.blocks.append(_Block(text, size, self._linked_chars / (len(text) - len(words) + 1), self._holder))
-        self._pieces, self._linked_chars = [], 0
+            self.blocks.append(_Block(text, size, self._linked_chars / (len(text) - len(words) + 1), self._owner))
+            if self._owner.tag == "p" and self._owner.semantic and not self._owner.furniture:
+                self._owner.semantic.has_paragraph = True
+        self._pieces, self._linked_chars, self._owner = [], 0, None
 
     def _close(self, tag: str) -> None:
         """Close an element and all within it, unless that would let an inline element close a block."""
-        if not self._open_tags[tag]:
+        if not (same_tag := self._open_by_tag.get(tag)):
+            return
+        closing = same_tag[-1]
+        if tag in INLINE_TAGS and closing.number < self._current.block_number:
             return
-        element, closed = self._current, []
-        while not closed or closed[-1].tag != tag:
-            if tag in INLINE_TAGS and element.tag not in INLINE_TAGS:
-                return
-            closed.append(element)
-            element = element.parent
-        self._current = element
-        for element in closed:
-            element.last = self._elements
-            self._open_tags[element.tag] -= 1
+        while self._current is not closing.parent:
+            self._open_by_tag[self._current.tag].pop().last = self._elements
+            self._current = self._current.parent
 
     def _ends_blocks(self, tag: str) -> bool:
         return tag not in INLINE_TAGS and tag not in UNSEEN_TAGS and not self._current.unseen
 
     def _open(self, tag: str, attributes: dict) -> None:
-        parent, words, hidden = self._current, set(), False
+        parent, words, hidden = self._current, frozenset(), False
         if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", names))}
+            words = _name_words(tag, attributes)
             hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+            # An advert within a line has no block of its own that could be left out.
+            hidden |= tag in INLINE_TAGS and not words.isdisjoint(ADVERT_WORDS)
         self._elements += 1
-        self._open_tags[tag] += 1
         self._current = element = _Element(tag, self._elements, attributes.get("class"), parent=parent)
-        element.container = element if tag in CONTAINER_TAGS else parent.container
-        element.semantic = element if tag in ("article", "main") else parent.semantic
+        self._open_by_tag[tag].append(element)
+        roles = tag, attributes.get("role")
+        element.block_number = parent.block_number if tag in INLINE_TAGS else element.number
+        element.is_article = "article" in roles
+        element.semantic = element if element.is_article or "main" in roles else parent.semantic
+        element.container = element if tag in CONTAINER_TAGS or element.semantic is element else parent.container
         element.is_content = not words.isdisjoint(CONTENT_WORDS)
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.unseen = parent.unseen or hidden or tag in UNSEEN_TAGS
-        marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-        # An article's own header holds its title.
-        if marks and not (marks == {"header"} and parent.semantic):
+        element.marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
+        # An article's own header holds its title, and articles nested after its paragraphs are replies to it.
+        is_own_header = element.marks == {"header"} and (parent.semantic or words & STORY_WORDS)
+        is_reply = element.is_article and (outer := parent.semantic) and outer.is_article and outer.has_paragraph
+        if is_reply or (element.marks and not is_own_header):
             element.furniture = element
-        elif tag != "main":
+        elif "main" not in roles:
             element.furniture = parent.furniture
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -175,6 +206,8 @@ class _Segmenter(HTMLParser):
         if not self._current.unseen:
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
+            if self._owner is not self._holder and data.strip():
+                self._owner = self._holder if self._current.furniture is self._holder.furniture else self._current
             if self._current.in_link:
                 self._linked_chars += len("".join(data.split()))
 
@@ -190,13 +223,28 @@ class _Segmenter(HTMLParser):
 
 
 def _furniture_flags(blocks: list[_Block]) -> list[bool]:
-    """Which blocks lie in furniture. An element that holds the title and most of the text only wraps the page."""
+    """Which blocks lie in furniture, other than in an element that only wraps the page.
+
+    A wrapper holds the title and most of the text. Or it is named after a sidebar, but holds the only article.
+    """
     words: Counter[_Element | None] = Counter()
     for block in blocks:
         words[block.element.furniture] += block.plain_words
-    titled = {block.element.furniture for block in blocks if block.element.tag == "h1"} - {None}
-    wrappers = {element for element in titled if element.tag != "header" and 2 * words[element] > words.total()}
-    return [block.element.furniture not in (None, *wrappers) for block in blocks]
+    total, wrappers = words.total(), {None}
+    for element in (block.element for block in blocks if block.element.furniture):
+        around = element.furniture
+        holds_article = element.semantic and element.semantic.number > around.number
+        is_titled = element.tag == "h1" and (around.tag != "header" or holds_article) and 2 * words[around] > total
+        if is_titled or (holds_article and around.marks == {"sidebar"} and not words[None]):
+            wrappers.add(around)
+    return [block.element.furniture not in wrappers for block in blocks]
+
+
+def _in_titled_articles(blocks: list[_Block]) -> list[_Block]:
+    """The blocks of articles with both a title and a paragraph, which no longer text elsewhere can outweigh."""
+    titled = {block.element.semantic for block in blocks if block.element.tag == "h1"}
+    titled = {element for element in titled if element and element.is_article and element.has_paragraph}
+    return [block for block in blocks if block.element.semantic in titled]
 
 
 def _main_container(blocks: list[_Block]) -> tuple[_Element | None, int]:
@@ -229,11 +277,12 @@ def describe_blocks(html: str) -> tuple[list[str], list[tuple]]:
     segmenter.close()
     blocks = segmenter.blocks
     in_furniture = _furniture_flags(blocks)
-    main, placement = _main_container([block for block, flag in zip(blocks, in_furniture, strict=True) if not flag])
+    candidates = [block for block, flag in zip(blocks, in_furniture, strict=True) if not flag]
+    main, placement = _main_container(_in_titled_articles(candidates) or candidates)
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = []
     for place, (block, flag) in enumerate(zip(blocks, in_furniture, strict=True), 1):
         inside = main is None or main.number <= block.element.number <= main.last
-        context = block.element.tag == "h1", flag, placement if inside else -placement
+        context = KINDS.get(block.element.tag, 0), flag, placement if inside else -placement
         features.append((*sizes[place], *sizes[place - 1], *sizes[place + 1], *context))
     return [block.text for block in blocks], features

@@ -10,7 +10,7 @@ from ledgerhound.schemas import SEED
 
 ARTICLES_PER_LAYOUT = 20
 
-# The main text is {title}, {body}, {first} and {second}. The rest are menus and other text of three lengths.
+# {links} is a menu, and {line}, {remark} and {prose} are other text of three lengths. All else is main text.
 LAYOUTS = (
     "<header><h1>{line}</h1><nav>{links}</nav></header><main><article>{title}{body}</article>"
     "<section id=comments><h2>{line}</h2><article><p>{prose}</p></article><p>{line}</p></section></main>"
@@ -36,6 +36,9 @@ LAYOUTS = (
     "<main>{title}{body}<aside>{prose}</aside>{body}</main><div class=comments><p>{prose}</p><p>{prose}</p></div>",
     "<div>{links}</div><div>{title}</div><div>{first}</div><div class=ad>{line}</div><div>{second}</div>"
     "<div>{links}</div><div>{line}</div>",
+    "<nav>{links}</nav><article>{linked_title}{body}{linked_part}{body}<p><a href=#>read on</a></p>{links}</article>",
+    "<div>{links}</div><div class=post>{linked_title}{body}{linked_part}{links}</div><div>{line}</div>",
+    "<main>{title}{body}{linked_part}</main>",
 )
 
 
@@ -56,9 +59,19 @@ class _Filler(dict):
 
     def _main(self, tag: str, fewest: int, most: int) -> str:
         self.main.append(self._words(fewest, most, "main"))
+        tag = self.draw.choice(["p", "p", "li", "blockquote"]) if tag == "p" else tag
         return f"<{tag}>{self._partly_linked(self.main[-1])}</{tag}>"
 
+    def _linked_main(self, tag: str, plain_words: int) -> str:
+        plain, linked = "main " * plain_words, self._words(1, 10, "main")
+        self.main.append(plain + linked)
+        return f"<{tag}>{plain}<a href=#>{linked}</a></{tag}>"
+
     def __missing__(self, part: str) -> str:
+        if part == "linked_title":
+            return self._linked_main("h1", 0)
+        if part == "linked_part":
+            return self._linked_main("h2", 0) + self._linked_main("p", self.draw.randint(1, 3))
         if part == "title":
             return self._main("h1", 1, 14)
         if part == "body":

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -51,6 +52,46 @@ def test_the_story_is_found_in_other_layouts(page):
     assert main_text(page, TREE) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><article>{STORY}</article><section><h2>Yours</h2><article><p>{OTHER * 9}</article></section></main>",
+        f"<article>{STORY}<section><article><p>{OTHER}</article><article><p>{OTHER}</article></section></article>",
+        f"<article>{STORY}<div aria-label=Advertisement>{OTHER}</div><div itemprop=comment>{OTHER}</div></article>",
+        f"<article>{STORY}<section id=comment-list><p>{OTHER}</section><span class=notice>{OTHER}</span></article>",
+        f"<article>{STORY.replace('Short.', 'Short.<span class=ad>Buy</span>')}<ins class=adsbygoogle>Buy</ins>",
+        f"<div>{OTHER * 4}</div><div role=main>{STORY}</div>",
+        f"<header>{MENU}<article>{STORY}</article><footer>{OTHER}</footer>",
+        f"<div class=post><div class=post-header>{STORY.replace('</h1>', '</h1></div><div class=post-body>')}",
+    ],
+    ids=["replies", "nested replies", "labels", "notices", "inline adverts", "role", "open header", "own header"],
+)
+def test_replies_adverts_and_wrappers_are_told_from_the_story(page):
+    assert main_text(page, TREE) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1><a href=/a>{}</a></h1><p>{}<h2><a href=#b>{}</a></h2><p>See <a href=/c>{}</a></article>",
+        "<article><h1 id=social-impact>{}</h1><p>{}<section id=side-effects><h2>{}</h2><p>See {}</section></article>",
+        "<div class=sidebar-right><article><h2>{}</h2><p>{}<h2>{}</h2><p>See {}</article><div class=sidebar>Us</div>",
+        "<article class='post comments-open'><h2>{}</h2><p>{}<h2>{}</h2><p>See {}</article><footer>Us</footer>",
+        "<article><article><h1>{}</h1><p>{}<h2>{}</h2><p>See <span class=comment>{}</span></article></article>",
+    ],
+    ids=["links", "subject ids", "layout class", "state class", "code comment"],
+)
+def test_parts_of_the_story_that_resemble_furniture_stay(layout):
+    title, text, heading, target = "Social impact", prose(1), "Side effects", "the whole long report"
+    assert main_text(layout.format(title, text, heading, target), TREE) == f"{title}\n{text}\n{heading}\nSee {target}"
+
+
+def test_stray_end_tags_take_no_longer_in_deep_markup():
+    started = time.process_time()
+    assert main_text("<b><div>" + "<i>" * 20_000 + "</b>" * 20_000 + "deep", TREE) == "deep"
+    assert time.process_time() - started < 10
+
+
 def test_references_are_decoded_once_and_white_space_is_tidied():
     page = "<article><p> a&nbsp;\n b&amp;lt;&#233;&#x1F600;<b>c</b>d<br>e<script>no</script> 1 < 2</p><p> </p><li>f &"
     assert main_text(page, TREE) == "a b&lt;é\U0001f600cd e 1 < 2\nf &"
