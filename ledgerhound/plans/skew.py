@@ -42,6 +42,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= limit
 
 
+def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a ``scan`` by ``key``, unless it is large enough to give every core a split of its own."""
+    spark = scan.sparkSession
+    splits = _estimated_bytes(scan) // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return scan if splits >= spark.sparkContext.defaultParallelism else scan.repartition(key)
+
+
 def _all_pieces(frame: DataFrame) -> int:
     return PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
 

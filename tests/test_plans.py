@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ledgerhound.operators.history import with_history
 from ledgerhound.plans.lineage import new_folder, shared_folder, stage, staging_scope
 from ledgerhound.plans.ordering import ranked, running_totals
-from ledgerhound.plans.skew import PIECES_PER_PARTITION, HotKeys, KeySample, lookup
+from ledgerhound.plans.skew import PIECES_PER_PARTITION, HotKeys, KeySample, lookup, spread_if_narrow
 from ledgerhound.sources import files
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 
 ROWS = 120_000
 
@@ -78,6 +78,13 @@ def test_only_a_small_dimension_is_broadcast(spark, facts, dimension):
     assert "Broadcast" not in plan_of(lookup(facts, spark.range(10**9).toDF("key"), ["key"]))
 
 
+def test_a_scan_with_enough_splits_is_not_shuffled(spark, facts):
+    scan = stage(facts)
+    assert "Exchange" in plan_of(spread_if_narrow(scan, "id"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        assert "Exchange" not in plan_of(spread_if_narrow(scan, "id"))
+
+
 def test_the_hot_keys_are_bounded_by_the_partition_count(spark):
     all_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert not HotKeys.find(spark.range(10**6).selectExpr(f"id % {3 * all_pieces} AS key"), ["key"])
