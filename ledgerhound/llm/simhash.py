@@ -99,14 +99,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE_BITS, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """One whole row of each group of ``near_duplicate_groups``: that with the smallest id, once even if it repeats."""
+    """One whole row of each group of ``near_duplicate_groups``: that with the smallest id, once even if it repeats.
+
+    The texts are shuffled once, and each task drops its own repeats of a row before that.
+    """
     _, prints = _components(docs, shingle_words, distance, max_bucket)
     identity, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    firsts = prints.groupBy("root").agg(F.min("own").alias(identity))
+    # As text, the key needs no cast in the join, which can then use the window's partitioning.
+    firsts = prints.groupBy("root").agg(F.to_json(F.min("own")).alias(identity))
     return (
-        docs.withColumn(identity, _identity())
-        .join(firsts, identity, "left_semi")
+        docs.withColumn(identity, F.to_json(_identity()))
         .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
         .where(F.col(copy) == 1)
+        .join(firsts, identity, "left_semi")
         .drop(identity, copy)
     )

@@ -10,7 +10,7 @@ import xxhash
 from ledgerhound.llm import hamming, jobs, simhash
 from ledgerhound.plans.lineage import stage
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import table_rows
+from tests.support import plan_of, table_rows
 
 
 def plain_simhash(text):
@@ -91,6 +91,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_shuffles_the_texts_once_after_thinning_their_repeats(spark):
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, prose(1))] * 50 + [(2, prose(2))]))
+    # One exchange for the texts, and one for the identities of those that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\(\D*identity", plan_of(kept))) == 2
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(kept))
+    assert sorted(kept.collect()) == [(1, prose(1)), (2, prose(2))]
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
