@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm.columns import other_columns, unused_name, with_text_fields
-from ledgerhound.plans.lineage import stage, staging_scope
+from ledgerhound.plans.lineage import materialize, stage, staging_scope
+from ledgerhound.plans.skew import lookup
 from ledgerhound.schemas import SEED, quoted
 from ledgerhound.sources.tables import summary_frame
 
 # The levels that stand for null, and for all that a target does not name.
 UNKNOWN, OTHER = "(unknown)", "(other)"
-# Bounds on the levels that a tempered target tells apart, and so on the table of cells that is fitted and broadcast.
-MAX_LEVELS, MAX_CELLS = 60, 250_000
-MAX_SWEEPS, TOLERANCE = 500, 1e-7
+# Up to this many cells are raked in memory and broadcast. More are raked by joins, to the same probabilities.
+IN_MEMORY_CELLS = 250_000
+MAX_SWEEPS, TOLERANCE, MAX_FACTOR = 500, 1e-7, 1e12
 TOPICS, MIN_KEYWORD_BYTES = 8, 6
 
 # Shares by level, or an exponent: shares then follow the levels' tokens to that power (1 keeps them, 0 evens them).
@@ -55,9 +56,13 @@ def _name(dimension: str) -> Column:
     return F.coalesce(F.col(quoted(dimension)).cast("string"), F.lit(UNKNOWN))
 
 
-def _cell(shares: Mapping[str, Mapping[str, float]]) -> Column:
-    named = ((_name(dimension), levels) for dimension, levels in shares.items())
-    return F.array(*(F.when(name.isin(*levels), name).otherwise(OTHER) for name, levels in named))
+def _level(dimension: str, target: Target) -> Column:
+    name = _name(dimension)
+    return F.when(name.isin(*target), name).otherwise(OTHER) if isinstance(target, Mapping) else name
+
+
+def _cell(targets: Mapping[str, Target]) -> Column:
+    return F.array(*(_level(dimension, target) for dimension, target in targets.items()))
 
 
 def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> np.ndarray:
@@ -71,7 +76,7 @@ def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], wanted: Sequence[np.n
         for level, goal in zip(levels, wanted, strict=True):
             reached = np.bincount(level, tokens * np.minimum(factors, 1), len(goal))
             ratios = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
-            factors = np.minimum(factors * ratios[level], 1e12)
+            factors = np.minimum(factors * ratios[level], MAX_FACTOR)
             largest_change = max(largest_change, np.abs(ratios - 1).max(initial=0))
         if largest_change < TOLERANCE:
             break
@@ -80,40 +85,95 @@ def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], wanted: Sequence[np.n
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted sampling probabilities by cell, a combination of levels, with the target ``shares`` by dimension."""
+    """A fit to ``targets``: the ``tokens`` and sampling ``chance`` of each ``cell``, a combination of levels."""
 
-    shares: dict[str, dict[str, float]]
-    cells: list[list[str]]
-    tokens: np.ndarray
-    probabilities: np.ndarray
+    targets: dict[str, Target]
+    cells: DataFrame
+    n_cells: int
 
     def expected_tokens(self, dimension: str) -> dict[str, float]:
         """The tokens that a sample is expected to hold of each level, to compare with the targets."""
-        place, totals = list(self.shares).index(dimension), Counter()
-        for cell, tokens in zip(self.cells, (self.tokens * self.probabilities).tolist(), strict=True):
-            totals[cell[place]] += tokens
-        return dict(totals)
-
-
-def _tempered_shares(totals: DataFrame, dimension: str, tokens: str, exponent: float) -> dict[str, float]:
-    """Weights of the ``MAX_LEVELS`` largest levels. The others are sampled together, by the sum of their weights."""
-    weights = totals.groupBy(_name(dimension).alias("level")).agg(F.pow(F.sum(tokens), exponent).alias("weight"))
-    largest = dict(weights.orderBy(F.desc("weight"), "level").take(MAX_LEVELS))
-    if len(largest) == MAX_LEVELS:
-        rest = weights.where(~F.col("level").isin(*largest)).select(F.sum("weight")).first()[0]
-        largest[OTHER] = largest.get(OTHER, 0.0) + (rest or 0.0)
-    return largest
+        level = F.col("cell")[list(self.targets).index(dimension)]
+        return dict(self.cells.groupBy(level).agg(F.expr("sum(tokens * chance)")).collect())
 
 
 def _fill(budget: float, shares: np.ndarray, available: np.ndarray) -> np.ndarray:
     """Deal ``budget`` out by ``shares``. A level that runs out gives all it has, and the others make up for it."""
-    wanted = np.zeros(len(shares))
-    open_levels = np.flatnonzero(shares)
-    open_levels = open_levels[np.argsort(available[open_levels] / shares[open_levels])]
-    for place, level in enumerate(open_levels):
-        due = (budget - wanted.sum()) * shares[level] / shares[open_levels[place:]].sum()
-        wanted[level] = min(available[level], due)
-    return wanted
+    order = np.flatnonzero(shares)
+    order = order[np.argsort(available[order] / shares[order])]
+    left = budget - (np.cumsum(available[order]) - available[order])
+    rates = left / np.cumsum(shares[order][::-1])[::-1]
+    return np.minimum(available, rates.max(initial=0) * shares)
+
+
+def _fit_in_memory(totals: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+    rows = sorted(totals.collect())
+    counts, levels, dimensions = np.array([row.tokens for row in rows], float), [], []
+    for place, target in enumerate(targets):
+        present, level = np.unique(np.array([row.cell[place] for row in rows], object), return_inverse=True)
+        available = np.bincount(level, counts)
+        if isinstance(target, Mapping):
+            share = np.array([target.get(value, 0.0) for value in present], float)
+            share /= share.sum() or 1
+            budget = (available[share > 0] / share[share > 0]).min(initial=budget if share.any() else 0)
+        else:
+            share = available ** float(target)
+        levels.append(level)
+        dimensions.append((share, available))
+    chances = rake(counts, levels, [_fill(budget, share, available) for share, available in dimensions])
+    fitted = [(*row, chance) for row, chance in zip(rows, chances.tolist(), strict=True)]
+    return summary_frame(totals.sparkSession, fitted, "cell array<string>, tokens long, chance double")
+
+
+def _level_weights(totals: DataFrame, place: int, target: Target) -> DataFrame:
+    """Every ``level`` of one dimension, with its ``available`` tokens and the ``weight`` that the target gives it."""
+    levels = totals.groupBy(F.col("cell")[place].alias("level")).agg(F.sum("tokens").alias("available"))
+    if not isinstance(target, Mapping):
+        return levels.withColumn("weight", F.pow("available", float(target)))
+    shares = [(level, float(share)) for level, share in target.items()]
+    stated = summary_frame(totals.sparkSession, shares, "level string, weight double")
+    return levels.join(F.broadcast(stated), "level", "left").fillna(0.0, "weight")
+
+
+def _fill_table(budget: float, levels: DataFrame) -> DataFrame:
+    """``_fill`` for a table of levels. The tokens due per unit of weight rise until no further level runs out."""
+    rate, known = 0.0, -1
+    while True:
+        spent = F.col("available") <= rate * F.col("weight")
+        sums = F.sum(F.when(spent, F.col("available"))), F.sum(F.when(~spent, F.col("weight")))
+        run_out, given, open_weight = levels.select(F.count_if(spent), *sums).first()
+        if run_out == known or not open_weight:
+            return levels.select("level", F.least("available", rate * F.col("weight")).alias("goal"))
+        rate, known = max(rate, (budget - (given or 0)) / open_weight), run_out
+
+
+def _rake_table(totals: DataFrame, wanted: Sequence[DataFrame]) -> DataFrame:
+    """``rake`` for a table of cells, given each dimension's ``goal`` by ``level``."""
+    cells, chance = totals.withColumn("factor", F.lit(1.0)), F.least("factor", F.lit(1.0))
+    ratio = F.coalesce(F.try_divide("goal", "reached"), F.lit(1.0)).alias("ratio")
+    factor = F.least(F.col("factor") * F.col("ratio"), F.lit(MAX_FACTOR)).alias("factor")
+    for _ in range(MAX_SWEEPS):
+        largest_change = 0.0
+        with staging_scope(totals.sparkSession):
+            for place, goals in enumerate(wanted):
+                cells = cells.withColumn("level", F.col("cell")[place])
+                reached = cells.groupBy("level").agg(F.sum(F.col("tokens") * chance).alias("reached"))
+                ratios = stage(reached.join(goals, "level").select("level", ratio))
+                cells = stage(lookup(cells, ratios, ["level"], spread="cell").select("cell", "tokens", factor))
+                largest_change = max(largest_change, ratios.selectExpr("max(abs(ratio - 1))").first()[0])
+            cells = materialize(cells)
+        if largest_change < TOLERANCE:
+            break
+    return cells.select("cell", "tokens", chance.alias("chance"))
+
+
+def _fit_by_joins(totals: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+    dimensions = [stage(_level_weights(totals, place, target)) for place, target in enumerate(targets)]
+    for levels, target in zip(dimensions, targets, strict=True):
+        if isinstance(target, Mapping):
+            largest = levels.where("weight > 0").selectExpr("min(available / weight) * sum(weight)").first()[0]
+            budget = min(budget, largest or 0.0)
+    return _rake_table(totals, [_fill_table(budget, levels) for levels in dimensions])
 
 
 def fit_mixture(
@@ -121,42 +181,23 @@ def fit_mixture(
 ) -> Mixture:
     """Rake the tokens of all ``docs`` to ``targets`` by column, for a sample of ``token_share`` of the tokens.
 
-    Shares are scaled to add up to 1 over the levels that have tokens. Null is the level ``UNKNOWN``; levels that a
-    target does not name make up ``OTHER``, which gets nothing unless it is named. If a level is too small for its
-    stated share, the whole sample shrinks until it is not; one that is too small for a tempered share is taken whole.
+    Shares are scaled to add up to 1 over the levels that have tokens. Null is the level ``UNKNOWN``. A tempered target
+    gives every level a share of its own, however many there are; levels that stated shares do not name make up
+    ``OTHER``, which gets nothing unless it is named. If a level is too small for its stated share, the whole sample
+    shrinks until it is not; one that is too small for a tempered share is taken whole.
     Null or negative token counts are 0, and repeated rows all count. An empty table gives a mixture without cells.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("a mixture needs a target and a token share above 0 and at most 1")
-    with staging_scope(docs.sparkSession):
-        total = unused_name(docs, "tokens")
-        totals = docs.groupBy(*map(quoted, targets)).agg(F.sum(_tokens(tokens)).alias(total))
-        totals = stage(totals.where(F.col(total) > 0))
-        weights = {
-            name: dict(target) if isinstance(target, Mapping) else _tempered_shares(totals, name, total, target)
-            for name, target in targets.items()
-        }
-        if np.prod([len(levels) + 1.0 for levels in weights.values()]) > MAX_CELLS:
-            raise ValueError(f"the targets make more than {MAX_CELLS} combinations of levels")
-        rows = sorted(totals.groupBy(_cell(weights)).sum(total).collect())
-
-    cells, counts = [row[0] for row in rows], np.array([row[1] for row in rows], float)
-    budget, dimensions, levels = token_share * counts.sum(), {}, []
-    for place, (name, weight_of) in enumerate(weights.items()):
-        present, level = np.unique(np.array([cell[place] for cell in cells], object), return_inverse=True)
-        share = np.array([weight_of.get(value, 0.0) for value in present], float)
-        if (share < 0).any():
+    for name, target in targets.items():
+        if isinstance(target, Mapping) and min(target.values(), default=0) < 0:
             raise ValueError(f"the target for {name} has a negative share")
-        share /= share.sum() or 1
-        available = np.bincount(level, counts)
-        if isinstance(targets[name], Mapping):
-            budget = (available[share > 0] / share[share > 0]).min(initial=budget if share.any() else 0)
-        dimensions[name] = present, share, available
-        levels.append(level)
-
-    wanted = {name: _fill(budget, share, available) for name, (_, share, available) in dimensions.items()}
-    shares = {name: dict(zip(dimensions[name][0], (goal / (budget or 1)).tolist())) for name, goal in wanted.items()}
-    return Mixture(shares, cells, counts, rake(counts, levels, list(wanted.values())))
+    with staging_scope(docs.sparkSession):
+        rows = docs.select(_cell(targets).alias("cell"), _tokens(tokens).alias("tokens"))
+        totals = stage(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+        n_cells, all_tokens = totals.select(F.count("*"), F.sum("tokens")).first()
+        fit = _fit_in_memory if n_cells <= IN_MEMORY_CELLS else _fit_by_joins
+        return Mixture(dict(targets), fit(totals, list(targets.values()), token_share * (all_tokens or 0)), n_cells)
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens", seed: int = SEED) -> DataFrame:
@@ -164,15 +205,19 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens",
 
     The draw is a hash of ``doc_id`` and the seed, so retries and reruns agree, and rows with one id draw alike; a
     row without an id draws by its ``text``. Documents without tokens, or of a cell that the fit never saw, have no
-    chance. Every row gives one row, and the documents are not shuffled.
+    chance. Every row gives one row, and the documents are shuffled only if the cells are too many to broadcast.
     """
     cell, chance = unused_name(docs, "cell"), unused_name(docs, "chance")
-    rows = zip(mixture.cells, mixture.probabilities.tolist(), strict=True)
-    chances = summary_frame(docs.sparkSession, rows, f"{cell} array<string>, {chance} double")
+    chances = mixture.cells.select(F.col("cell").alias(cell), F.col("chance").alias(chance))
+    placed = docs.withColumn(cell, _cell(mixture.targets))
+    if mixture.n_cells <= IN_MEMORY_CELLS:
+        joined = placed.join(F.broadcast(chances), cell, "left")
+    else:
+        joined = lookup(placed, chances, [cell], spread="doc_id")
     keep_prob = F.coalesce(F.when(_tokens(tokens) > 0, F.col(chance)), F.lit(0.0))
     stand_in = [F.when(F.isnull("doc_id"), F.col("text"))] if "text" in docs.columns else []
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", *stand_in), 11) / 2.0**53
-    return docs.join(F.broadcast(chances), _cell(mixture.shares) == F.col(cell), "left").select(
+    return joined.select(
         *other_columns(docs, ["keep_prob", "sampled"]),
         keep_prob.alias("keep_prob"),
         (draw < keep_prob).alias("sampled"),

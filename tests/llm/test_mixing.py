@@ -46,11 +46,35 @@ def test_a_stated_share_shrinks_the_sample_and_unnamed_levels_get_nothing(corpus
     assert mixture.expected_tokens("source") == pytest.approx({"books": books, "web": books / 4, OTHER: 0})
 
 
-def test_a_tempered_target_takes_small_levels_whole_and_pools_the_smallest(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_LEVELS", 2)
+def test_a_tempered_target_takes_small_levels_whole(spark):
     docs = spark.createDataFrame([("a", 900), ("b", 700), ("c", 10), ("d", 10)], "source string, n_tokens long")
     expected = fit_mixture(docs, {"source": 0.0}).expected_tokens("source")
-    assert expected == pytest.approx({"a": 395, "b": 395, OTHER: 20})
+    assert expected == pytest.approx({"a": 395, "b": 395, "c": 10, "d": 10})
+
+
+def test_each_of_a_thousand_sources_gets_its_own_share(spark):
+    docs = spark.range(1, 1_001).selectExpr("id AS doc_id", "string(id) AS source", "1000000 div id AS n_tokens")
+    sample = sample_mixture(docs, fit_mixture(docs, {"source": 0.5})).orderBy("doc_id")
+    held, chances = np.array(sample.select("n_tokens", "keep_prob").collect()).T
+    assert chances == pytest.approx(np.minimum(chances[0] * np.sqrt(held[0] / held), 1))
+    assert held @ chances == pytest.approx(held.sum() / 2)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("lang", [0.5, {"0": 3, UNKNOWN: 2, "absent": 1}])
+def test_raking_by_joins_follows_raking_in_memory_sweep_for_sweep(spark, monkeypatch, lang):
+    monkeypatch.setattr(mixing, "MAX_SWEEPS", 2)
+    docs = spark.range(700).selectExpr(
+        "id AS doc_id", "id % 100 AS source", "nullif(id % 3, 2) AS lang", "9000 div (1 + id % 100) AS n_tokens"
+    )
+
+    def chances():
+        sample = sample_mixture(docs, fit_mixture(docs, {"lang": lang, "source": 0.5}, token_share=0.7))
+        return dict(sample.select("doc_id", "keep_prob").collect())
+
+    in_memory = chances()
+    monkeypatch.setattr(mixing, "IN_MEMORY_CELLS", 10)
+    assert chances() == pytest.approx(in_memory, rel=1e-9)
 
 
 def test_the_draw_follows_the_seed_and_not_the_partitioning(corpus):
