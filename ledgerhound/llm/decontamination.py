@@ -1,9 +1,10 @@
 """Finding benchmark text in documents, even where it was re-cased, re-punctuated or lightly edited.
 
-Benchmark items are cut into overlapping segments. By the q-gram lemma, text within k edits of a segment of n
+A segment starts at every character of a benchmark item. By the q-gram lemma, text within k edits of a segment of n
 characters shares at least n + 1 - (k + 1) q of its q-grams, all on k + 1 neighbouring diagonals. Shared q-grams are
-therefore counted in overlapping bands of diagonals, and only the bands that reach the bound are aligned (Rasmussen,
-Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
+therefore counted in a window that slides along overlapping bands of diagonals, and only the segments that reach the
+bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given
+length", 2006).
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.arrays import expand_ranges, run_starts
+from ledgerhound.llm.arrays import expand_ranges, merge_spans, run_starts
 from ledgerhound.llm.columns import other_columns, text_bytes, with_text_fields
 from ledgerhound.llm.ngrams import PIECE, Folding, code_points, ngram_hashes
 from ledgerhound.plans.lineage import stage
@@ -31,8 +32,8 @@ _MATCHES = "matches array<struct<item: string, start: long, end: long, edits: in
 class MatchRule:
     """A document is contaminated if it holds any segment of an item, within the segment's edit budget.
 
-    Lengths count characters after lower-casing and reducing all but letters and digits to single spaces. Segments
-    overlap by half, so a copied stretch of one and a half segments always holds one. A shorter item is one segment;
+    Lengths count characters after lower-casing and reducing all but letters and digits to single spaces. Every
+    stretch of ``segment_chars`` is a segment, wherever in the item it starts. A shorter item is one segment;
     one below ``min_chars`` cannot be told from ordinary text and matches nothing.
     """
 
@@ -49,82 +50,138 @@ class MatchRule:
         """``error_rate`` of the length, lowered where fewer than q q-grams would be sure to survive."""
         return max(min(int(self.error_rate * length), (length + 1) // self.q - 2), 0)
 
-    def segment_starts(self, length: int) -> list[int]:
-        last = max(length - self.segment_chars, 0)
-        return [*range(0, last, (self.segment_chars + 1) // 2), last] if length >= self.min_chars else []
+
+def _batches(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[:, first : first + MAX_BANDS] for first in range(0, rows.shape[1], MAX_BANDS))
+
+
+def _widest(spans: np.ndarray) -> np.ndarray:
+    """Rows of key, start, end and edits, reduced to each key's first start, last end and fewest edits."""
+    keys, starts, ends, edits = spans[:, np.argsort(spans[0])]
+    firsts = np.flatnonzero(run_starts(keys))
+    least, most = np.minimum.reduceat, np.maximum.reduceat
+    return np.stack([keys[firsts], least(starts, firsts), most(ends, firsts), least(edits, firsts)])
 
 
 class BenchmarkIndex:
-    """The segments of some benchmark items, and for each hashed q-gram the places in them that hold it."""
+    """Some benchmark items laid end to end, and for each hashed q-gram the offsets that hold it."""
 
     def __init__(self, items: Iterable[tuple[str, str]], rule: MatchRule):
         self.rule, self.fold = rule, Folding("LMN")
-        self.items, segments = [], []
+        self.items, texts = [], []
         for item, text in items:
             symbols = self.fold(code_points(f" {text} "))[0][1:-1]
-            for start in rule.segment_starts(len(symbols)):
+            if len(symbols) >= rule.min_chars:
                 self.items.append(item)
-                segments.append(symbols[start : start + rule.segment_chars])
-        self.lengths = np.array([len(segment) for segment in segments], np.int64)
-        self.budgets = np.array([rule.edit_budget(len(segment)) for segment in segments], np.int64)
+                texts.append(symbols)
+        sizes = np.array([len(text) for text in texts], np.int64)
+        self.starts = np.cumsum(sizes + 1) - sizes - 1
+        self.symbols = np.zeros((sizes + 1).sum(), np.uint32)
+        for start, text in zip(self.starts, texts, strict=True):
+            self.symbols[start : start + len(text)] = text
+        self.lengths = np.minimum(sizes, rule.segment_chars)
+        self.last_starts = self.starts + sizes - self.lengths
+        self.budgets = np.array([rule.edit_budget(length) for length in self.lengths.tolist()], np.int64)
         self.needed = self.lengths + 1 - (self.budgets + 1) * rule.q
-        self.segments = np.zeros((len(segments), rule.segment_chars), np.uint32)
-        for row, segment in zip(self.segments, segments, strict=True):
-            row[: len(segment)] = segment
 
         # Bands start every ``band_step`` diagonals and overlap by the largest budget, so each match lies in one.
         self.overlap = rule.edit_budget(rule.segment_chars)
         self.band_bits = (2 * self.overlap).bit_length()
         self.band_step = 1 << self.band_bits
 
-        places = expand_ranges(np.arange(len(segments)) * rule.segment_chars, self.lengths - rule.q + 1)
-        self.bits = min(len(places).bit_length() + 4, 22)
-        buckets = self._buckets(self.segments.ravel())[places]
-        segment, offset = np.divmod(places[np.argsort(buckets, kind="stable")], rule.segment_chars)
-        # Adding a position in the text to a posting gives its segment and its diagonal, moved up to be positive.
-        self.postings = segment << 32 | (rule.segment_chars - offset + 2 * self.band_step)
+        offsets = expand_ranges(self.starts, sizes - rule.q + 1)
+        self.bits = min(len(offsets).bit_length() + 4, 22)
+        buckets = self._buckets(self.symbols)[offsets]
+        self.postings = offsets[np.argsort(buckets, kind="stable")]
         self.bounds = np.append(0, np.cumsum(np.bincount(buckets, minlength=1 << self.bits))).astype(np.int32)
         self.occupied = np.diff(self.bounds) > 0
 
     def _buckets(self, symbols: np.ndarray) -> np.ndarray:
         return ngram_hashes(symbols, self.rule.q)[-1] >> (32 - self.bits)
 
-    def _bands(self, symbols: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
-        """Rows of segment and lowest diagonal: the bands that could hold a match starting from ``start`` to ``end``."""
+    def _items_at(self, offsets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, offsets, "right") - 1
+
+    def _dense_runs(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The half-open spans of starts whose segments hold enough of the sorted ``hits``, all as band and offset."""
+        window, fewest = self.rule.segment_chars - self.rule.q, self.needed.min(initial=self.rule.segment_chars)
+        later = hits[fewest - 1 :]
+        firsts = np.flatnonzero(later - hits[: len(later)] <= window)
+        offsets = hits[firsts] & 0xFFFFFFFF
+        bands, items = hits[firsts] - offsets, self._items_at(offsets)
+        lasts = firsts + self.needed[items] - 1
+        ends = hits.take(lasts, mode="clip") - bands + self.rule.q
+        low = np.maximum(ends - self.lengths[items], self.starts[items])
+        high = np.minimum(offsets, self.last_starts[items])
+        dense = (lasts < len(hits)) & (low <= high)
+        return merge_spans((bands + low)[dense], (bands + high + 1)[dense])
+
+    def _runs(self, symbols: np.ndarray, start: int, end: int) -> Iterator[np.ndarray]:
+        """Rows of offset, count and lowest diagonal: runs of segments that could match from ``start`` to ``end``."""
         reach = self.rule.segment_chars + self.overlap
         buckets = self._buckets(symbols[start : end + reach])
         places = np.flatnonzero(self.occupied.take(buckets))
         firsts = self.bounds[buckets[places]]
         counts = self.bounds[buckets[places] + 1] - firsts
         if counts.sum() > MAX_HITS and end - start > reach:
-            yield from self._bands(symbols, start, (start + end) // 2)
-            yield from self._bands(symbols, (start + end) // 2, end)
+            yield from self._runs(symbols, start, (start + end) // 2)
+            yield from self._runs(symbols, (start + end) // 2, end)
             return
-        hits = self.postings[expand_ranges(firsts, counts)] + np.repeat(places, counts)
-        bands = hits >> self.band_bits
-        bands = np.append(bands, bands.compress(hits & (self.band_step - 1) < self.overlap) - 1)
-        bands.sort()
-        firsts = np.flatnonzero(run_starts(bands))
-        shared, bands = np.diff(firsts, append=len(bands)), bands[firsts] << self.band_bits
-        bands = bands[shared >= self.needed[bands >> 32]]
-        yield np.stack([bands >> 32, (bands & 0xFFFFFFFF) + start - self.rule.segment_chars - 2 * self.band_step])
-
-    def _align(self, symbols: np.ndarray, segments: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of segment, end and edits: the best alignment within each band, where it meets the budget."""
-        width = self.band_step + self.overlap
-        places = diagonals + np.arange(self.rule.segment_chars + width)[:, None]
+        # Diagonals are moved up to be positive, so that a band and an offset pack into one number.
+        lift = len(self.symbols) + self.band_step
+        offsets = self.postings[expand_ranges(firsts, counts)]
+        diagonals = np.repeat(places + lift, counts) - offsets
+        hits = diagonals >> self.band_bits << 32 | offsets
+        hits = np.append(hits, hits.compress(diagonals & (self.band_step - 1) < self.overlap) - (1 << 32))
+        hits.sort()
+        low, high = self._dense_runs(hits)
+        yield np.stack([low & 0xFFFFFFFF, high - low, (low >> 32 << self.band_bits) + start - lift])
+
+    def _align(self, symbols: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """For stretches of the items, the edits to end on each diagonal of their bands; exact within the budget."""
+        width, longest = self.band_step + self.overlap, lengths.max()
+        places = bands + offsets + np.arange(longest + width)[:, None]
         text = np.where((places >= 0) & (places < len(symbols)), symbols.take(places, mode="clip"), 0)
-        patterns, lengths = self.segments[segments].T, self.lengths[segments]
-        gaps = np.arange(width, dtype=np.int32)[:, None]
-        costs, final = np.zeros((2, width, len(segments)), np.int32)
+        patterns = self.symbols.take(offsets + np.arange(longest)[:, None], mode="clip")
+        costs, final = np.zeros((2, width, len(offsets)), np.min_scalar_type(2 * self.rule.segment_chars))
+        gaps = [1 << bit for bit in range(self.overlap.bit_length())]
         for row, wanted in enumerate(patterns):
-            step = costs + (text[row : row + width] != wanted)
-            np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.minimum.accumulate(step - gaps) + gaps
-            np.copyto(final, costs, where=lengths == row + 1)
-        edits = final.min(axis=0)
-        ends = diagonals + lengths + final.argmin(axis=0)
-        return np.stack([segments, ends, edits])[:, edits <= self.budgets[segments]]
+            above, costs = costs, costs + (text[row : row + width] != wanted)
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for gap in gaps:
+                np.minimum(costs[gap:], costs[:-gap] + gap, out=costs[gap:])
+            done = np.flatnonzero(lengths == row + 1)
+            final[:, done] = costs[:, done]
+        return final
+
+    def _candidates(self, symbols: np.ndarray, runs: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of offsets and lowest diagonals: the segments of ``runs`` that are worth aligning one by one.
+
+        Neighbouring segments share a core. If the core alone takes too many edits, so do all of them.
+        """
+        offsets, counts, bands = runs
+        group = (self.rule.segment_chars + 1) // 2
+        parts = (counts + group - 1) // group
+        run, skipped = np.repeat(np.arange(len(parts)), parts), expand_ranges(np.zeros_like(parts), parts) * group
+        groups = np.stack([offsets[run] + skipped, np.minimum(counts[run] - skipped, group), bands[run]])
+        for offsets, counts, bands in _batches(groups):
+            items = self._items_at(offsets)
+            edits = self._align(symbols, offsets + counts - 1, self.lengths[items] - counts + 1, bands).min(axis=0)
+            counts = np.where(edits <= self.budgets[items], counts, 0)
+            yield from _batches(np.stack([expand_ranges(offsets, counts), np.repeat(bands, counts)]))
+
+    def _spans(self, symbols: np.ndarray, bounds: np.ndarray, offsets: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Rows of text and item as one key, start, end and edits: all alignments that meet their budget.
+
+        Each is trimmed by its edits at both ends, so that segments that hang over a quote do not widen it.
+        """
+        items = self._items_at(offsets)
+        costs = self._align(symbols, offsets, self.lengths[items], bands)
+        diagonals, found = np.nonzero(costs <= self.budgets[items])
+        edits, lengths = costs[diagonals, found], self.lengths[items[found]]
+        starts = (bands + offsets)[found] + diagonals
+        rows = np.searchsorted(bounds, starts + (lengths - 1) // 2, "right") - 1
+        return np.stack([rows << 32 | items[found], starts + edits, starts + lengths - edits, edits])
 
     def _search_together(self, texts: list[str]) -> list[list[tuple]]:
         """The matches of several texts, which are laid end to end with a gap that no match can afford to cross."""
@@ -132,17 +189,18 @@ class BenchmarkIndex:
         gap = np.zeros(self.overlap + 1, np.uint32)
         symbols = np.concatenate([part for text in folded for part in (text, gap)])
         bounds = np.cumsum([0, *(len(text) + len(gap) for text in folded)])
-        pieces = (self._bands(symbols, start, start + PIECE) for start in range(0, len(symbols), PIECE))
-        bands = np.hstack([found for piece in pieces for found in piece])
+        spans = np.empty((4, 0), np.int64)
+        for start in range(0, len(symbols), PIECE):
+            for runs in self._runs(symbols, start, start + PIECE):
+                for offsets, bands in self._candidates(symbols, runs):
+                    spans = _widest(np.hstack([spans, self._spans(symbols, bounds, offsets, bands)]))
 
         matches: list[dict] = [{} for _ in texts]
-        for first in range(0, bands.shape[1], MAX_BANDS):
-            for segment, end, edits in self._align(symbols, *bands[:, first : first + MAX_BANDS]).T.tolist():
-                row = np.searchsorted(bounds, end - 1 - self.lengths[segment] // 2, "right") - 1
-                ends = np.array([end - self.lengths[segment], end - 1]) - bounds[row]
-                start, last = origins[row].take(ends, mode="clip").tolist()
-                known = matches[row].get(self.items[segment], (start, last + 1, edits))
-                matches[row][self.items[segment]] = min(known[0], start), max(known[1], last + 1), min(known[2], edits)
+        for key, start, end, edits in spans.T.tolist():
+            row, item = key >> 32, self.items[key & 0xFFFFFFFF]
+            start, last = origins[row].take(np.array([start, end - 1]) - bounds[row], mode="clip").tolist()
+            known = matches[row].get(item, (start, last + 1, edits))
+            matches[row][item] = min(known[0], start), max(known[1], last + 1), min(known[2], edits)
         return [[(item, *span) for item, span in found.items()] for found in matches]
 
     def search(self, texts: Iterable[bytes]) -> Iterator[list[tuple]]:

@@ -44,7 +44,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, monkeypatch):
     for text, matches in zip(texts, found, strict=True):
         expected = {}
         for item, whole in items.items():
-            segments = [whole[start : start + rule.segment_chars] for start in rule.segment_starts(len(whole))]
+            starts = range(max(len(whole) - rule.segment_chars, 0) + 1) if len(whole) >= rule.min_chars else []
+            segments = [whole[start : start + rule.segment_chars] for start in starts]
             edits = min((fewest_edits(segment, text) for segment in segments), default=None)
             if segments and edits <= rule.edit_budget(len(segments[0])):
                 expected[item] = edits
@@ -52,6 +53,18 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(rule, monkeypatch):
     assert 20 < sum(map(bool, found)) < 80
 
 
+@pytest.mark.parametrize("edits", [0, 6, 7])
+def test_a_quote_of_one_segment_is_judged_alike_wherever_it_starts_in_the_item(edits):
+    # The item and its corrupted quotes are made up for the test.
+    item = "".join(random.Random(4).choices("abcdefghijklmnop", k=200))
+    quotes = [list(item[start : start + 64]) for start in range(len(item) - 63)]
+    for quote in quotes:
+        quote[7 : 8 * edits : 8] = "z" * edits
+    texts = [f"{'x' * 20}{''.join(quote)}{'y' * 20}".encode() for quote in quotes]
+    expected = [("1", 20 + edits, 84 - edits, edits)] if edits <= 6 else []
+    assert list(BenchmarkIndex([("1", item)], MatchRule()).search(texts)) == [expected] * len(texts)
+
+
 def test_case_punctuation_and_spacing_hide_nothing_and_the_place_is_given():
     item = "Which planet of the solar system has the most moons, and who was the first to see four of them? Élan!"
     disguised = item.upper().replace(" ", " ,\n ")
