@@ -6,6 +6,7 @@ import shutil
 from collections import Counter
 from decimal import Decimal
 from functools import wraps
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -327,6 +328,11 @@ def test_the_curve_names_the_saved_size(spark, tiny_dir, tmp_path):
     assert Bundle.load(spark, f"{tmp_path}/model").model.size == best.trees
 
 
+@pytest.mark.parametrize("job", ["cross_validated_scores", "hyperparameter_search", "split_leakage_comparison"])
+def test_compared_models_get_the_full_tree_budget_by_default(job):
+    assert signature(getattr(training, job)).parameters["tree_budget"].default == classifier.FULL_TREE_BUDGET
+
+
 def test_out_of_fold_scores_come_from_the_other_folds(spark, sample_dir, labelled):
     scored = training.cross_validated_scores(spark, sample_dir, tree_budget=3)
     rows = scored.collect()
