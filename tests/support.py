@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerhound.plain_sql import plain_sql
 from ledgerhound.schemas import MONEY, TABLES
@@ -124,6 +125,18 @@ def scanned_rows(frame):
     return scan.metrics().apply("numOutputRows").value()
 
 
+def counted(frame):
+    """The same rows, and the count of how many of them have been read so far."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def note():
+        reads.add(1)
+        return True
+
+    return frame.where(note.asNondeterministic()()), reads
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
