@@ -1,10 +1,12 @@
 """What training reads, walks and shuffles, on made-up accounts."""
 
 from contextlib import closing
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhound.model import experiments, training
 from ledgerhound.model.classifier import Booster, BoostingParams, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
@@ -34,3 +36,10 @@ def test_training_leaves_nothing_in_the_cache(spark, examples):
     spark.catalog.clearCache()
     train(examples, BoostingParams(tree_budget=3, max_depth=1))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_compared_settings_share_one_training_set(examples, monkeypatch):
+    monkeypatch.setattr(training, "training_set", built := Mock(wraps=training_set))
+    runs = experiments.try_settings(examples, BoostingParams(tree_budget=3), depths=(1, 2), fraud_weights=(10,))
+    assert built.call_count == 1
+    assert runs[0].curve == train(examples, runs[0].params).curve
