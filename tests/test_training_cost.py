@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound.model import experiments, training
-from ledgerhound.model.classifier import Booster, BoostingParams, training_set
+from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
-from tests.support import counted
+from tests.support import counted, pairwise_auc
 
 
 def made_up_examples(spark, accounts):
@@ -43,3 +43,21 @@ def test_compared_settings_share_one_training_set(examples, monkeypatch):
     runs = experiments.try_settings(examples, BoostingParams(tree_budget=3), depths=(1, 2), fraud_weights=(10,))
     assert built.call_count == 1
     assert runs[0].curve == train(examples, runs[0].params).curve
+
+
+def test_validation_walks_each_tree_once_and_rates_whole_ensembles(examples, monkeypatch):
+    walked, with_leaves = [], FraudModel.with_leaves
+
+    def note(model, rows):
+        walked.append(model.size)
+        return with_leaves(model, rows)
+
+    monkeypatch.setattr(FraudModel, "with_leaves", note)
+    params = BoostingParams(tree_budget=8, patience=2, max_depth=2, learning_rate=0.2, trees_per_round=2)
+    curve = train(examples, params).curve
+    assert len(walked) > 1
+    assert sum(walked) == curve[-1].trees
+    with closing(Booster(training_set(examples.where("split = 'train'")), params)) as booster:
+        for trees, auc in curve:
+            scored = booster.grow_to(trees).score(examples.where("split = 'validation'"))
+            assert auc == pytest.approx(pairwise_auc(scored.select("fraud_prob", "is_fraud", "tx_count").collect()))
