@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.model import experiments, training
+from ledgerhound.model import classifier, experiments, training
 from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
@@ -61,3 +61,12 @@ def test_validation_walks_each_tree_once_and_rates_whole_ensembles(examples, mon
         for trees, auc in curve:
             scored = booster.grow_to(trees).score(examples.where("split = 'validation'"))
             assert auc == pytest.approx(pairwise_auc(scored.select("fraud_prob", "is_fraud", "tx_count").collect()))
+
+
+def test_more_accounts_send_no_more_histograms_until_the_partitions_are_full(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MIN_ACCOUNTS_PER_TASK", 20)
+    monkeypatch.setattr(classifier, "MAX_ACCOUNTS_PER_TASK", 1_000)
+    sizes = [1_200, 7_200, 20_000]
+    sets = [training_set(made_up_examples(spark, accounts)) for accounts in sizes]
+    assert [vectors.rdd.getNumPartitions() for vectors in sets] == [12, 12, 20]
+    assert [vectors.count() for vectors in sets] == sizes
