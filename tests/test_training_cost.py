@@ -6,11 +6,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerhound.model import classifier, experiments, training
+from ledgerhound.model import classifier, experiments, explain, training
+from ledgerhound.model.bundle import Bundle, save_bundle
 from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
-from tests.support import counted, pairwise_auc
+from tests.support import counted, pairwise_auc, plan_of
 
 
 def made_up_examples(spark, accounts):
@@ -70,3 +71,12 @@ def test_more_accounts_send_no_more_histograms_until_the_partitions_are_full(spa
     sets = [training_set(made_up_examples(spark, accounts)) for accounts in sizes]
     assert [vectors.rdd.getNumPartitions() for vectors in sets] == [12, 12, 20]
     assert [vectors.count() for vectors in sets] == sizes
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_explaining_does_not_shuffle_a_row_per_account_and_tree(spark, examples, tmp_path):
+    save_bundle(spark, str(tmp_path), train(examples, BoostingParams(tree_budget=3, max_depth=2)))
+    features = examples.withColumn("data_month", F.lit(202412))
+    plan = plan_of(explain.contributions(features, Bundle.load(spark, str(tmp_path))))
+    assert "Exchange hashpartitioning(tree" not in plan
+    assert "BroadcastHashJoin [tree" in plan
