@@ -80,3 +80,9 @@ def test_explaining_does_not_shuffle_a_row_per_account_and_tree(spark, examples,
     plan = plan_of(explain.contributions(features, Bundle.load(spark, str(tmp_path))))
     assert "Exchange hashpartitioning(tree" not in plan
     assert "BroadcastHashJoin [tree" in plan
+
+
+def test_the_holdout_report_reads_its_scores_once(examples):
+    scored, reads = counted(examples.withColumn("fraud_prob", F.col("risk_score") / 50))
+    assert training.holdout_report(scored, 0.5)["score_distribution"]["all"]["count"] == 1_200
+    assert reads.value == 600
