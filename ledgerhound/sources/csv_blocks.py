@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ledgerhound.plans.execution import ship_with_tasks
 from ledgerhound.plans.lineage import stage
@@ -149,24 +149,33 @@ def _fields(record: Column) -> Column:
     return F.when(F.length(record) <= MAX_RECORD_CHARS, fields).otherwise(F.array())
 
 
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand on each block as soon as it is cut. A batch can hold hundreds, which take several times its size as text."""
+    for batch in batches:
+        others = batch.drop_columns("lines")
+        for place, block in enumerate(batch.select(["split", "part", "starts_inside", "encoding"]).to_pylist()):
+            is_first = block["split"] == block["part"] == 0
+            pieces, _ = _cut(batch["lines"][place].as_py(), is_first, block["starts_inside"])
+            texts = [piece.decode(block["encoding"], "replace") for piece in pieces]
+            yield others.slice(place, 1).append_column("pieces", pa.array([texts], pa.list_(pa.string())))
+
+
+def _in_pieces(blocks: DataFrame) -> DataFrame:
+    """Replace each block's ``lines`` by the decoded ``pieces`` that they are cut into."""
+    schema = StructType([*blocks.drop("lines").schema, StructField("pieces", ArrayType(StringType()))])
+    return blocks.mapInArrow(_cut_blocks, schema)
+
+
 def numbered_records(blocks: DataFrame, whole_files: DataFrame) -> DataFrame:
     """The ``records`` of some blocks, as runs of field arrays that begin at record number ``first``.
 
     A file's header is its record 0. Each run has the columns of its row in ``whole_files``.
     """
-
-    @F.arrow_udf("array<string>")
-    def cut(lines: pa.Array, is_first: pa.Array, inside: pa.Array, encodings: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (lines, is_first, inside, encodings)), strict=True)
-        texts = [[piece.decode(encoding, "replace") for piece in _cut(*block)[0]] for *block, encoding in rows]
-        return pa.array(texts, pa.list_(pa.string()))
-
     of_file = whole_files.columns
-    pieces = cut("lines", F.expr("split = 0 AND part = 0"), "starts_inside", "encoding").alias("pieces")
     blocks = lookup(blocks, whole_files.where("encoding IS NOT NULL"), ["file_id"], "inner", spread="part")
 
     inner = "slice(pieces, 1 + int(starts_inside), greatest(size(pieces) - int(starts_inside) - int(ends_inside), 0))"
-    whole = blocks.select("*", pieces).select(
+    whole = _in_pieces(blocks).select(
         *of_file, F.col("started_before").alias("first"), F.transform(F.expr(inner), _fields).alias("records")
     )
 
@@ -174,8 +183,7 @@ def numbered_records(blocks: DataFrame, whole_files: DataFrame) -> DataFrame:
     fits = F.sum(F.length("text")).over(one_record) - F.length("text") <= MAX_RECORD_CHARS
     in_order = F.sort_array(F.collect_list(F.struct("split", "part", "text")))["text"]
     straddling = (
-        blocks.where("starts_inside OR ends_inside")
-        .select("*", pieces)
+        _in_pieces(blocks.where("starts_inside OR ends_inside"))
         .selectExpr("* EXCEPT (pieces)", "size(pieces) - 1 AS last_place", "posexplode(pieces) AS (place, text)")
         .where("place = 0 AND starts_inside OR place = last_place AND ends_inside")
         .withColumn("first", F.expr("started_before + place - int(starts_inside)"))

@@ -1,9 +1,11 @@
 import csv
 import io
 import random
+import tracemalloc
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from ledgerhound.jobs import ingestion
@@ -159,3 +161,15 @@ def test_transactions_without_numbers_are_numbered_in_file_order(spark, tmp_path
         stored = ingestion.load_extract(spark, f"{tmp_path}/in", tmp_path / "out", month=202412)
     assert stored.columns == list(TRANSACTIONS)
     assert [row.trn_code for row in stored.orderBy("tx_seq").collect()] == list(range(3000))
+
+
+def test_a_large_batch_of_blocks_is_cut_in_the_memory_of_a_few():
+    block = {"split": 0, "starts_inside": False, "encoding": "big5", "lines": "1,功\n".encode("big5") * 1_000}
+    batch = pa.RecordBatch.from_pylist([block | {"part": part} for part in range(300)])
+    expected = pa.array([["1,功"] * 1_000])
+    tracemalloc.start()
+    parts = [cut["part"][0].as_py() for cut in csv_blocks._cut_blocks(iter([batch])) if cut["pieces"].equals(expected)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert parts == list(range(300))
+    assert peak < batch.nbytes / 2
