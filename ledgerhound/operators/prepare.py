@@ -15,6 +15,8 @@ CUSTOMER_ATTRIBUTES = ["aum_amt", "date_of_birth", "yearlyincomelevel", "cnty_cd
 # Hand-merged files name no month. Their two batches take its place, so that each gets features of its own.
 TRAIN_BATCH, PREDICT_BATCH = 0, 1
 
+_PAIR = "_pair"
+
 
 def with_label(rows: DataFrame, watchlist: DataFrame, spread: str | None = None) -> DataFrame:
     """Add ``is_fraud``: 1 if the account was ever reported, else 0.
@@ -43,9 +45,25 @@ def merge_sources(
     dimensions = [(table, ACCOUNT_MONTH) for table in by_account]
     dimensions.append((accepted_rows(customer_list, "cust_id"), ["data_month", "cust_id"]))
 
-    merged, sample = transactions, KeySample(transactions.select(*ACCOUNT_MONTH, "cust_id"))
-    for table, keys in dimensions:
-        merged = lookup(merged, table, keys, spread="tx_seq", keys_from=sample)
+    # As one value, a pair of account and customer matches itself even where one of the two is null.
+    paired = transactions.withColumn(_PAIR, F.struct("acct_nbr", "cust_id"))
+    sample = KeySample(paired.select(*ACCOUNT_MONTH, "cust_id", _PAIR))
+
+    def described(rows: DataFrame, spread: str) -> DataFrame:
+        for table, keys in dimensions:
+            rows = lookup(rows, table, keys, spread=spread, keys_from=sample)
+        return rows
+
+    if sum(not fits_broadcast(table) for table, _ in dimensions) < 2:
+        merged = described(transactions, "tx_seq")
+    else:
+        # Both lists meet the pairs that occur, so that the wide transactions are shuffled once, not once per list.
+        pairs = transactions.select(*ACCOUNT_MONTH, "cust_id").distinct()
+        pairs = described(pairs.withColumn("_spread", F.hash("acct_nbr", "cust_id")), "_spread")
+        pairs = pairs.withColumn(_PAIR, F.struct("acct_nbr", "cust_id")).drop("acct_nbr", "cust_id", "_spread")
+        facts = paired.drop("acct_nbr", "cust_id")
+        merged = lookup(facts, pairs, ["data_month", _PAIR], spread="tx_seq", keys_from=sample)
+        merged = merged.select("*", f"{_PAIR}.*")
     label = f"if(data_month = {train_month:d}, coalesce(is_fraud, 0), NULL) AS is_fraud"
     return merged.selectExpr(*transactions.columns, *ACCOUNT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES, label)
 
