@@ -1,7 +1,9 @@
 """What training reads, walks and shuffles, on made-up accounts."""
 
 from contextlib import closing
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from ledgerhound.model.bundle import Bundle, save_bundle
 from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
+from ledgerhound.plans import lineage
 from tests.support import counted, pairwise_auc, plan_of
 
 
@@ -86,3 +89,30 @@ def test_the_holdout_report_reads_its_scores_once(examples):
     scored, reads = counted(examples.withColumn("fraud_prob", F.col("risk_score") / 50))
     assert training.holdout_report(scored, 0.5)["score_distribution"]["all"]["count"] == 1_200
     assert reads.value == 600
+
+
+def noted_checkpoints(monkeypatch, module):
+    """A list that gets the size in bytes of every table that the module materializes from now on."""
+    sizes, materialize = [], lineage.materialize
+
+    def note(frame):
+        stored = materialize(frame)
+        folder = urlparse(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()).path
+        sizes.append(sum(part.stat().st_size for part in Path(folder).glob("part-*")))
+        return stored
+
+    monkeypatch.setattr(module, "materialize", note)
+    return sizes
+
+
+def test_boosting_checkpoints_only_margins_and_gives_the_same_trees(examples, monkeypatch):
+    monkeypatch.setattr(classifier, "MIN_ACCOUNTS_PER_TASK", 300)
+    whole, cuts = noted_checkpoints(monkeypatch, classifier), noted_checkpoints(monkeypatch, lineage)
+    vectors, leaves = training_set(examples), []
+    for steps in (2, 100):
+        monkeypatch.setattr(lineage, "STEPS_BETWEEN_CUTS", steps)
+        with closing(Booster(vectors, BoostingParams(max_depth=2, trees_per_round=1))) as booster:
+            leaves.append(booster.grow_to(4).leaf_margins())
+    assert leaves[0] == leaves[1]
+    assert len(cuts) == 2
+    assert max(cuts) < whole[0] / 5
