@@ -57,6 +57,11 @@ def _with_vector(features: DataFrame) -> DataFrame:
     return features.withColumn("features", array_to_vector(feature_array()))
 
 
+def as_vectors(examples: DataFrame) -> DataFrame:
+    """Labelled feature rows as ``features``, one vector, with ``is_fraud`` and ``tx_count``."""
+    return _with_vector(examples).select("features", "is_fraud", "tx_count")
+
+
 class FraudModel:
     """A trained ensemble."""
 
@@ -85,8 +90,9 @@ class FraudModel:
         return scored.drop("features", "rawPrediction", "probability", "prediction")
 
     def with_leaves(self, features: DataFrame) -> DataFrame:
-        """Add ``leaves``: for each tree, the leaf that the row ends in, counted from the left."""
-        predicted = self.ensemble.transform(_with_vector(features), {self.ensemble.leafCol: "leaves"})
+        """Add ``leaves`` to feature rows, plain or ``as_vectors``: their leaf in each tree, counted from the left."""
+        vectors = features if "features" in features.columns else _with_vector(features)
+        predicted = self.ensemble.transform(vectors, {self.ensemble.leafCol: "leaves"})
         return predicted.select(*features.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
 
     def leaf_margins(self) -> list[list[float]]:
@@ -137,7 +143,7 @@ def training_set(examples: DataFrame) -> DataFrame:
         raise ValueError("there are no labelled accounts to train on")
     fewest, most = math.ceil(accounts / MAX_ACCOUNTS_PER_TASK), math.ceil(accounts / MIN_ACCOUNTS_PER_TASK)
     ordered = examples.repartition(max(fewest, min(USUAL_TASKS, most)), "acct_nbr").sortWithinPartitions("acct_nbr")
-    return materialize(_with_vector(ordered).select("features", "is_fraud", "tx_count"))
+    return materialize(as_vectors(ordered))
 
 
 class Booster:

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions import metrics
 from ledgerhound.functions.numeric import SCORE_PLACES
-from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
+from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, as_vectors, training_set
 from ledgerhound.operators import curves
 from ledgerhound.operators.distribution import STATISTICS, describe_scores
-from ledgerhound.operators.features import FEATURE_NAMES
 from ledgerhound.operators.splits import TEST, TRAIN, VALIDATION
 from ledgerhound.plans.execution import run_together
-from ledgerhound.plans.lineage import materialize
+from ledgerhound.plans.lineage import materialize, zip_columns
 from ledgerhound.schemas import DEFAULT_THRESHOLD
 from ledgerhound.sources.tables import summary_frame
 
@@ -77,19 +76,24 @@ def _validate(scores: DataFrame, groups: Sequence[str] = ()) -> list[Row]:
 
 
 class _Validator:
-    """Validation examples that keep their margins, so that each check walks only the trees added since the last."""
+    """Validation examples that keep their margins, so that each check walks only the trees added since the last.
+
+    Their features are stored once, and not again with each check's margins.
+    """
 
     def __init__(self, validation: DataFrame):
-        self._rows = validation.selectExpr(*FEATURE_NAMES, "is_fraud", "tx_count", "0D AS base")
+        self._examples = materialize(as_vectors(validation))
+        self._rows = self._examples.withColumn("base", F.lit(0.0))
         self._walked = 0
 
     def check(self, booster: Booster, sizes: Sequence[int]) -> list[Check]:
         """Validate several further sizes in one pass. Margins rank as probabilities do, and so have their AUC."""
         added = booster.grow_to(sizes[-1], skip=self._walked)
         counts = [size - self._walked for size in sizes]
-        margins = materialize(added.staged_margins(self._rows, counts, "base").drop("base"))
+        margins = materialize(added.staged_margins(self._rows, counts, "base").drop("base", "features"))
         found = {row.trees: row.auc for row in _validate(margins.withColumnRenamed("margin", "fraud_prob"), ["trees"])}
-        self._rows = margins.where(F.col("trees") == counts[-1]).drop("trees").withColumnRenamed("margin", "base")
+        latest = margins.where(F.col("trees") == counts[-1]).selectExpr("margin AS base")
+        self._rows = zip_columns(self._examples, latest)
         self._walked = sizes[-1]
         return [Check(size, found.get(count)) for size, count in zip(sizes, counts, strict=True)]
 

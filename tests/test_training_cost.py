@@ -116,3 +116,12 @@ def test_boosting_checkpoints_only_margins_and_gives_the_same_trees(examples, mo
     assert leaves[0] == leaves[1]
     assert len(cuts) == 2
     assert max(cuts) < whole[0] / 5
+
+
+def test_validation_stores_the_features_once_however_many_checks_follow(spark, monkeypatch):
+    sizes = noted_checkpoints(monkeypatch, training)
+    params = BoostingParams(tree_budget=8, patience=2, max_depth=2, learning_rate=0.2, trees_per_round=2)
+    train(made_up_examples(spark, 6_000), params)
+    features, *checks = sizes
+    assert checks
+    assert max(checks) < features / 4
