@@ -2,6 +2,7 @@
 
 from contextlib import closing
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -125,3 +126,23 @@ def test_validation_stores_the_features_once_however_many_checks_follow(spark, m
     features, *checks = sizes
     assert checks
     assert max(checks) < features / 4
+
+
+def test_boosting_goes_on_during_a_check_and_gives_the_same_trees(examples, monkeypatch):
+    vectors, params = training_set(examples), BoostingParams(tree_budget=4, max_depth=1, trees_per_round=2)
+    both_running = Barrier(2, timeout=30)
+
+    def after_meeting(action):
+        def run(*args):
+            both_running.wait()
+            return action(*args)
+
+        return run
+
+    with closing(Booster(vectors, params)) as booster, closing(Booster(vectors, params)) as unchecked:
+        booster.grow_to(1)
+        with monkeypatch.context() as patch:
+            patch.setattr(booster, "_add_round", after_meeting(booster._add_round))
+            patch.setattr(training, "_validate", after_meeting(training._validate))
+            assert [check.trees for check in training._Validator(examples).check(booster, [1])] == [1]
+        assert booster.grow_to(4).leaf_margins() == unchecked.grow_to(4).leaf_margins()
