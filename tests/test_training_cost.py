@@ -14,7 +14,7 @@ from ledgerhound.model.bundle import Bundle, save_bundle
 from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
-from ledgerhound.plans import lineage
+from ledgerhound.plans import lineage, ordering
 from tests.support import counted, pairwise_auc, plan_of
 
 
@@ -146,3 +146,15 @@ def test_boosting_goes_on_during_a_check_and_gives_the_same_trees(examples, monk
             patch.setattr(training, "_validate", after_meeting(training._validate))
             assert [check.trees for check in training._Validator(examples).check(booster, [1])] == [1]
         assert booster.grow_to(4).leaf_margins() == unchecked.grow_to(4).leaf_margins()
+
+
+def test_a_check_stores_no_curve_and_still_counts_every_pair(spark, monkeypatch):
+    margin = "CASE id % 4 WHEN 0 THEN pmod(hash(id), 7) - 3 WHEN 1 THEN 0 ELSE hash(id) / 1e9 END AS fraud_prob"
+    label = "int(id % 4 < 3 AND pmod(hash(id, 1), 3) = 0) AS is_fraud"
+    scores = spark.range(1_200).selectExpr("id % 4 AS trees", margin, label, "1 + id % 5 AS tx_count")
+    rows, stored = scores.collect(), noted_checkpoints(monkeypatch, ordering)
+    expected = {trees: pairwise_auc([row[1:] for row in rows if row.trees == trees]) for trees in range(3)}
+    found = {row.trees: row.auc for row in training._validate(scores, ["trees"])}
+    assert found == pytest.approx({**expected, 3: None}, abs=1e-15)
+    assert training._validate(scores.limit(0), ["trees"]) == []
+    assert stored == []
