@@ -9,12 +9,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerhound.jobs.training import train_and_report
 from ledgerhound.model import classifier, experiments, explain, training
 from ledgerhound.model.bundle import Bundle, save_bundle
 from ledgerhound.model.classifier import Booster, BoostingParams, FraudModel, training_set
 from ledgerhound.model.training import train
 from ledgerhound.operators.features import FEATURE_NAMES
 from ledgerhound.plans import lineage, ordering
+from ledgerhound.settings import DEFAULT_SETTINGS
+from ledgerhound.sources.sinks import Output
 from tests.support import counted, pairwise_auc, plan_of
 
 
@@ -158,3 +161,17 @@ def test_a_check_stores_no_curve_and_still_counts_every_pair(spark, monkeypatch)
     assert found == pytest.approx({**expected, 3: None}, abs=1e-15)
     assert training._validate(scores.limit(0), ["trees"]) == []
     assert stored == []
+
+
+def test_tuning_and_reporting_score_each_held_out_account_once(spark, examples, tmp_path, monkeypatch):
+    counters, score = [], FraudModel.score
+
+    def note(model, rows):
+        scored, reads = counted(score(model, rows))
+        counters.append(reads)
+        return scored
+
+    monkeypatch.setattr(FraudModel, "score", note)
+    params = BoostingParams(tree_budget=3, max_depth=1)
+    train_and_report(examples, examples, Output(spark, tmp_path), params, DEFAULT_SETTINGS)
+    assert sum(reads.value for reads in counters) == examples.where("split != 'train'").count()
