@@ -7,6 +7,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import functions as F
 
 from ledgerhound.jobs.training import train_and_report
@@ -40,6 +41,22 @@ def test_boosting_reads_its_training_set_once(examples):
     assert reads.value == 600
 
 
+def test_trees_get_python_wrappers_only_when_they_are_asked_for(examples, monkeypatch):
+    wrapped, wrap = [], DecisionTreeRegressionModel.__init__
+
+    def note(tree, java_model):
+        wrapped.append(tree)
+        wrap(tree, java_model)
+
+    monkeypatch.setattr(DecisionTreeRegressionModel, "__init__", note)
+    with closing(Booster(training_set(examples), BoostingParams(max_depth=1))) as booster:
+        model = booster.grow_to(6)
+    assert sum(share for _, share in model.importances()) == pytest.approx(1)
+    assert model.staged_margins(examples, [6]).first().trees == 6
+    assert len(wrapped) == 0
+    assert [tree.depth for tree in model.ensemble.trees] == [1] * 6
+
+
 def test_training_leaves_nothing_in_the_cache(spark, examples):
     spark.catalog.clearCache()
     train(examples, BoostingParams(tree_budget=3, max_depth=1))
